@@ -179,3 +179,27 @@ def replay_status(events: DataFrame) -> DataFrame:
         F.when(F.col("_obj"), F.size(F.json_object_keys("body"))).cast("int").alias("field_count"),
         "body",
     )
+
+
+def ingest_web_orders(orders: DataFrame, max_quantity: int = 100_000, max_revenue: float = 10_000_000.0) -> DataFrame:
+    """Check web orders (order_ref, store_id, product_id, quantity, revenue, event_time, category).
+
+    First failing rule: blank ids ``missing_id``; quantity outside
+    0-``max_quantity`` ``bad_quantity``; revenue outside 0-``max_revenue``
+    ``bad_revenue``; else ``ok``. Valid rows get unit price = revenue /
+    quantity rounded half away from zero (revenue when quantity is 0) and
+    category ``Unknown`` when missing.
+    """
+    blank = (F.col("store_id").isNull() | (F.trim("store_id") == "") | F.col("product_id").isNull()
+             | (F.trim("product_id") == ""))
+    reason = (F.when(blank, "missing_id")
+               .when(F.col("quantity").isNull() | ~F.col("quantity").between(0, max_quantity), "bad_quantity")
+               .when(F.col("revenue").isNull() | ~F.col("revenue").between(0, max_revenue), "bad_revenue")
+               .otherwise("ok"))
+    o = orders.withColumn("reason", reason)
+    ok = F.col("reason") == "ok"
+    price = F.when(F.col("quantity") == 0, F.col("revenue")).otherwise(F.round(F.col("revenue") / F.col("quantity"), 2))
+    return o.select("order_ref", "reason", "store_id", "product_id", "quantity", "revenue",
+                    F.when(ok, price).alias("unit_price"),
+                    F.when(ok, F.coalesce("category", F.lit("Unknown"))).otherwise(F.col("category")).alias("category"),
+                    "event_time")
