@@ -9,11 +9,20 @@ from pyspark.sql import functions as F
 ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})$"
 
 
+# Timestamp text the sales gate accepts: seconds then Z, a fraction then Z, or seconds then an offset.
+GATE_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(Z|\.\d{1,6}Z|[+-]\d{2}:\d{2})$"
+
+
 def parse_instant(text: Column) -> Column:
     """UTC instant of ISO text ``YYYY-MM-DDTHH:MM:SS[.f](Z|+HH:MM|-HH:MM)``; other text gives NULL."""
     return F.when(text.rlike(ISO_INSTANT), text.try_cast("timestamp"))
 
 
+def parse_gate_instant(text: Column) -> Column:
+    """UTC instant of timestamp text in one of the gate's three accepted forms; other text gives NULL."""
+    return F.when(text.rlike(GATE_INSTANT), text.try_cast("timestamp"))
+
+
 def whole_seconds(ts: Column) -> Column:
     """Seconds since the epoch, truncated to the whole second."""
     return F.unix_seconds(ts)

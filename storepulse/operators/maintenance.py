@@ -38,8 +38,8 @@ def deletable(tx: DataFrame, products: DataFrame, day: date, revenue_cap: float,
     return j.withColumn("_delete", F.coalesce(cond, F.lit(False))).drop("_in", "_nulls")
 
 
-def downsample_plan(tx: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Rows tagged ``_keep`` and a per-day report for trimming days above the mean daily revenue.
+def downsample_plan(tx: DataFrame) -> DataFrame:
+    """Rows tagged ``_keep`` (and ``sale_date``) for trimming days above the mean daily revenue.
 
     A day above the target keeps floor(rows * target / day_revenue) rows
     with the smallest sequence numbers. Positions within a day come from a
@@ -56,11 +56,15 @@ def downsample_plan(tx: DataFrame) -> tuple[DataFrame, DataFrame]:
     tagged = (idx.join(first, "sale_date").join(days.select("sale_date", "_keep_count"), "sale_date")
                  .withColumn("_keep", F.col("_keep_count").isNull() | (F.col("_pos") - F.col("_first") < F.col("_keep_count")))
                  .drop("_pos", "_first", "_keep_count"))
-    report = (tagged.groupBy("sale_date")
+    return tagged
+
+
+def downsample_report(tagged: DataFrame) -> DataFrame:
+    """Per day: rows and revenue before and after trimming."""
+    return (tagged.groupBy("sale_date")
               .agg(F.count("*").alias("rows_before"), F.count_if("_keep").alias("rows_kept"),
                    F.sum("revenue").alias("revenue_before"),
                    F.coalesce(F.sum(F.when(F.col("_keep"), F.col("revenue"))), F.lit(0.0)).alias("revenue_kept")))
-    return tagged, report
 
 
 def write_partitioned(df: DataFrame, path: str, column: str) -> None:

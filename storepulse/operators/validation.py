@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storepulse.functions import jsonfields as J
-from storepulse.functions.times import parse_instant
+from storepulse.functions.times import parse_gate_instant
 from storepulse.operators.ingest import SALE_FIELDS
 from storepulse.sources.tables import sized_broadcast
 
@@ -68,7 +68,7 @@ def validate_sales(events: DataFrame, stores: DataFrame, products: DataFrame,
     product_ids = sized_broadcast(products.select(F.col("product_id").alias("product_text")).distinct()
                                   .withColumn("_product_known", F.lit(True)))
     t = t.join(store_ids, "store_text", "left").join(product_ids, "product_text", "left")
-    event_time = parse_instant(F.col("timestamp_text"))
+    event_time = parse_gate_instant(F.col("timestamp_text"))
     missing = F.lit(False)
     for n in ("timestamp", "store_id", "product_id", "quantity", "price"):
         missing = missing | (F.col(f"k_{n}") == J.MISSING)

@@ -52,8 +52,8 @@ def downsample_days(spark: SparkSession, base: str) -> DataFrame:
     """Trim days above the mean daily revenue to their earliest-ingested share; replace those partitions."""
     root = work_path(spark, "downsample")
     path = _landed_tx(spark, base, root)
-    tagged, report = MT.downsample_plan(spark.read.parquet(path))
-    tagged = tagged.checkpoint(eager=True)
+    tagged = MT.downsample_plan(spark.read.parquet(path)).checkpoint(eager=True)
+    report = MT.downsample_report(tagged).checkpoint(eager=True)
     affected = [r["sale_date"] for r in report.where(F.col("rows_kept") < F.col("rows_before")).select("sale_date").collect()]
     MT.replace_partitions(spark, path, "event_date", tagged.where("_keep").drop("_keep", "sale_date"), affected)
     return report

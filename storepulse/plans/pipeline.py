@@ -106,6 +106,7 @@ def sales_stream_fanout(spark: SparkSession, base: str, out_dir: str | None = No
     alerts = S.start_alerts(read_table_stream(spark, f"{root}/tx", tx_schema), f"{root}/alerts",
                             f"{root}/_checkpoints/alerts")
     summary.awaitTermination()
+    S.flush_window_summary(spark, f"{root}/tx", f"{root}/summary")
     summary_schema = spark.read.parquet(f"{root}/summary").schema
     tiles = S.start_tiles(read_table_stream(spark, f"{root}/summary", summary_schema), f"{root}/tiles",
                           f"{root}/_checkpoints/tiles")
@@ -131,6 +132,7 @@ def sales_window_summary_stream(spark: SparkSession, base: str, out_dir: str | N
     q = S.start_window_summary(read_table_stream(spark, f"{root}/tx", schema), f"{root}/summary",
                                f"{root}/_checkpoints/summary")
     q.awaitTermination()
+    S.flush_window_summary(spark, f"{root}/tx", f"{root}/summary")
     return spark.read.parquet(f"{root}/summary").select(*SUMMARY_COLUMNS)
 
 

@@ -187,3 +187,24 @@ def start_alerts(tx: DataFrame, table_dir: str, checkpoint: str, available_now:
 
 def column_list(df: DataFrame) -> list[Column]:
     return [F.col(c) for c in df.columns]
+
+
+def flush_window_summary(spark: SparkSession, tx_dir: str, table_dir: str) -> None:
+    """Write the windows still open when a bounded replay ends.
+
+    Append mode emits a window only after the watermark passes it; when the
+    input is exhausted no later event arrives, so windows ending after the
+    last emitted one are computed here from the landed transactions, with
+    the same previous-window and rolling enrichment.
+    """
+    try:
+        done = spark.read.parquet(table_dir).agg(F.max("window_end")).first()[0]
+    except AnalysisException:
+        done = None
+    windows = SM.five_minute_windows(spark.read.parquet(tx_dir))
+    if done is not None:
+        windows = windows.where(F.col("window_end") >= F.lit(done) - F.expr("INTERVAL 1 HOUR"))
+    enriched = SM.with_previous_and_rolling(windows)
+    if done is not None:
+        enriched = enriched.where(F.col("window_end") > F.lit(done))
+    enriched.select(*SM.SUMMARY_COLUMNS).write.mode("overwrite").parquet(f"{table_dir}/batch=final")
