@@ -450,3 +450,15 @@ def feature_selection_tuning(spark: SparkSession, base: str, min_corr: float = 0
             rows.append((depth, rate, m.stages[-1].getNumTrees, met["r2"], met["mae"], ",".join(kept)))
     return spark.createDataFrame(rows, "max_depth int, learning_rate double, trees_used int, test_r2 double, "
                                        "test_mae double, features string")
+
+
+def knn_regression(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
+    """Test revenue predicted as the mean of the k nearest standardized training rows."""
+    from storepulse.operators.neighbors import knn_regress
+
+    feats, _ = _features(spark, base)
+    data = FE.holdout(feats)
+    train, test = FE.standardize(data.where(~F.col("is_test")), data.where(F.col("is_test")), FE.FEATURES)
+    pred = knn_regress(train, test, FE.FEATURES, "revenue", k=k)
+    return pred.join(test.select("seq_no", F.col("revenue").alias("actual")), "seq_no").select(
+        "seq_no", "prediction", "actual", F.abs(F.col("prediction") - F.col("actual")).alias("abs_error"))

@@ -190,3 +190,10 @@ def data_audit(spark: SparkSession, base: str, as_of: datetime = DEFAULT_AS_OF)
     stores, products = table(spark, base, "stores"), table(spark, base, "products")
     return R.data_audit(tx, R.orphan_facts(tx, stores, products), R.day_over_day_growth(tx, stores), as_of,
                         date(2026, 2, 1), date(2026, 3, 1))
+
+
+def promotion_attribution(spark: SparkSession, base: str, prime_store: str = "S001") -> DataFrame:
+    """Promotion rules each sale matches, with the best discount and quantity boost."""
+    from storepulse.operators.promotions import attribute_promotions
+
+    return attribute_promotions(transactions(spark, base), prime_store)
