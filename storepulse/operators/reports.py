@@ -247,23 +247,21 @@ def top_stores(tx: DataFrame, as_of: datetime, n: int = 5) -> DataFrame:
 def sales_rollup(tx: DataFrame) -> DataFrame:
     """Counts, revenue, units and mean revenue overall, per store and per category.
 
-    One scan aggregates to store × category; the three levels are rolled up
-    from that small table.
+    One scan aggregates to store × category; each of those small rows is
+    tagged with its three level keys and re-aggregated once.
     """
     base = (tx.groupBy("store_id", "category")
               .agg(F.count("*").alias("n"), F.sum("revenue").alias("r"), F.sum("units_sold").alias("u")))
-
-    def level(name: str, keys: list[str]) -> DataFrame:
-        g = base.groupBy(*keys).agg(F.sum("n").alias("tx_count"), F.sum("r").alias("total_revenue"),
-                                   F.sum("u").alias("total_units"))
-        return g.select(
-            F.lit(name).alias("level"),
-            (F.col("store_id") if "store_id" in keys else F.lit(None).cast("string")).alias("store_id"),
-            (F.col("category") if "category" in keys else F.lit(None).cast("string")).alias("category"),
-            "tx_count", "total_revenue", "total_units",
-            (F.col("total_revenue") / F.col("tx_count")).alias("avg_revenue"))
-
-    return level("all", []).unionByName(level("store", ["store_id"])).unionByName(level("category", ["category"]))
+    none = F.lit(None).cast("string")
+    levels = F.array(
+        F.struct(F.lit("all").alias("level"), none.alias("s"), none.alias("c")),
+        F.struct(F.lit("store").alias("level"), F.col("store_id").alias("s"), none.alias("c")),
+        F.struct(F.lit("category").alias("level"), none.alias("s"), F.col("category").alias("c")))
+    tagged = base.select(F.inline(levels), "n", "r", "u")
+    g = tagged.groupBy("level", "s", "c").agg(F.sum("n").alias("tx_count"), F.sum("r").alias("total_revenue"),
+                                              F.sum("u").alias("total_units"))
+    return g.select("level", F.col("s").alias("store_id"), F.col("c").alias("category"), "tx_count", "total_revenue",
+                    "total_units", (F.col("total_revenue") / F.col("tx_count")).alias("avg_revenue"))
 
 
 def hot_holiday_sales(tx: DataFrame, min_temperature: float = 30.0) -> DataFrame:

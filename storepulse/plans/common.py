@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
+import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from storepulse.operators.ingest import sales_transactions
-from storepulse.sources.tables import read_table
+from storepulse.operators.ingest import TX_COLUMNS, sales_transactions
+from storepulse.session import shared_dir
+from storepulse.sources.tables import read_table, table_path
 
 # Reporting instant used when a job is not given one: the end of the sales period.
 DEFAULT_AS_OF = datetime(2026, 3, 1, tzinfo=timezone.utc)
@@ -17,6 +21,44 @@ def table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return read_table(spark, base, name)
 
 
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _fingerprint(spark: SparkSession, base: str, names) -> str:
+    """Path, size and modification time of the inputs, so a changed input gets a fresh landed table."""
+    parts = []
+    for name in names:
+        p, fs = _fs(spark, table_path(base, name))
+        st = fs.getContentSummary(p)
+        parts.append(f"{p}:{st.getLength()}:{fs.getFileStatus(p).getModificationTime()}")
+    return hashlib.md5("|".join(parts).encode()).hexdigest()[:16]
+
+
+def land_transactions(spark: SparkSession, base: str) -> str:
+    """Land the transactions table for ``base`` once under the shared folder and return its path.
+
+    The table is written to a fresh folder and published by one rename, so
+    readers see either no table or a complete one.
+    """
+    key = _fingerprint(spark, base, ("sale_events", "products"))
+    final = f"{shared_dir(spark)}/storepulse/tx/{key}"
+    p, fs = _fs(spark, final)
+    if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(final + "/_SUCCESS")):
+        return final
+    staging = f"{shared_dir(spark)}/storepulse/tx/_staging-{uuid.uuid4().hex}"
+    tx = sales_transactions(table(spark, base, "sale_events"), table(spark, base, "products"))
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    (tx.withColumn("event_date", F.to_date("event_time")).repartitionByRange(parts, "event_time")
+       .sortWithinPartitions("event_time").write.mode("overwrite").partitionBy("event_date").parquet(staging))
+    fs.mkdirs(p.getParent())
+    if not fs.rename(_fs(spark, staging)[0], p) and not fs.exists(p):
+        raise RuntimeError(f"could not publish the transactions table at {final}")
+    return final
+
+
 def transactions(spark: SparkSession, base: str) -> DataFrame:
-    """The enriched transactions table computed from the raw sales messages."""
-    return sales_transactions(table(spark, base, "sale_events"), table(spark, base, "products"))
+    """The enriched transactions table for the raw messages in ``base`` (landed once, then read)."""
+    return spark.read.parquet(land_transactions(spark, base)).select(*TX_COLUMNS)
