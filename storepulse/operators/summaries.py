@@ -135,3 +135,12 @@ def spike_and_dip(tx: DataFrame, confidence: float = 95.0, history: int = 120, s
     s = s.withColumn("score", score).where(F.col("score") > zcrit)
     return s.select(F.col("event_time").alias("alert_time"), "store_id", F.lit("spike_or_dip").alias("type"),
                     F.col("v").alias("value"), "score", "seq_no")
+
+
+def hopping_summary(tx: DataFrame, size: str = "15 minutes", slide: str = "5 minutes") -> DataFrame:
+    """Rolling units and revenue per store and product in windows of ``size`` sliding by ``slide``."""
+    return (window_time(tx).groupBy(F.window("w", size, slide).alias("win"), "store_id", "product_id")
+            .agg(F.sum("units_sold").alias("units_sold"), F.sum("revenue").alias("revenue"),
+                 F.count("*").alias("tx_count"))
+            .select(F.col("win.start").alias("window_start"), F.col("win.end").alias("window_end"), "store_id",
+                    "product_id", "units_sold", "revenue", "tx_count"))

@@ -227,3 +227,8 @@ def request_alerts(spark: SparkSession, base: str, out_dir: str | None = None) -
         return spark.read.parquet(f"{root}/alerts")
     except AnalysisException:
         return spark.createDataFrame([], "window_end timestamp, alert_type string, value double, requests bigint")
+
+
+def hopping_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Fifteen-minute windows sliding by five minutes per store and product."""
+    return SM.hopping_summary(transactions(spark, base))

@@ -72,3 +72,12 @@ SELECT seq_no, store_id, event_time, reading_id,
   CAST(floor((epoch_us(event_time) - epoch_us(reading_time)) / 1000000) AS BIGINT) AS age_seconds,
   coalesce(floor((epoch_us(event_time) - epoch_us(reading_time)) / 1000000) > 600, true) AS is_stale
 FROM m WHERE rn = 1""")
+
+HOPPING_SUMMARY_SQL = with_tx("""
+, w AS (SELECT *, greatest(event_time, enqueued_time - INTERVAL 60 SECOND) AS wt FROM tx),
+e AS (SELECT *, unnest([time_bucket(INTERVAL 5 MINUTE, wt) + INTERVAL 5 MINUTE,
+                        time_bucket(INTERVAL 5 MINUTE, wt) + INTERVAL 10 MINUTE,
+                        time_bucket(INTERVAL 5 MINUTE, wt) + INTERVAL 15 MINUTE]) AS window_end FROM w)
+SELECT window_end - INTERVAL 15 MINUTE AS window_start, window_end, store_id, product_id, sum(units_sold) AS units_sold,
+  sum(revenue) AS revenue, count(*) AS tx_count
+FROM e GROUP BY window_end, store_id, product_id""")

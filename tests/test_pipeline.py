@@ -25,6 +25,7 @@ SQL_CASES = [
     ("weather_feed_clean", P.weather_feed_clean, S.WEATHER_FEED_CLEAN_SQL, ["reading_id"]),
     ("stock_feed_clean", P.stock_feed_clean, S.STOCK_FEED_CLEAN_SQL, ["tick_id"]),
     ("weather_as_of_join", P.weather_as_of_join, S.WEATHER_AS_OF_JOIN_SQL, ["seq_no"]),
+    ("hopping_summary", P.hopping_summary, S.HOPPING_SUMMARY_SQL, ["window_start", "store_id", "product_id"]),
 ]
 
 
