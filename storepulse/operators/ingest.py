@@ -69,8 +69,12 @@ def sales_transactions(events: DataFrame, products: DataFrame) -> DataFrame:
     becomes ``unknown``, other weather is lower-cased but not trimmed;
     missing holiday is 0; ``ingest_lag_seconds`` is whole seconds of arrival
     minus whole seconds of the event and may be negative.
+
+    Copies of a message are identical rows, so messages are parsed and
+    filtered first and the typed rows (not the raw bodies) are deduplicated,
+    which keeps the shuffle small.
     """
-    parsed = parse_sales(events.dropDuplicates(["seq_no"]))
+    parsed = parse_sales(events)
     kept = parsed.where(
         F.col("is_object") & F.col("event_time").isNotNull() & F.col("store_id").isNotNull()
         & F.col("product_id").isNotNull() & F.col("units_sold").isNotNull() & F.col("unit_price").isNotNull()
@@ -84,7 +88,7 @@ def sales_transactions(events: DataFrame, products: DataFrame) -> DataFrame:
         F.coalesce(F.col("holiday_value"), F.lit(0)).cast("bigint").alias("holiday"),
         "enqueued_time",
         (whole_seconds(F.col("enqueued_time")) - whole_seconds(F.col("event_time"))).alias("ingest_lag_seconds"),
-    )
+    ).dropDuplicates(["seq_no"])
     return label_categories(tx, products).select(*TX_COLUMNS)
 
 
