@@ -290,12 +290,14 @@ def retrain_and_gate(spark: SparkSession, base: str, challenger_trees: int = 300
     feats, vocab = _features(spark, base, champion["vocab"] if champion else None)
     data = FE.holdout(feats).checkpoint(eager=True)
     train, test = data.where(~F.col("is_test")), data.where("is_test")
-    rows, challengers = [], {}
+    fitted = MD.run_parallel([lambda t=t: MD.fit(train, MD.boosted_trees(t, trees=challenger_trees))
+                              for t in TARGETS], 2)
+    challengers = dict(zip(TARGETS, fitted))
+    rows = []
     for t in TARGETS:
         champ = champion["models"][t] if champion else MD.fit(
             train, LinearRegression(featuresCol="features", labelCol=t, regParam=1.0, elasticNetParam=0.0))
-        chall = MD.fit(train, MD.boosted_trees(t, trees=challenger_trees))
-        challengers[t] = chall
+        chall = challengers[t]
         a = MD.regression_metrics(champ.transform(test), t).first()
         b = MD.regression_metrics(chall.transform(test), t).first()
         rows.append((t, a["r2"], b["r2"], a["mae"], b["mae"]))
@@ -425,17 +427,22 @@ def score_store_days(spark: SparkSession, base: str, cutoff: date = date(2026, 1
     return pred
 
 
-def feature_selection_tuning(spark: SparkSession, base: str, min_corr: float = 0.05) -> DataFrame:
+def feature_selection_tuning(spark: SparkSession, base: str, min_corr: float = 0.05, min_features: int = 3) -> DataFrame:
     """Drop features weakly correlated with revenue, then grid-search boosted trees with early stopping.
 
+    When fewer than ``min_features`` reach ``min_corr``, the strongest ``min_features`` are kept.
+
     One row per grid point: depth, learning rate, trees used, validation R²
     and MAE, and the kept features.
     """
     feats, _ = _features(spark, base)
     stats = feats.agg(*[F.covar_pop(f, "revenue").alias(f"c_{f}") for f in FE.FEATURES],
                       *[F.stddev_pop(f).alias(f"s_{f}") for f in FE.FEATURES], F.stddev_pop("revenue").alias("s_y")).first()
-    kept = [f for f in FE.FEATURES
-            if stats[f"s_{f}"] and stats["s_y"] and abs(stats[f"c_{f}"] / (stats[f"s_{f}"] * stats["s_y"])) >= min_corr]
+    corr = {f: abs(stats[f"c_{f}"] / (stats[f"s_{f}"] * stats["s_y"])) if stats[f"s_{f}"] and stats["s_y"] else 0.0
+            for f in FE.FEATURES}
+    kept = [f for f in FE.FEATURES if corr[f] >= min_corr]
+    if len(kept) < min_features:
+        kept = sorted(FE.FEATURES, key=lambda f: -corr[f])[:min_features]
     data = FE.holdout(feats).withColumn("is_val", FE.md5_bucket(F.col("seq_no").cast("string"), 10) == 0)
     data = data.checkpoint(eager=True)
     train, test = data.where(~F.col("is_test")), data.where("is_test")
