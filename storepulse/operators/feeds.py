@@ -85,19 +85,27 @@ def weather_as_of(tx: DataFrame, readings: DataFrame, stale_seconds: int = 600,
         F.coalesce(age > stale_seconds, F.lit(True)).alias("is_stale"))
 
 
-def correlation_inputs(events: DataFrame, readings: DataFrame, ticks: DataFrame):
-    """Sales, readings and ticks as the correlation job reads them."""
-    p = parse_sales(events.dropDuplicates(["seq_no"]))
-    sales = p.where(F.col("is_object") & F.col("event_time").isNotNull() & F.col("store_id").isNotNull()
-                    & F.col("units_sold").isNotNull() & F.col("unit_price").isNotNull()).select(
-        "seq_no", "store_id", F.col("event_time").alias("sale_time"), "units_sold", "unit_price",
-        (F.col("units_sold") * F.col("unit_price")).alias("revenue"))
-    r = readings.dropDuplicates(["reading_id"]).withColumn("reading_time", parse_instant(F.col("event_ts")))
-    r = r.where(F.col("reading_time").isNotNull()).select(
+def correlation_sales(events: DataFrame) -> DataFrame:
+    """Sales as the correlation job reads them: a time, store, quantity and price are required."""
+    p = parse_sales(events)
+    return (p.where(F.col("is_object") & F.col("event_time").isNotNull() & F.col("store_id").isNotNull()
+                    & F.col("units_sold").isNotNull() & F.col("unit_price").isNotNull())
+             .select("seq_no", "store_id", F.col("event_time").alias("sale_time"), "units_sold", "unit_price",
+                     (F.col("units_sold") * F.col("unit_price")).alias("revenue")))
+
+
+def correlation_readings(readings: DataFrame) -> DataFrame:
+    """Cleaned readings with the correlation label: ``unknown`` if blank, else the lower-cased raw label."""
+    raw = F.col("weather_raw")
+    return readings.select(
         "reading_id", F.col("store_id").alias("r_store"), "reading_time", F.col("temperature").alias("r_temp"),
-        F.when(F.col("weather").isNull() | (F.trim("weather") == ""), "unknown").otherwise(F.lower("weather")).alias("label"))
-    t = clean_stock(ticks)
-    return sales, r, t
+        F.when(raw.isNull() | (F.trim(raw) == ""), "unknown").otherwise(F.lower(raw)).alias("label"))
+
+
+def correlation_inputs(events: DataFrame, readings: DataFrame, ticks: DataFrame):
+    """Sales, labelled readings and ticks as the correlation job reads them."""
+    return (correlation_sales(events).dropDuplicates(["seq_no"]),
+            correlation_readings(clean_weather(readings)), clean_stock(ticks))
 
 
 def _bucketed(df: DataFrame, ts: str, bucket_us: int, copies: int) -> DataFrame:
@@ -106,13 +114,12 @@ def _bucketed(df: DataFrame, ts: str, bucket_us: int, copies: int) -> DataFrame:
     return df.withColumn("_bk", F.explode(F.sequence(b, b + (copies - 1))))
 
 
-def weather_sales_correlation(sales: DataFrame, readings: DataFrame, ticks: DataFrame, horizon_seconds: int = 900,
-                              window: str = "15 minutes") -> DataFrame:
-    """15-minute store × weather windows of sales joined to readings and ticks up to ``horizon`` later.
+def sale_feed_matches(sales: DataFrame, readings: DataFrame, ticks: DataFrame, horizon_seconds: int = 900) -> DataFrame:
+    """One row per (sale, matched weather label) with the sale's measures and its reading and tick sums.
 
-    A sale counts once per matched weather label (NULL label when none
-    matched); temperature and stock price are averaged over the matching
-    (sale, reading) and (sale, tick) pairs of the group.
+    A sale matches readings of its store and all ticks timed 0 to
+    ``horizon_seconds`` after it (both ends inclusive); a sale without a
+    matching reading keeps one row with a NULL label.
     """
     h_us = horizon_seconds * 1_000_000
     s2 = _bucketed(sales, "sale_time", h_us, 2)
@@ -120,19 +127,23 @@ def weather_sales_correlation(sales: DataFrame, readings: DataFrame, ticks: Data
     dt = F.unix_micros("reading_time") - F.unix_micros("sale_time")
     sr = (s2.join(rb, (s2.store_id == rb.r_store) & (s2._bk == rb._bk))
             .where((dt >= 0) & (dt <= h_us))
-            .groupBy("seq_no", "label").agg(F.sum("r_temp").alias("_tsum"), F.count("r_temp").alias("_tn")))
+            .groupBy("seq_no", "label").agg(F.sum("r_temp").alias("temp_sum"), F.count("r_temp").alias("temp_n")))
     labelled = sales.join(sr, "seq_no", "left")
     tb = ticks.withColumn("_bk", F.floor(F.unix_micros("tick_time") / h_us))
     dts = F.unix_micros("tick_time") - F.unix_micros("sale_time")
     st = (s2.select("seq_no", "sale_time", "_bk").join(tb, "_bk").where((dts >= 0) & (dts <= h_us))
-            .groupBy("seq_no").agg(F.sum("stock_price").alias("_psum"), F.count("*").alias("_pn"),
-                                   F.max("stock_symbol").alias("_sym")))
-    j = labelled.join(st, "seq_no", "left")
-    g = (j.groupBy(F.window("sale_time", window).alias("win"), "store_id", F.col("label").alias("weather"))
-          .agg(F.sum("_tsum").alias("_ts"), F.sum("_tn").alias("_tc"), F.sum("_psum").alias("_ps"),
-               F.sum("_pn").alias("_pc"), F.max("_sym").alias("stock_symbol"), F.sum("revenue").alias("total_revenue"),
-               F.sum("units_sold").alias("total_units"), F.count("*").alias("tx_count"),
-               F.avg("unit_price").alias("avg_unit_price")))
+            .groupBy("seq_no").agg(F.sum("stock_price").alias("price_sum"), F.count("*").alias("price_n"),
+                                   F.max("stock_symbol").alias("symbol")))
+    return labelled.join(st, "seq_no", "left")
+
+
+def correlation_windows(matches: DataFrame, window: str = "15 minutes") -> DataFrame:
+    """15-minute store × weather windows of matched sales with averages and a correlation signal."""
+    g = (matches.groupBy(F.window("sale_time", window).alias("win"), "store_id", F.col("label").alias("weather"))
+         .agg(F.sum("temp_sum").alias("_ts"), F.sum("temp_n").alias("_tc"), F.sum("price_sum").alias("_ps"),
+              F.sum("price_n").alias("_pc"), F.max("symbol").alias("stock_symbol"), F.sum("revenue").alias("total_revenue"),
+              F.sum("units_sold").alias("total_units"), F.count("*").alias("tx_count"),
+              F.avg("unit_price").alias("avg_unit_price")))
     g = (g.withColumn("avg_temperature", F.when(F.col("_tc") > 0, F.col("_ts") / F.col("_tc")))
           .withColumn("avg_stock_price", F.when(F.col("_pc") > 0, F.col("_ps") / F.col("_pc"))))
     t, rev = F.col("avg_temperature"), F.col("total_revenue")
@@ -144,6 +155,17 @@ def weather_sales_correlation(sales: DataFrame, readings: DataFrame, ticks: Data
                     "tx_count", "avg_unit_price", signal.alias("correlation_signal"))
 
 
+def weather_sales_correlation(sales: DataFrame, readings: DataFrame, ticks: DataFrame, horizon_seconds: int = 900,
+                              window: str = "15 minutes") -> DataFrame:
+    """15-minute store × weather windows of sales joined to readings and ticks up to ``horizon`` later.
+
+    A sale counts once per matched weather label (NULL label when none
+    matched); temperature and stock price are averaged over the matching
+    (sale, reading) and (sale, tick) pairs of the group.
+    """
+    return correlation_windows(sale_feed_matches(sales, readings, ticks, horizon_seconds), window)
+
+
 def signal_kpi(correlation: DataFrame, as_of) -> DataFrame:
     """Per correlation signal over the last 24 hours: count, means, revenue and first / last window."""
     from storepulse.functions.numeric import to_decimal

@@ -202,13 +202,29 @@ def weather_as_of_join(spark: SparkSession, base: str) -> DataFrame:
 
 
 def weather_sales_correlation(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
-    """Correlation windows of sales against weather and stock; written as the correlation table."""
+    """Correlation windows built from the three feeds read as streams; written as the correlation table.
+
+    The weather and stock streams land their cleaned tables first; the sales
+    stream then matches each micro-batch against them, and the windows are
+    aggregated from all matches into the correlation table.
+    """
+    root = _root(spark, "correlation", out_dir)
+    w = S.start_weather_clean(read_stream(spark, base, "weather_events"), f"{root}/readings", f"{root}/_cp/readings")
+    t = S.start_stock_clean(read_stream(spark, base, "stock_ticks"), f"{root}/ticks", f"{root}/_cp/ticks")
+    w.awaitTermination()
+    t.awaitTermination()
+    m = S.start_correlation_matches(read_stream(spark, base, "sale_events"), f"{root}/readings", f"{root}/ticks",
+                                    f"{root}/matches", f"{root}/_cp/matches")
+    m.awaitTermination()
+    FD.correlation_windows(spark.read.parquet(f"{root}/matches")).write.mode("overwrite").parquet(f"{root}/table")
+    return spark.read.parquet(f"{root}/table")
+
+
+def weather_sales_correlation_batch(spark: SparkSession, base: str) -> DataFrame:
+    """Correlation windows computed in one batch from the raw tables."""
     sales, readings, ticks = FD.correlation_inputs(table(spark, base, "sale_events"),
                                                    table(spark, base, "weather_events"), table(spark, base, "stock_ticks"))
-    out = FD.weather_sales_correlation(sales, readings, ticks)
-    path = f"{_root(spark, 'correlation', out_dir)}/table"
-    out.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return FD.weather_sales_correlation(sales, readings, ticks)
 
 
 def signal_kpi(spark: SparkSession, base: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:

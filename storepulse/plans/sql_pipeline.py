@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) for the live summaries, alerts and feed jobs."""
 
-from storepulse.plans.sql_transactions import AS_OF, with_tx
+from storepulse.plans.sql_transactions import AS_OF, TYPED_MESSAGES_CTE, with_tx
 
 # Five-minute windows on the adjusted time: the later of event time and arrival minus 60 seconds.
 SUMMARY_CTE = """
@@ -81,3 +81,32 @@ e AS (SELECT *, unnest([time_bucket(INTERVAL 5 MINUTE, wt) + INTERVAL 5 MINUTE,
 SELECT window_end - INTERVAL 15 MINUTE AS window_start, window_end, store_id, product_id, sum(units_sold) AS units_sold,
   sum(revenue) AS revenue, count(*) AS tx_count
 FROM e GROUP BY window_end, store_id, product_id""")
+
+# Sales need a time, store, quantity and price; readings and ticks need a parseable time (ticks a price too).
+WEATHER_SALES_CORRELATION_SQL = TYPED_MESSAGES_CTE + """,
+sales AS (SELECT seq_no, store_id, event_time AS sale_time, units_sold, unit_price, units_sold * unit_price AS revenue
+  FROM typed WHERE event_time IS NOT NULL AND store_id IS NOT NULL AND units_sold IS NOT NULL AND unit_price IS NOT NULL),
+rd AS (SELECT * FROM weather_events QUALIFY row_number() OVER (PARTITION BY reading_id ORDER BY reading_id) = 1),
+readings AS (SELECT store_id, TRY_CAST(event_ts AS TIMESTAMPTZ) AS reading_time, temperature,
+  CASE WHEN weather IS NULL OR trim(weather) = '' THEN 'unknown' ELSE lower(weather) END AS label FROM rd
+  WHERE regexp_full_match(event_ts, '\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}(\\.\\d+)?(Z|[+-]\\d{2}:\\d{2})')
+    AND TRY_CAST(event_ts AS TIMESTAMPTZ) IS NOT NULL),
+ticks AS (SELECT TRY_CAST(event_ts AS TIMESTAMPTZ) AS tick_time, symbol, price FROM stock_ticks
+  WHERE regexp_full_match(event_ts, '\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}(\\.\\d+)?(Z|[+-]\\d{2}:\\d{2})')
+    AND TRY_CAST(event_ts AS TIMESTAMPTZ) IS NOT NULL AND price IS NOT NULL),
+sr AS (SELECT s.seq_no, r.label, sum(r.temperature) AS ts, count(r.temperature) AS tn FROM sales s
+  JOIN readings r ON r.store_id = s.store_id AND r.reading_time >= s.sale_time
+   AND r.reading_time <= s.sale_time + INTERVAL 15 MINUTE GROUP BY 1, 2),
+st AS (SELECT s.seq_no, sum(t.price) AS ps, count(*) AS pn, max(t.symbol) AS sym FROM sales s
+  JOIN ticks t ON t.tick_time >= s.sale_time AND t.tick_time <= s.sale_time + INTERVAL 15 MINUTE GROUP BY 1),
+j AS (SELECT s.*, sr.label, sr.ts, sr.tn, st.ps, st.pn, st.sym FROM sales s LEFT JOIN sr USING (seq_no)
+  LEFT JOIN st USING (seq_no)),
+g AS (SELECT time_bucket(INTERVAL 15 MINUTE, sale_time) + INTERVAL 15 MINUTE AS window_end, store_id, label AS weather,
+  CASE WHEN sum(tn) > 0 THEN sum(ts) / sum(tn) END AS avg_temperature,
+  CASE WHEN sum(pn) > 0 THEN sum(ps) / sum(pn) END AS avg_stock_price, max(sym) AS stock_symbol,
+  sum(revenue) AS total_revenue, sum(units_sold) AS total_units, count(*) AS tx_count, avg(unit_price) AS avg_unit_price
+  FROM j GROUP BY 1, 2, 3)
+SELECT *, CASE WHEN avg_temperature >= 32 AND total_revenue > 5000 THEN 'hot_weather_high_revenue'
+  WHEN avg_temperature <= 18 AND total_revenue < 3000 THEN 'cold_weather_low_revenue'
+  WHEN avg_stock_price > 250 THEN 'stock_bullish_sales_watch' ELSE 'normal' END AS correlation_signal
+FROM g"""

@@ -5,8 +5,8 @@ registered as views under their table names. Tests run them in DuckDB and
 compare results with the Spark jobs.
 """
 
-# The transactions table (tx) derived from raw sales messages with DuckDB's JSON functions.
-TRANSACTIONS_SQL = r"""
+# Raw sales messages once per sequence number, with every field typed by its JSON kind.
+TYPED_MESSAGES_CTE = r"""
 WITH msgs AS (
   SELECT seq_no, any_value(enqueued_time) AS enqueued_time, any_value(body) AS body
   FROM sale_events GROUP BY seq_no
@@ -51,6 +51,10 @@ WITH msgs AS (
          WHEN k_h = 'VARCHAR' AND regexp_full_match(trim(s_h), '[+-]?\d+') THEN TRY_CAST(trim(s_h) AS BIGINT) END AS holiday_value
   FROM f
 )
+"""
+
+# The transactions table (tx) derived from raw sales messages with DuckDB's JSON functions.
+TRANSACTIONS_SQL = TYPED_MESSAGES_CTE + r"""
 SELECT t.seq_no, t.event_time, t.store_id, t.product_id, t.units_sold, t.unit_price,
   t.units_sold * t.unit_price AS revenue, t.temperature,
   CASE WHEN t.weather_text IS NULL OR trim(t.weather_text) = '' THEN 'unknown' ELSE lower(t.weather_text) END AS weather,

@@ -208,3 +208,27 @@ def flush_window_summary(spark: SparkSession, tx_dir: str, table_dir: str) -> No
     if done is not None:
         enriched = enriched.where(F.col("window_end") > F.lit(done))
     enriched.select(*SM.SUMMARY_COLUMNS).write.mode("overwrite").parquet(f"{table_dir}/batch=final")
+
+
+def start_correlation_matches(sales: DataFrame, readings_dir: str, ticks_dir: str, matches_dir: str, checkpoint: str,
+                              available_now: bool = True, dedup_delay: str = "1 day") -> StreamingQuery:
+    """Match each micro-batch of sales to the landed weather readings and stock ticks.
+
+    Each batch's (sale, label) rows go to a folder named by the batch id, so
+    a replayed batch overwrites instead of duplicating. Readings and ticks
+    must have landed through the sales' 15-minute horizon, which holds when
+    the feed streams run ahead of this one (as in a bounded replay).
+    """
+    from storepulse.operators.feeds import correlation_readings, correlation_sales, sale_feed_matches
+
+    spark = sales.sparkSession
+    parsed = (correlation_sales(sales.withWatermark("enqueued_time", dedup_delay)
+                                     .dropDuplicatesWithinWatermark(["seq_no"])))
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        readings = correlation_readings(spark.read.parquet(readings_dir))
+        ticks = spark.read.parquet(ticks_dir)
+        sale_feed_matches(batch, readings, ticks).write.mode("overwrite").parquet(f"{matches_dir}/batch={batch_id}")
+
+    return (parsed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch)
+            .trigger(**({"availableNow": True} if available_now else {"processingTime": "1 minute"})).start())

@@ -26,6 +26,10 @@ SQL_CASES = [
     ("stock_feed_clean", P.stock_feed_clean, S.STOCK_FEED_CLEAN_SQL, ["tick_id"]),
     ("weather_as_of_join", P.weather_as_of_join, S.WEATHER_AS_OF_JOIN_SQL, ["seq_no"]),
     ("hopping_summary", P.hopping_summary, S.HOPPING_SUMMARY_SQL, ["window_start", "store_id", "product_id"]),
+    ("weather_sales_correlation", P.weather_sales_correlation, S.WEATHER_SALES_CORRELATION_SQL,
+     ["window_end", "store_id", "weather"]),
+    ("weather_sales_correlation_batch", P.weather_sales_correlation_batch, S.WEATHER_SALES_CORRELATION_SQL,
+     ["window_end", "store_id", "weather"]),
 ]
 
 
