@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storepulse.functions.times import parse_instant
-from storepulse.operators.ingest import parse_sales
+from storepulse.operators.ingest import keep_condition, parse_sales
 
 # House weather labels for the raw provider labels (trimmed, case ignored); anything else is "unknown".
 WEATHER_LABELS = {
@@ -86,12 +86,15 @@ def weather_as_of(tx: DataFrame, readings: DataFrame, stale_seconds: int = 600,
 
 
 def correlation_sales(events: DataFrame) -> DataFrame:
-    """Sales as the correlation job reads them: a time, store, quantity and price are required."""
+    """Sales as the correlation job reads them, with ``_keep``: a time, store, quantity and price are required.
+
+    Callers deduplicate by sequence number and then filter on ``_keep``, so the
+    filter is not pushed into the parse.
+    """
     p = parse_sales(events)
-    return (p.where(F.col("is_object") & F.col("event_time").isNotNull() & F.col("store_id").isNotNull()
-                    & F.col("units_sold").isNotNull() & F.col("unit_price").isNotNull())
-             .select("seq_no", "store_id", F.col("event_time").alias("sale_time"), "units_sold", "unit_price",
-                     (F.col("units_sold") * F.col("unit_price")).alias("revenue")))
+    return p.select("seq_no", "store_id", F.col("event_time").alias("sale_time"), "units_sold", "unit_price",
+                    (F.col("units_sold") * F.col("unit_price")).alias("revenue"), "enqueued_time",
+                    keep_condition(("event_time", "store_id", "units_sold", "unit_price")).alias("_keep"))
 
 
 def correlation_readings(readings: DataFrame) -> DataFrame:
@@ -104,8 +107,8 @@ def correlation_readings(readings: DataFrame) -> DataFrame:
 
 def correlation_inputs(events: DataFrame, readings: DataFrame, ticks: DataFrame):
     """Sales, labelled readings and ticks as the correlation job reads them."""
-    return (correlation_sales(events).dropDuplicates(["seq_no"]),
-            correlation_readings(clean_weather(readings)), clean_stock(ticks))
+    sales = correlation_sales(events).dropDuplicates(["seq_no"]).where(F.col("_keep")).drop("_keep", "enqueued_time")
+    return sales, correlation_readings(clean_weather(readings)), clean_stock(ticks)
 
 
 def _bucketed(df: DataFrame, ts: str, bucket_us: int, copies: int) -> DataFrame:

@@ -115,6 +115,12 @@ def gold_customers(lines: DataFrame) -> DataFrame:
         "preferred_payment", "tenure_days", "purchase_frequency", "clv_tier", "revenue_rank", "region_revenue_rank")
 
 
+def customer_spend(lines: DataFrame) -> DataFrame:
+    """Total spend per customer (``customer_id``, ``total_spent``), as in :func:`gold_customers`."""
+    return (lines.where(F.col("customer_id").isNotNull()).groupBy("customer_id")
+                 .agg(F.sum("revenue").alias("total_spent")))
+
+
 def gold_similarity(lines: DataFrame) -> DataFrame:
     """Lines binned by a supplied similarity score (0.1 wide) per category."""
     s = lines.where(F.col("similarity").isNotNull())

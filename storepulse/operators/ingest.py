@@ -62,24 +62,20 @@ def label_categories(df: DataFrame, products: DataFrame, default: str = "Other")
               .drop("_category"))
 
 
-def sales_transactions(events: DataFrame, products: DataFrame) -> DataFrame:
-    """The transactions table: one enriched row per kept sales message.
+KEEP_COLUMNS = ("event_time", "store_id", "product_id", "units_sold", "unit_price")
 
-    revenue = units_sold * unit_price, unrounded; blank or missing weather
-    becomes ``unknown``, other weather is lower-cased but not trimmed;
-    missing holiday is 0; ``ingest_lag_seconds`` is whole seconds of arrival
-    minus whole seconds of the event and may be negative.
 
-    Copies of a message are identical rows, so messages are parsed and
-    filtered first and the typed rows (not the raw bodies) are deduplicated,
-    which keeps the shuffle small.
-    """
-    parsed = parse_sales(events)
-    kept = parsed.where(
-        F.col("is_object") & F.col("event_time").isNotNull() & F.col("store_id").isNotNull()
-        & F.col("product_id").isNotNull() & F.col("units_sold").isNotNull() & F.col("unit_price").isNotNull()
-    )
-    tx = kept.select(
+def keep_condition(columns=KEEP_COLUMNS) -> Column:
+    """A message is kept when it is a JSON object and all ``columns`` parsed."""
+    cond = F.col("is_object")
+    for c in columns:
+        cond = cond & F.col(c).isNotNull()
+    return cond
+
+
+def transaction_columns(parsed: DataFrame) -> DataFrame:
+    """Transaction columns of parsed messages (before categories), plus the ``_keep`` flag."""
+    return parsed.select(
         "seq_no", "event_time", "store_id", "product_id", "units_sold", "unit_price",
         (F.col("units_sold") * F.col("unit_price")).alias("revenue"),
         "temperature",
@@ -88,13 +84,30 @@ def sales_transactions(events: DataFrame, products: DataFrame) -> DataFrame:
         F.coalesce(F.col("holiday_value"), F.lit(0)).cast("bigint").alias("holiday"),
         "enqueued_time",
         (whole_seconds(F.col("enqueued_time")) - whole_seconds(F.col("event_time"))).alias("ingest_lag_seconds"),
-    ).dropDuplicates(["seq_no"])
+        keep_condition().alias("_keep"),
+    )
+
+
+def sales_transactions(events: DataFrame, products: DataFrame) -> DataFrame:
+    """The transactions table: one enriched row per kept sales message.
+
+    revenue = units_sold * unit_price, unrounded; blank or missing weather
+    becomes ``unknown``, other weather is lower-cased but not trimmed;
+    missing holiday is 0; ``ingest_lag_seconds`` is whole seconds of arrival
+    minus whole seconds of the event and may be negative.
+
+    Copies of a message are identical rows, so messages are parsed first and
+    the typed rows (not the raw bodies) are deduplicated. Dropped messages
+    are filtered after that aggregate: a filter on parsed fields placed
+    directly above the parse would be pushed into it and re-parse each body
+    once per referenced field.
+    """
+    typed = transaction_columns(parse_sales(events)).dropDuplicates(["seq_no"])
+    tx = typed.where(F.col("_keep")).drop("_keep")
     return label_categories(tx, products).select(*TX_COLUMNS)
 
 
 def dropped_message_count(events: DataFrame) -> DataFrame:
     """One row with the number of distinct messages the transactions table leaves out."""
     parsed = parse_sales(events.dropDuplicates(["seq_no"]))
-    bad = ~(F.col("is_object") & F.col("event_time").isNotNull() & F.col("store_id").isNotNull()
-            & F.col("product_id").isNotNull() & F.col("units_sold").isNotNull() & F.col("unit_price").isNotNull())
-    return parsed.agg(F.count_if(bad).alias("dropped"), F.count("*").alias("messages"))
+    return parsed.agg(F.count_if(~keep_condition()).alias("dropped"), F.count("*").alias("messages"))

@@ -31,10 +31,13 @@ def _customers(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _written(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-    w = df.write.mode("overwrite")
+    """Write a gold table; partitioned tables are range-partitioned on the partition column first,
+    so each partition gets few files while a large partition still spreads over several tasks."""
     if partition_by:
-        w = w.partitionBy(partition_by)
-    w.parquet(path)
+        parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+        df.repartitionByRange(parts, partition_by).write.mode("overwrite").partitionBy(partition_by).parquet(path)
+    else:
+        df.write.mode("overwrite").parquet(path)
     out = df.sparkSession.read.parquet(path)
     return out.select(*df.columns)
 
@@ -99,8 +102,8 @@ def top_percentile_customers(spark: SparkSession, base: str, p: float = 0.95) ->
 
 
 def customer_rank(spark: SparkSession, base: str) -> DataFrame:
-    """Dense spend rank of every customer."""
-    return M.customer_rank(_customers(spark, base))
+    """Dense spend rank of every customer (total spend as in the gold customer table)."""
+    return M.customer_rank(G.customer_spend(_lines(spark, base)))
 
 
 def kpi_labels(spark: SparkSession, base: str) -> DataFrame:

@@ -13,10 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from storepulse.functions.times import whole_seconds
 from storepulse.operators import summaries as SM
 from storepulse.operators.feeds import clean_stock, normalize_weather
-from storepulse.operators.ingest import TX_COLUMNS, label_categories, parse_sales
+from storepulse.operators.ingest import TX_COLUMNS, label_categories, parse_sales, transaction_columns
 from storepulse.operators.requests import request_alerts
 from storepulse.functions.times import parse_instant
 
@@ -34,21 +33,14 @@ def transactions_stream(raw: DataFrame, products: DataFrame, dedup_delay: str =
     """Streaming transactions from raw sales messages, deduplicated by sequence number.
 
     Copies of a message share its arrival time, so deduplication state is
-    bounded by a watermark on arrival. Observed metrics ``ingest`` report
-    messages seen and dropped per micro-batch.
+    bounded by a watermark on arrival. Messages are parsed, deduplicated and
+    then filtered, so the filter is not pushed into the parse. Observed
+    metrics ``ingest`` report messages seen and kept per micro-batch.
     """
-    deduped = raw.withWatermark("enqueued_time", dedup_delay).dropDuplicatesWithinWatermark(["seq_no"])
-    parsed = parse_sales(deduped)
-    keep = (F.col("is_object") & F.col("event_time").isNotNull() & F.col("store_id").isNotNull()
-            & F.col("product_id").isNotNull() & F.col("units_sold").isNotNull() & F.col("unit_price").isNotNull())
-    parsed = parsed.observe("ingest", F.count(F.lit(1)).alias("messages"), F.count_if(~keep).alias("dropped"))
-    tx = parsed.where(keep).select(
-        "seq_no", "event_time", "store_id", "product_id", "units_sold", "unit_price",
-        (F.col("units_sold") * F.col("unit_price")).alias("revenue"), "temperature",
-        F.when(F.col("weather_text").isNull() | (F.trim("weather_text") == ""), F.lit("unknown"))
-         .otherwise(F.lower("weather_text")).alias("weather"),
-        F.coalesce("holiday_value", F.lit(0)).cast("bigint").alias("holiday"), "enqueued_time",
-        (whole_seconds(F.col("enqueued_time")) - whole_seconds(F.col("event_time"))).alias("ingest_lag_seconds"))
+    typed = transaction_columns(parse_sales(raw)).withWatermark("enqueued_time", dedup_delay)
+    deduped = typed.dropDuplicatesWithinWatermark(["seq_no"])
+    observed = deduped.observe("ingest", F.count(F.lit(1)).alias("messages"), F.count_if(~F.col("_keep")).alias("dropped"))
+    tx = observed.where(F.col("_keep")).drop("_keep")
     return label_categories(tx, products).select(*TX_COLUMNS).withColumn("event_date", F.to_date("event_time"))
 
 
@@ -222,8 +214,8 @@ def start_correlation_matches(sales: DataFrame, readings_dir: str, ticks_dir: st
     from storepulse.operators.feeds import correlation_readings, correlation_sales, sale_feed_matches
 
     spark = sales.sparkSession
-    parsed = (correlation_sales(sales.withWatermark("enqueued_time", dedup_delay)
-                                     .dropDuplicatesWithinWatermark(["seq_no"])))
+    parsed = (correlation_sales(sales).withWatermark("enqueued_time", dedup_delay)
+              .dropDuplicatesWithinWatermark(["seq_no"]).where(F.col("_keep")).drop("_keep", "enqueued_time"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         readings = correlation_readings(spark.read.parquet(readings_dir))
