@@ -88,7 +88,7 @@ def transaction_columns(parsed: DataFrame) -> DataFrame:
     )
 
 
-def sales_transactions(events: DataFrame, products: DataFrame) -> DataFrame:
+def sales_transactions(events: DataFrame, products: DataFrame, spread: int | None = None) -> DataFrame:
     """The transactions table: one enriched row per kept sales message.
 
     revenue = units_sold * unit_price, unrounded; blank or missing weather
@@ -100,8 +100,12 @@ def sales_transactions(events: DataFrame, products: DataFrame) -> DataFrame:
     the typed rows (not the raw bodies) are deduplicated. Dropped messages
     are filtered after that aggregate: a filter on parsed fields placed
     directly above the parse would be pushed into it and re-parse each body
-    once per referenced field.
+    once per referenced field. ``spread`` hash-partitions the raw messages by
+    sequence number before parsing, for inputs with fewer file splits than
+    cores; the deduplication then needs no second shuffle.
     """
+    if spread:
+        events = events.repartition(spread, "seq_no")
     typed = transaction_columns(parse_sales(events)).dropDuplicates(["seq_no"])
     tx = typed.where(F.col("_keep")).drop("_keep")
     return label_categories(tx, products).select(*TX_COLUMNS)

@@ -27,9 +27,19 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def _code_version() -> str:
+    """Hash of the code that builds the transactions table, so changed parsing rules re-land it."""
+    import inspect
+
+    from storepulse.functions import jsonfields, times
+    from storepulse.operators import ingest
+
+    return hashlib.md5("".join(inspect.getsource(m) for m in (ingest, jsonfields, times)).encode()).hexdigest()[:8]
+
+
 def _fingerprint(spark: SparkSession, base: str, names) -> str:
-    """Path, size and modification time of the inputs, so a changed input gets a fresh landed table."""
-    parts = []
+    """Inputs' path, size and modification time plus the code version, so a change gets a fresh table."""
+    parts = [_code_version()]
     for name in names:
         p, fs = _fs(spark, table_path(base, name))
         st = fs.getContentSummary(p)
@@ -49,7 +59,10 @@ def land_transactions(spark: SparkSession, base: str) -> str:
     if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(final + "/_SUCCESS")):
         return final
     staging = f"{shared_dir(spark)}/storepulse/tx/_staging-{uuid.uuid4().hex}"
-    tx = sales_transactions(table(spark, base, "sale_events"), table(spark, base, "products"))
+    events = table(spark, base, "sale_events")
+    cores = spark.sparkContext.defaultParallelism
+    spread = cores if events.rdd.getNumPartitions() < cores else None
+    tx = sales_transactions(events, table(spark, base, "products"), spread)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     (tx.withColumn("event_date", F.to_date("event_time")).repartitionByRange(parts, "event_time")
        .sortWithinPartitions("event_time").write.mode("overwrite").partitionBy("event_date").parquet(staging))
