@@ -76,7 +76,7 @@ def sales_stream_ingest(spark: SparkSession, base: str, out_dir: str | None = No
     """Stream the raw messages into the transactions table and return its rows."""
     root = _root(spark, "ingest", out_dir)
     q = S.start_transactions(read_stream(spark, base, "sale_events"), table(spark, base, "products"),
-                             f"{root}/tx", f"{root}/_checkpoints/tx")
+                             f"{root}/tx", f"{root}/_checkpoints/tx", spread=spark.sparkContext.defaultParallelism)
     q.awaitTermination()
     return spark.read.parquet(f"{root}/tx").select(*TX_COLUMNS)
 
@@ -98,7 +98,7 @@ def sales_stream_fanout(spark: SparkSession, base: str, out_dir: str | None = No
     """
     root = _root(spark, "fanout", out_dir)
     ingest = S.start_transactions(read_stream(spark, base, "sale_events"), table(spark, base, "products"),
-                                  f"{root}/tx", f"{root}/_checkpoints/tx")
+                                  f"{root}/tx", f"{root}/_checkpoints/tx", spread=spark.sparkContext.defaultParallelism)
     ingest.awaitTermination()
     tx_schema = spark.read.parquet(f"{root}/tx").schema
     tx_stream = read_table_stream(spark, f"{root}/tx", tx_schema)

@@ -29,14 +29,19 @@ def _start(df: DataFrame, path: str, checkpoint: str, available_now: bool, parti
     return w.start(path)
 
 
-def transactions_stream(raw: DataFrame, products: DataFrame, dedup_delay: str = "1 day") -> DataFrame:
+def transactions_stream(raw: DataFrame, products: DataFrame, dedup_delay: str = "1 day",
+                        spread: int | None = None) -> DataFrame:
     """Streaming transactions from raw sales messages, deduplicated by sequence number.
 
     Copies of a message share its arrival time, so deduplication state is
     bounded by a watermark on arrival. Messages are parsed, deduplicated and
     then filtered, so the filter is not pushed into the parse. Observed
     metrics ``ingest`` report messages seen and kept per micro-batch.
+    ``spread`` hash-partitions each micro-batch by sequence number before
+    parsing (the deduplication needs that clustering anyway).
     """
+    if spread:
+        raw = raw.repartition(spread, "seq_no")
     typed = transaction_columns(parse_sales(raw)).withWatermark("enqueued_time", dedup_delay)
     deduped = typed.dropDuplicatesWithinWatermark(["seq_no"])
     observed = deduped.observe("ingest", F.count(F.lit(1)).alias("messages"), F.count_if(~F.col("_keep")).alias("dropped"))
@@ -45,9 +50,10 @@ def transactions_stream(raw: DataFrame, products: DataFrame, dedup_delay: str =
 
 
 def start_transactions(raw: DataFrame, products: DataFrame, table_dir: str, checkpoint: str,
-                       available_now: bool = True) -> StreamingQuery:
+                       available_now: bool = True, spread: int | None = None) -> StreamingQuery:
     """Append transactions to ``table_dir`` partitioned by event date."""
-    return _start(transactions_stream(raw, products), table_dir, checkpoint, available_now, ["event_date"])
+    return _start(transactions_stream(raw, products, spread=spread), table_dir, checkpoint, available_now,
+                  ["event_date"])
 
 
 def start_archive(raw: DataFrame, archive_dir: str, checkpoint: str, available_now: bool = True,
