@@ -248,3 +248,20 @@ def request_alerts(spark: SparkSession, base: str, out_dir: str | None = None) -
 def hopping_summary(spark: SparkSession, base: str) -> DataFrame:
     """Fifteen-minute windows sliding by five minutes per store and product."""
     return SM.hopping_summary(transactions(spark, base))
+
+
+def sliding_average_alerts_stream(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Trailing 15-minute mean revenue alerts from the keyed-state streaming job."""
+    root = _root(spark, "sliding_alerts", out_dir)
+    ingest = S.start_transactions(read_stream(spark, base, "sale_events"), table(spark, base, "products"),
+                                  f"{root}/tx", f"{root}/_checkpoints/tx", spread=spark.sparkContext.defaultParallelism)
+    ingest.awaitTermination()
+    schema = spark.read.parquet(f"{root}/tx").schema
+    q = S.start_sliding_alerts(read_table_stream(spark, f"{root}/tx", schema), f"{root}/alerts",
+                               f"{root}/_checkpoints/alerts")
+    q.awaitTermination()
+    try:
+        return spark.read.parquet(f"{root}/alerts")
+    except AnalysisException:
+        return spark.createDataFrame([], "seq_no bigint, store_id string, event_time timestamp, "
+                                         "avg_revenue_15m double, rows_15m bigint")

@@ -230,3 +230,46 @@ def start_correlation_matches(sales: DataFrame, readings_dir: str, ticks_dir: st
 
     return (parsed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch)
             .trigger(**({"availableNow": True} if available_now else {"processingTime": "1 minute"})).start())
+
+
+def sliding_average_stream(tx: DataFrame, span_seconds: int = 900, threshold: float = 500.0) -> DataFrame:
+    """Keyed-state trailing-mean alerts per store for a stream of transactions.
+
+    A store's state holds its sales of the last ``span_seconds`` (bounded by
+    time); each new sale is scored against the sales in (t - span, t],
+    itself and same-instant sales included, in event-time order.
+    """
+    import pandas as pd
+
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    span_us = span_seconds * 1_000_000
+
+    def score(key, pdfs, state):
+        times, values = ([], []) if not state.exists else (list(state.get[0]), list(state.get[1]))
+        fresh = pd.concat(list(pdfs), ignore_index=True)
+        out = []
+        if len(fresh):
+            fresh = fresh.sort_values(["_us", "seq_no"])
+            all_t = times + fresh["_us"].astype("int64").tolist()
+            all_v = values + fresh["revenue"].astype(float).tolist()
+            for us, seq, et in zip(fresh["_us"], fresh["seq_no"], fresh["event_time"]):
+                window = [v for t, v in zip(all_t, all_v) if us - span_us < t <= us]
+                mean = sum(window) / len(window)
+                if mean > threshold:
+                    out.append((int(seq), key[0], et, float(mean), len(window)))
+            latest = max(all_t)
+            keep = [(t, v) for t, v in zip(all_t, all_v) if t > latest - span_us]
+            times, values = [t for t, _ in keep], [v for _, v in keep]
+        state.update((times, values))
+        yield pd.DataFrame(out, columns=["seq_no", "store_id", "event_time", "avg_revenue_15m", "rows_15m"])
+
+    prepared = tx.select("seq_no", "store_id", "event_time", "revenue", F.unix_micros("event_time").alias("_us"))
+    return prepared.groupBy("store_id").applyInPandasWithState(
+        score, "seq_no bigint, store_id string, event_time timestamp, avg_revenue_15m double, rows_15m bigint",
+        ALERT_STATE, "append", GroupStateTimeout.NoTimeout)
+
+
+def start_sliding_alerts(tx: DataFrame, table_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Append trailing-mean alerts to the alerts table."""
+    return _start(sliding_average_stream(tx), table_dir, checkpoint, available_now)

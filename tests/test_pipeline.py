@@ -202,6 +202,14 @@ def test_streaming_feeds_equal_batch(spark, base):
         FD.clean_weather(table(spark, base, "weather_events")), w_cols)
 
 
+def test_streaming_sliding_alerts_equal_batch(spark, base):
+    from storepulse.plans import sales_reports
+
+    cols = ["seq_no", "store_id", "rows_15m"]
+    assert _rows(P.sliding_average_alerts_stream(spark, base), cols) == _rows(
+        sales_reports.sliding_average_alerts(spark, base), cols)
+
+
 def test_streaming_spike_and_dip_equals_batch(spark, base):
     cols = ["seq_no", "store_id", "value"]
     assert _rows(P.sales_anomaly_alerts_stream(spark, base), cols) == _rows(P.sales_anomaly_alerts(spark, base), cols)
