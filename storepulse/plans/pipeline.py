@@ -78,6 +78,13 @@ def sales_stream_ingest(spark: SparkSession, base: str, out_dir: str | None = No
     q = S.start_transactions(read_stream(spark, base, "sale_events"), table(spark, base, "products"),
                              f"{root}/tx", f"{root}/_checkpoints/tx", spread=spark.sparkContext.defaultParallelism)
     q.awaitTermination()
+    seen = dropped = 0
+    for progress in q.recentProgress:
+        m = progress.observedMetrics.get("ingest") if progress.observedMetrics else None
+        if m is not None:
+            seen, dropped = seen + (m["messages"] or 0), dropped + (m["dropped"] or 0)
+    spark.createDataFrame([(seen, dropped)], "distinct_messages bigint, dropped bigint").write.mode("overwrite").json(
+        f"{root}/ingest_report")
     return spark.read.parquet(f"{root}/tx").select(*TX_COLUMNS)
 
 
@@ -160,7 +167,9 @@ def zscore_alert_append(spark: SparkSession, base: str, as_of: datetime = DEFAUL
     found = SM.new_alerts(SM.zscore_alerts(SM.sales_window_summary(transactions(spark, base)), as_of), existing)
     run_dir = f"{alerts_dir}/run={uuid.uuid4().hex}"
     found.write.mode("overwrite").parquet(run_dir)
-    return spark.read.parquet(run_dir)
+    inserted = spark.read.parquet(run_dir)
+    spark.createDataFrame([(inserted.count(),)], "inserted bigint").write.mode("overwrite").json(f"{run_dir}_report")
+    return inserted
 
 
 def sales_anomaly_alerts(spark: SparkSession, base: str) -> DataFrame:

@@ -9,9 +9,11 @@ from __future__ import annotations
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from storepulse.operators import reports as R
 from storepulse.plans.common import DEFAULT_AS_OF, table, transactions
+from storepulse.session import work_path
 
 HOLIDAYS = (date(2026, 2, 16), date(2026, 2, 17), date(2026, 2, 18), date(2026, 2, 19))
 
@@ -77,9 +79,13 @@ def store_hour_breakdown(spark: SparkSession, base: str) -> DataFrame:
     return R.store_hour_breakdown(transactions(spark, base))
 
 
-def realtime_top_groups(spark: SparkSession, base: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Top 100 groups of the last five minutes."""
-    return R.realtime_top_groups(transactions(spark, base), as_of)
+def realtime_top_groups(spark: SparkSession, base: str, as_of: datetime = DEFAULT_AS_OF,
+                        out_dir: str | None = None) -> DataFrame:
+    """Top 100 groups of the last five minutes; each row is also written as a JSON push message with ``as_of``."""
+    top = R.realtime_top_groups(transactions(spark, base), as_of)
+    messages = top.select(F.to_json(F.struct(F.lit(as_of).cast("timestamp").alias("as_of"), *top.columns)).alias("value"))
+    messages.coalesce(1).write.mode("overwrite").text(out_dir or work_path(spark, "top_groups_feed"))
+    return top
 
 
 def kpi_snapshot(spark: SparkSession, base: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -179,9 +185,12 @@ def sliding_average_alerts(spark: SparkSession, base: str, span_seconds: int = 9
     return R.sliding_average_alerts(transactions(spark, base), span_seconds, threshold)
 
 
-def training_aggregate(spark: SparkSession, base: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Hourly training table of the last 90 days."""
-    return R.training_aggregate(transactions(spark, base), as_of)
+def training_aggregate(spark: SparkSession, base: str, as_of: datetime = DEFAULT_AS_OF,
+                       out_dir: str | None = None) -> DataFrame:
+    """Hourly training table of the last 90 days, overwriting the training table."""
+    path = out_dir or work_path(spark, "training_table")
+    R.training_aggregate(transactions(spark, base), as_of).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def data_audit(spark: SparkSession, base: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
