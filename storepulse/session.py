@@ -23,21 +23,25 @@ def use_utc(spark: SparkSession) -> SparkSession:
     return spark
 
 
+_LOCAL_DIRS: dict[int, str] = {}
+
+
 def shared_dir(spark: SparkSession) -> str:
     """Return the cluster-wide folder for checkpoints and intermediate tables.
 
     Reads ``spark.checkpoint.dir`` from the session. If it is unset, a local
-    scratch folder is created once and registered, which is only suitable for
-    single-machine runs.
+    scratch folder is created once per SparkContext and registered as its
+    checkpoint directory, which is only suitable for single-machine runs.
     """
     current = spark.conf.get(_CHECKPOINT_KEY, None)
-    if not current:
-        current = spark.sparkContext.getCheckpointDir()
-    if not current:
-        current = tempfile.mkdtemp(prefix="storepulse-")
-        spark.conf.set(_CHECKPOINT_KEY, current)
-        spark.sparkContext.setCheckpointDir(current)
-    return current.rstrip("/")
+    if current:
+        return current.rstrip("/")
+    sc = spark.sparkContext
+    if id(sc) not in _LOCAL_DIRS:
+        folder = tempfile.mkdtemp(prefix="storepulse-")
+        sc.setCheckpointDir(folder)
+        _LOCAL_DIRS[id(sc)] = folder
+    return _LOCAL_DIRS[id(sc)]
 
 
 def work_path(spark: SparkSession, *parts: str, unique: bool = True) -> str:
