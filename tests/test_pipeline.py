@@ -238,3 +238,19 @@ def test_window_edges_and_gaps(spark):
     assert edge.prev_5m_revenue == 10.0 and edge.rolling_15m_revenue == 27.0
     after_gap = out[t0 + dt.timedelta(hours=3)]
     assert after_gap.prev_5m_revenue == 0.0 and after_gap.rolling_15m_units == 1
+
+
+def test_restarted_sinks_neither_repeat_nor_lose_rows(spark, base):
+    from storepulse.session import work_path
+    from storepulse.sources.streams import read_stream
+    from storepulse.streaming import jobs as SJ
+
+    root = work_path(spark, "restart_test")
+    products = table(spark, base, "products")
+    for _ in range(2):
+        SJ.start_transactions(read_stream(spark, base, "sale_events"), products, f"{root}/tx",
+                              f"{root}/cp_tx").awaitTermination()
+        SJ.start_archive(read_stream(spark, base, "sale_events"), f"{root}/raw", f"{root}/cp_raw").awaitTermination()
+    cols = list(transactions(spark, base).columns)
+    assert _rows(spark.read.parquet(f"{root}/tx"), cols) == _rows(transactions(spark, base), cols)
+    assert spark.read.parquet(f"{root}/raw").count() == table(spark, base, "sale_events").count()
