@@ -18,12 +18,27 @@ from pyspark.sql.types import LongType, StructField, StructType
 from storepulse.session import shared_dir
 
 
-def with_row_index(df: DataFrame, order: Sequence[Column], name: str = "row_index") -> DataFrame:
-    """Add a 1-based position of each row in ``order`` (which must be a total order)."""
+def range_partitions(df: DataFrame, target_bytes: int = 64 * 1024 * 1024) -> int:
+    """Number of range partitions for ``df``: its estimated size over ``target_bytes``, at least 1 and at
+    most ``spark.sql.shuffle.partitions``."""
+    cap = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    try:
+        size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    except Exception:
+        return cap
+    return max(1, min(cap, -(-size // target_bytes)))
+
+
+def with_row_index(df: DataFrame, order: Sequence[Column], name: str = "row_index",
+                   partitions: int | None = None) -> DataFrame:
+    """Add a 1-based position of each row in ``order`` (which must be a total order).
+
+    ``partitions`` fixes the number of range partitions (default: sized from
+    the estimated input size).
+    """
     spark = df.sparkSession
     shared_dir(spark)
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    ranged = df.repartitionByRange(parts, *order).withColumn("_ri_pid", F.spark_partition_id()).checkpoint()
+    ranged = df.repartitionByRange(partitions or range_partitions(df), *order).withColumn("_ri_pid", F.spark_partition_id()).checkpoint()
     counts = sorted((r["_ri_pid"], r["count"]) for r in ranged.groupBy("_ri_pid").count().collect())
     offsets, running = [], 0
     for pid, n in counts:

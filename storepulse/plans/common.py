@@ -63,8 +63,7 @@ def land_transactions(spark: SparkSession, base: str) -> str:
     cores = spark.sparkContext.defaultParallelism
     spread = cores if events.rdd.getNumPartitions() < cores else None
     tx = sales_transactions(events, table(spark, base, "products"), spread)
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    (tx.withColumn("event_date", F.to_date("event_time")).repartitionByRange(parts, "event_time")
+    (tx.withColumn("event_date", F.to_date("event_time")).repartitionByRange("event_time")
        .sortWithinPartitions("event_time").write.mode("overwrite").partitionBy("event_date").parquet(staging))
     fs.mkdirs(p.getParent())
     if not fs.rename(_fs(spark, staging)[0], p) and not fs.exists(p):

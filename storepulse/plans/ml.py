@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from storepulse.operators import features as FE
 from storepulse.operators import models as MD
 from storepulse.operators.measures import store_day_features
-from storepulse.operators.ranking import exact_quantiles, with_row_index
+from storepulse.operators.ranking import exact_quantiles, range_partitions, with_row_index
 from storepulse.operators.requests import request_features, validate_requests
 from storepulse.plans.common import DEFAULT_AS_OF, table, transactions
 from storepulse.session import shared_dir, work_path
@@ -326,8 +326,7 @@ def _global_cumsum(df: DataFrame, order, weights: list[str], prefix: str = "cum_
     """Running sums of ``weights`` in ``order`` over all rows, computed per range partition plus offsets."""
     idx = with_row_index(df, order, "_ord")
     spark = df.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    ranged = idx.repartitionByRange(parts, "_ord").withColumn("_p", F.spark_partition_id()).checkpoint()
+    ranged = idx.repartitionByRange(range_partitions(idx), "_ord").withColumn("_p", F.spark_partition_id()).checkpoint()
     sums = ranged.groupBy("_p").agg(*[F.sum(c).alias(c) for c in weights]).collect()
     sums = sorted((r["_p"], [r[c] or 0 for c in weights]) for r in sums)
     offs, run = [], [0.0] * len(weights)

@@ -66,7 +66,7 @@ def test_as_of_join_matches_latest_reading(spark):
 
 def test_global_index_and_ranks_match_plain_windows(spark):
     df = _events(spark)
-    idx = with_row_index(df, [F.col("v"), F.col("id")], "pos")
+    idx = with_row_index(df, [F.col("v"), F.col("id")], "pos", partitions=7)
     plain = df.withColumn("pos", F.row_number().over(Window.orderBy("v", "id")))
     assert sorted(idx.select("id", "pos").collect()) == sorted(plain.select("id", "pos").collect())
     got = dense_rank_desc(df, "v", "r", groups=["k"])
