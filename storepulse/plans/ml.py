@@ -35,7 +35,7 @@ def _features(spark: SparkSession, base: str, vocab=None):
 def bundle_dir(spark: SparkSession, base: str) -> str:
     """Where the demand bundle trained on ``base`` is kept."""
     key = hashlib.md5(base.rstrip("/").encode()).hexdigest()[:12]
-    return f"{shared_dir(spark)}/storepulse/bundles/{key}"
+    return f"{shared_dir(spark)}/storepulse/model_registry/{key}"
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -46,27 +46,43 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 def save_bundle(spark: SparkSession, path: str, models: dict, vocab: dict[str, DataFrame], metrics: DataFrame,
                 version: str) -> None:
-    """Save both models, the vocabularies, feature order and metrics as one versioned bundle."""
+    """Save both models, the vocabularies, feature order and metrics as a new bundle version.
+
+    Each version has its own folder under ``path``; the small ``current``
+    pointer is rewritten last, so readers of the previous version are never
+    disturbed and older versions stay available.
+    """
+    folder = f"{path}/{version}"
     for t, m in models.items():
-        m.write().overwrite().save(f"{path}/model_{t}")
+        m.write().overwrite().save(f"{folder}/model_{t}")
     for c, v in vocab.items():
-        v.write.mode("overwrite").parquet(f"{path}/vocab_{c}")
-    metrics.write.mode("overwrite").parquet(f"{path}/metrics")
+        v.write.mode("overwrite").parquet(f"{folder}/vocab_{c}")
+    metrics.write.mode("overwrite").parquet(f"{folder}/metrics")
     meta = json.dumps({"version": version, "features": list(FE.FEATURES), "targets": list(TARGETS)})
-    spark.createDataFrame([(meta,)], "meta string").write.mode("overwrite").json(f"{path}/meta")
+    spark.createDataFrame([(meta,)], "meta string").write.mode("overwrite").json(f"{folder}/meta")
+    spark.createDataFrame([(version,)], "version string").write.mode("overwrite").json(f"{path}/current")
 
 
 def load_bundle(spark: SparkSession, path: str) -> dict:
-    meta = json.loads(spark.read.json(f"{path}/meta").first()["meta"])
+    """Load the current bundle version under ``path``."""
+    version = spark.read.json(f"{path}/current").first()["version"]
+    folder = f"{path}/{version}"
+    meta = json.loads(spark.read.json(f"{folder}/meta").first()["meta"])
     return {
-        "models": {t: PipelineModel.load(f"{path}/model_{t}") for t in TARGETS},
-        "vocab": {c: spark.read.parquet(f"{path}/vocab_{c}") for c in FE.ENCODED},
-        "metrics": spark.read.parquet(f"{path}/metrics"),
+        "models": {t: PipelineModel.load(f"{folder}/model_{t}") for t in TARGETS},
+        "vocab": {c: spark.read.parquet(f"{folder}/vocab_{c}") for c in FE.ENCODED},
+        "metrics": spark.read.parquet(f"{folder}/metrics"),
         "version": meta["version"],
         "features": meta["features"],
     }
 
 
+def _new_version() -> str:
+    import uuid
+
+    return "gbt-" + datetime.now(timezone.utc).strftime("%Y%m%d%H%M%S") + "-" + uuid.uuid4().hex[:6]
+
+
 def _train(spark: SparkSession, base: str, trees: int = 200) -> tuple[dict, dict, DataFrame, DataFrame]:
     feats, vocab = _features(spark, base)
     data = FE.holdout(feats).checkpoint(eager=True)
@@ -85,10 +101,9 @@ def _train(spark: SparkSession, base: str, trees: int = 200) -> tuple[dict, dict
 def forecaster_bundle(spark: SparkSession, base: str, retrain: bool = False) -> dict:
     """Load the saved bundle for ``base``, training and saving it first when absent."""
     path = bundle_dir(spark, base)
-    if retrain or not _exists(spark, f"{path}/meta"):
+    if retrain or not _exists(spark, f"{path}/current"):
         models, vocab, metrics, _ = _train(spark, base)
-        version = "gbt-" + datetime.now(timezone.utc).strftime("%Y%m%d%H%M%S")
-        save_bundle(spark, path, models, vocab, metrics, version)
+        save_bundle(spark, path, models, vocab, metrics, _new_version())
     return load_bundle(spark, path)
 
 
@@ -285,7 +300,7 @@ def adaboost_regression(spark: SparkSession, base: str, rounds: int = 100) -> Da
 def retrain_and_gate(spark: SparkSession, base: str, challenger_trees: int = 300, log_dir: str | None = None) -> DataFrame:
     """Challenger against champion on both targets; promote only if R² is no worse for both."""
     path = bundle_dir(spark, base)
-    has_champion = _exists(spark, f"{path}/meta")
+    has_champion = _exists(spark, f"{path}/current")
     champion = load_bundle(spark, path) if has_champion else None
     feats, vocab = _features(spark, base, champion["vocab"] if champion else None)
     data = FE.holdout(feats).checkpoint(eager=True)
@@ -317,8 +332,7 @@ def retrain_and_gate(spark: SparkSession, base: str, challenger_trees: int = 300
         metrics = spark.createDataFrame([(t, 0, 0, hm, None, h, None) for t, c, h, cm, hm in rows],
                                         "target string, n_train long, n_test long, mae double, rmse double, r2 double, "
                                         "baseline_mae double")
-        save_bundle(spark, path, challengers, vocab, metrics,
-                    "gbt-" + datetime.now(timezone.utc).strftime("%Y%m%d%H%M%S"))
+        save_bundle(spark, path, challengers, vocab, metrics, _new_version())
     return out
 
 

@@ -51,3 +51,26 @@ def test_promotion_rules_combine(spark):
     assert got[1].promotion == "holiday_special+lunch_combo+rainy_day_offer"
     assert got[1].discount == 0.18 and got[1].qty_boost == 1.35
     assert got[2].promotion == "none" and got[2].discount == 0.0 and got[2].qty_boost == 1.0
+
+
+def test_bundle_versions_do_not_disturb_readers(spark):
+    from pyspark.ml.regression import LinearRegression
+
+    from storepulse.plans import ml
+    from storepulse.session import work_path
+
+    rows = [(float(i), float(i % 5), 0.0, 2.0 * i) for i in range(60)]
+    df = spark.createDataFrame(rows, "hour double, day_of_month double, month double, revenue double")
+    for f in FE.FEATURES:
+        if f not in df.columns:
+            df = df.withColumn(f, F.lit(0.0))
+    df = df.withColumn("quantity", F.col("revenue"))
+    models = {t: MD.fit(df, LinearRegression(featuresCol="features", labelCol=t)) for t in ml.TARGETS}
+    vocab = {c: spark.createDataFrame([("a", 0)], "value string, code int") for c in FE.ENCODED}
+    metrics = spark.createDataFrame([("revenue", 1.0)], "target string, rmse double")
+    root = work_path(spark, "registry_test")
+    ml.save_bundle(spark, root, models, vocab, metrics, "v1")
+    first = ml.load_bundle(spark, root)
+    ml.save_bundle(spark, root, models, first["vocab"], metrics, "v2")
+    second = ml.load_bundle(spark, root)
+    assert second["version"] == "v2" and first["vocab"]["store_id"].count() == 1
