@@ -157,19 +157,30 @@ def hourly_trend(spark: SparkSession, base: str, as_of: datetime = DEFAULT_AS_OF
 
 def zscore_alert_append(spark: SparkSession, base: str, as_of: datetime = DEFAULT_AS_OF,
                         alerts_dir: str | None = None) -> DataFrame:
-    """Z-score alerts not already stored; appended to the alerts table (a rerun inserts nothing)."""
-    alerts_dir = alerts_dir or work_path(spark, "alerts")
-    existing = table(spark, base, "alert_log").select("alert_time", "store_id", "type", "value")
+    """Z-score alerts not already in the stored alert log.
+
+    The same alerts are returned on every run; only those not appended by an
+    earlier run go into the alerts table (``alerts_dir``, by default one per
+    input folder), so a rerun inserts nothing more. The number inserted is
+    written next to each run's rows.
+    """
+    import hashlib
+
+    alerts_dir = alerts_dir or work_path(spark, f"alerts-{hashlib.md5(base.encode()).hexdigest()[:10]}", unique=False)
+    stored = table(spark, base, "alert_log").select("alert_time", "store_id", "type", "value")
+    found = SM.new_alerts(SM.zscore_alerts(SM.sales_window_summary(transactions(spark, base)), as_of), stored)
+    found = found.checkpoint(eager=True)
     try:
-        existing = existing.unionByName(spark.read.parquet(alerts_dir).select(*existing.columns))
+        appended = spark.read.parquet(alerts_dir).select("alert_time", "store_id", "type", "value")
+        to_insert = SM.new_alerts(found, appended)
     except AnalysisException:
-        pass
-    found = SM.new_alerts(SM.zscore_alerts(SM.sales_window_summary(transactions(spark, base)), as_of), existing)
+        to_insert = found
     run_dir = f"{alerts_dir}/run={uuid.uuid4().hex}"
-    found.write.mode("overwrite").parquet(run_dir)
-    inserted = spark.read.parquet(run_dir)
-    spark.createDataFrame([(inserted.count(),)], "inserted bigint").write.mode("overwrite").json(f"{run_dir}_report")
-    return inserted
+    to_insert.write.mode("overwrite").parquet(run_dir)
+    inserted = spark.read.parquet(run_dir).count()
+    spark.createDataFrame([(inserted,)], "inserted bigint").write.mode("overwrite").json(
+        f"{alerts_dir}_reports/{run_dir.rsplit('=', 1)[1]}")
+    return found
 
 
 def sales_anomaly_alerts(spark: SparkSession, base: str) -> DataFrame:

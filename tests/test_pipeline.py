@@ -254,3 +254,14 @@ def test_restarted_sinks_neither_repeat_nor_lose_rows(spark, base):
     cols = list(transactions(spark, base).columns)
     assert _rows(spark.read.parquet(f"{root}/tx"), cols) == _rows(transactions(spark, base), cols)
     assert spark.read.parquet(f"{root}/raw").count() == table(spark, base, "sale_events").count()
+
+
+def test_zscore_rerun_inserts_nothing_more(spark, base):
+    from storepulse.session import work_path
+
+    alerts = work_path(spark, "zscore_rerun")
+    first = P.zscore_alert_append(spark, base, alerts_dir=alerts)
+    second = P.zscore_alert_append(spark, base, alerts_dir=alerts)
+    key = ["alert_time", "store_id", "type"]
+    assert _rows(first, key) == _rows(second, key)
+    assert spark.read.parquet(alerts).count() == first.count()
