@@ -122,3 +122,17 @@ def test_drift_metrics_on_small_rows(spark):
     assert z.n_samples == 2 and z.mape == 0.0
     empty = FC.drift_checks(df.limit(0), dt.datetime(2026, 1, 1, 2), dt.datetime(2026, 1, 1, 2)).collect()[0]
     assert empty.n_samples == 0 and empty.mae == 0.0
+
+
+def test_drift_cooldown_carries_across_runs(spark, base):
+    from storepulse.session import work_path
+
+    root = work_path(spark, "drift_state")
+    whole = {r.check_time: r.retrain_triggered for r in P.drift_monitor(
+        spark, base, log_dir=f"{root}/log_a", state_dir=f"{root}/state_a").collect()}
+    mid = dt.datetime(2026, 2, 15, tzinfo=dt.timezone.utc)
+    first = P.drift_monitor(spark, base, end=mid - dt.timedelta(hours=1), log_dir=f"{root}/log_b",
+                            state_dir=f"{root}/state_b").collect()
+    second = P.drift_monitor(spark, base, start=mid, log_dir=f"{root}/log_b", state_dir=f"{root}/state_b").collect()
+    split = {r.check_time: r.retrain_triggered for r in first + second}
+    assert split == whole
