@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from storepulse.functions.numeric import ratio
 from storepulse.operators.ranking import dense_rank_desc, exact_quantiles
+from storepulse.session import shared_dir
 from storepulse.sources.tables import sized_broadcast
 
 HOLIDAYS = (date(2026, 2, 16), date(2026, 2, 17), date(2026, 2, 18), date(2026, 2, 19))
@@ -103,6 +104,8 @@ def gold_customers(lines: DataFrame) -> DataFrame:
     g = (g.withColumn("avg_order_value", F.col("total_spent") / F.col("total_orders"))
           .withColumn("tenure_days", tenure.cast("int"))
           .withColumn("purchase_frequency", F.col("total_orders") / (F.col("tenure_days") + 1)))
+    shared_dir(g.sparkSession)
+    g = g.checkpoint()
     q = exact_quantiles(g, "total_spent", [0.25, 0.5, 0.75])
     tier = (F.when(F.col("total_spent") >= F.col("q_2"), "Platinum").when(F.col("total_spent") >= F.col("q_1"), "Gold")
              .when(F.col("total_spent") >= F.col("q_0"), "Silver").otherwise("Bronze"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from storepulse.functions.numeric import ratio
 from storepulse.operators.gold import normalized_status
 from storepulse.operators.ranking import dense_rank_desc, values_at_positions
+from storepulse.session import shared_dir
 
 
 def core_kpis(hourly: DataFrame, lines: DataFrame) -> DataFrame:
@@ -74,6 +75,8 @@ def similarity_measures(similarity_gold: DataFrame) -> DataFrame:
 
 def top_customers(customers: DataFrame, n: int = 5) -> DataFrame:
     """Customers with spend rank <= n (rank with gaps), keeping everyone tied at the cut."""
+    shared_dir(customers.sparkSession)
+    customers = customers.checkpoint()
     cut = customers.orderBy(F.col("total_spent").desc()).limit(n).agg(F.min("total_spent").alias("_cut"))
     top = customers.crossJoin(F.broadcast(cut)).where(F.col("total_spent") >= F.col("_cut"))
     rank = F.rank().over(Window.orderBy(F.col("total_spent").desc()))
@@ -82,6 +85,8 @@ def top_customers(customers: DataFrame, n: int = 5) -> DataFrame:
 
 def top_percentile_customers(customers: DataFrame, p: float = 0.95) -> DataFrame:
     """Flag spend at or above the exclusive p-th percentile (rank p(n + 1), interpolated)."""
+    shared_dir(customers.sparkSession)
+    customers = customers.checkpoint()
     n = customers.agg(F.count("*").alias("n"))
     h = n.select("n", (F.lit(p) * (F.col("n") + 1)).alias("h"))
     positions = (h.select(F.explode(F.array(F.floor("h"), F.floor("h") + 1)).alias("pos"))

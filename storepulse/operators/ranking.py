@@ -60,6 +60,8 @@ def dense_rank_desc(df: DataFrame, value: str, name: str, groups: Sequence[str]
     its pair positions minus the group's first position. Equal values share
     a rank and no numbers are skipped.
     """
+    shared_dir(df.sparkSession)
+    df = df.checkpoint()  # a sum computed twice may differ in its last bit, and its row would find no rank
     groups = list(groups)
     gk = [f"_dr_g{i}" for i in range(len(groups))]
     keys = df.select(*[F.col(g).alias(k) for g, k in zip(groups, gk)], F.col(value).alias("_dr_v")).distinct()

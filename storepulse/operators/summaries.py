@@ -33,6 +33,22 @@ def five_minute_windows(tx: DataFrame) -> DataFrame:
                     "units_sold", "revenue", "avg_price", "tx_count"))
 
 
+def window_parts(tx: DataFrame) -> DataFrame:
+    """Sums of five-minute windows over some of the sales, which :func:`merge_parts` can add up."""
+    return (window_time(tx).groupBy(F.window("w", "5 minutes").alias("win"), *SUMMARY_KEYS)
+            .agg(F.sum("units_sold").alias("units_sold"), F.sum("revenue").alias("revenue"),
+                 F.sum("unit_price").alias("prices"), F.count("unit_price").alias("priced"), F.count("*").alias("tx_count"))
+            .select(F.col("win.start").alias("window_start"), F.col("win.end").alias("window_end"), *SUMMARY_KEYS,
+                    "units_sold", "revenue", "prices", "priced", "tx_count"))
+
+
+def merge_parts(parts: DataFrame) -> DataFrame:
+    """The windows of :func:`five_minute_windows` from the parts of all sales."""
+    return (parts.groupBy("window_start", "window_end", *SUMMARY_KEYS)
+            .agg(F.sum("units_sold").alias("units_sold"), F.sum("revenue").alias("revenue"),
+                 (F.sum("prices") / F.sum("priced")).alias("avg_price"), F.sum("tx_count").alias("tx_count")))
+
+
 def with_previous_and_rolling(windows: DataFrame, max_gap_seconds: int = 3600) -> DataFrame:
     """Add the previous non-empty window's revenue (0 beyond ``max_gap_seconds``), the delta, and
     trailing 15-minute units and revenue (this window and the two before it)."""

@@ -37,7 +37,7 @@ def _code_version() -> str:
     return hashlib.md5("".join(inspect.getsource(m) for m in (ingest, jsonfields, times)).encode()).hexdigest()[:8]
 
 
-def _fingerprint(spark: SparkSession, base: str, names) -> str:
+def input_fingerprint(spark: SparkSession, base: str, names) -> str:
     """Inputs' path, size and modification time plus the code version, so a change gets a fresh table."""
     parts = [_code_version()]
     for name in names:
@@ -53,7 +53,7 @@ def land_transactions(spark: SparkSession, base: str) -> str:
     The table is written to a fresh folder and published by one rename, so
     readers see either no table or a complete one.
     """
-    key = _fingerprint(spark, base, ("sale_events", "products"))
+    key = input_fingerprint(spark, base, ("sale_events", "products"))
     final = f"{shared_dir(spark)}/storepulse/tx/{key}"
     p, fs = _fs(spark, final)
     if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(final + "/_SUCCESS")):

@@ -22,7 +22,7 @@ from storepulse.operators import models as MD
 from storepulse.operators.measures import store_day_features
 from storepulse.operators.ranking import exact_quantiles, range_partitions, with_row_index
 from storepulse.operators.requests import request_features, validate_requests
-from storepulse.plans.common import DEFAULT_AS_OF, table, transactions
+from storepulse.plans.common import DEFAULT_AS_OF, input_fingerprint, table, transactions
 from storepulse.session import shared_dir, work_path
 
 TARGETS = ("revenue", "quantity")
@@ -33,8 +33,8 @@ def _features(spark: SparkSession, base: str, vocab=None):
 
 
 def bundle_dir(spark: SparkSession, base: str) -> str:
-    """Where the demand bundle trained on ``base`` is kept."""
-    key = hashlib.md5(base.rstrip("/").encode()).hexdigest()[:12]
+    """Where the demand bundle trained on the sales in ``base`` is kept; changed sales get another place."""
+    key = input_fingerprint(spark, base, ("sale_events", "products"))
     return f"{shared_dir(spark)}/storepulse/model_registry/{key}"
 
 
@@ -147,7 +147,9 @@ def residual_profile(spark: SparkSession, base: str, bins: int = 30) -> DataFram
     span = p.agg(F.min("r").alias("lo"), F.max("r").alias("hi"))
     width = (F.col("hi") - F.col("lo")) / bins
     b = F.when(width > 0, F.least(F.floor((F.col("r") - F.col("lo")) / width) + 1, F.lit(bins))).otherwise(1)
-    hist = (p.crossJoin(F.broadcast(span)).groupBy(b.cast("int").alias("bin")).agg(F.count("*").alias("n"))
+    filled = p.crossJoin(F.broadcast(span)).groupBy(b.cast("int").alias("bin")).agg(F.count("*").alias("n"))
+    every = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
+    hist = (every.join(filled, "bin", "left").fillna(0, ["n"])
              .select(F.lit("histogram").alias("kind"), F.col("bin").cast("string").alias("item"),
                      F.col("n").cast("double").alias("value")))
     q = exact_quantiles(p.select(F.abs("r").alias("a")), "a", [0.25, 0.5, 0.75])
@@ -221,7 +223,8 @@ def forecast_horizon(spark: SparkSession, base: str, as_of: datetime = DEFAULT_A
         F.bround(F.col("_rev") - 1.96 * rmse["revenue"], 2).cast("decimal(15,2)").alias("confidence_lower"),
         F.bround(F.col("_rev") + 1.96 * rmse["revenue"], 2).cast("decimal(15,2)").alias("confidence_upper"),
         F.lit(b["version"]).alias("model_version"))
-    path = out_dir or work_path(spark, "forecasts", unique=False)
+    inputs_key = input_fingerprint(spark, base, ("sale_events", "products", "stores"))
+    path = out_dir or work_path(spark, f"forecasts-{inputs_key}", unique=False)
     run = as_of.strftime("%Y%m%dT%H%M%S")
     (out.withColumn("created_at", F.current_timestamp()).withColumn("run", F.lit(run))
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run").parquet(path))
@@ -308,7 +311,7 @@ def retrain_and_gate(spark: SparkSession, base: str, challenger_trees: int = 300
     fitted = MD.run_parallel([lambda t=t: MD.fit(train, MD.boosted_trees(t, trees=challenger_trees))
                               for t in TARGETS], 2)
     challengers = dict(zip(TARGETS, fitted))
-    rows = []
+    rows, measured = [], []
     for t in TARGETS:
         champ = champion["models"][t] if champion else MD.fit(
             train, LinearRegression(featuresCol="features", labelCol=t, regParam=1.0, elasticNetParam=0.0))
@@ -316,6 +319,8 @@ def retrain_and_gate(spark: SparkSession, base: str, challenger_trees: int = 300
         a = MD.regression_metrics(champ.transform(test), t).first()
         b = MD.regression_metrics(chall.transform(test), t).first()
         rows.append((t, a["r2"], b["r2"], a["mae"], b["mae"]))
+        measured.append((t, train.count(), b["n"], b["mae"], b["rmse"], b["r2"],
+                         MD.mean_baseline_mae(train, test, t).first()["baseline_mae"]))
     promote = all(r[2] is not None and r[1] is not None and r[2] >= r[1] for r in rows)
     decision = "PROMOTE" if promote else "REJECT"
     out = spark.createDataFrame(
@@ -329,7 +334,7 @@ def retrain_and_gate(spark: SparkSession, base: str, challenger_trees: int = 300
                                   "model_version string, retrain_triggered boolean, details string")
     event.write.mode("append").parquet(log_dir or f"{shared_dir(spark)}/storepulse/monitor_log")
     if promote:
-        metrics = spark.createDataFrame([(t, 0, 0, hm, None, h, None) for t, c, h, cm, hm in rows],
+        metrics = spark.createDataFrame(measured,
                                         "target string, n_train long, n_test long, mae double, rmse double, r2 double, "
                                         "baseline_mae double")
         save_bundle(spark, path, challengers, vocab, metrics, _new_version())

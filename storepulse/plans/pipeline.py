@@ -18,11 +18,12 @@ from storepulse.operators import feeds as FD
 from storepulse.operators import summaries as SM
 from storepulse.operators import validation as V
 from storepulse.operators.ingest import TX_COLUMNS
-from storepulse.operators.reports import SUMMARY_COLUMNS
+from storepulse.operators.reports import SUMMARY_COLUMNS, sliding_average_alerts
 from storepulse.plans.common import DEFAULT_AS_OF, table, transactions
 from storepulse.session import work_path
 from storepulse.sources.streams import read_stream, read_table_stream
 from storepulse.streaming import jobs as S
+from storepulse.streaming import restated as RS
 
 
 def _root(spark: SparkSession, name: str, out_dir: str | None) -> str:
@@ -97,30 +98,41 @@ def raw_event_archive(spark: SparkSession, base: str, out_dir: str | None = None
                                                    "archive_date", "archive_hour")
 
 
+def _landed_stream(spark: SparkSession, base: str, root: str) -> DataFrame:
+    """Stream the sales messages into the transactions table under ``root``, and stream that table."""
+    ingest = S.start_transactions(read_stream(spark, base, "sale_events"), table(spark, base, "products"),
+                                  f"{root}/tx", f"{root}/_checkpoints/tx", spread=spark.sparkContext.defaultParallelism)
+    ingest.awaitTermination()
+    return read_table_stream(spark, f"{root}/tx", spark.read.parquet(f"{root}/tx").schema)
+
+
+def _start_summary(tx: DataFrame, root: str):
+    return RS.start_window_table(tx, f"{root}/summary", f"{root}/_checkpoints/summary", SM.with_previous_and_rolling,
+                                 "window_end")
+
+
+def _start_tiles(tx: DataFrame, root: str):
+    return RS.start_window_table(tx, f"{root}/tiles", f"{root}/_checkpoints/tiles",
+                                 lambda windows: SM.realtime_tiles(SM.with_previous_and_rolling(windows)), "tile_time")
+
+
+def _start_anomalies(tx: DataFrame, root: str):
+    return RS.start_alert_table(tx, f"{root}/tx", f"{root}/alerts", f"{root}/_checkpoints/alerts", SM.spike_and_dip,
+                                "alert_time")
+
+
 def sales_stream_fanout(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """One read of the messages feeds transactions; summary, tiles and alerts stream from that table.
 
-    Each sink has its own checkpoint and restarts on its own. Returns the row
-    count of the transactions, summary and tiles sinks.
+    The sinks run side by side. Each has its own checkpoint and none reads another's output, so each can stop
+    and restart on its own. Returns the row count of the transactions, summary and tiles sinks.
     """
     root = _root(spark, "fanout", out_dir)
-    ingest = S.start_transactions(read_stream(spark, base, "sale_events"), table(spark, base, "products"),
-                                  f"{root}/tx", f"{root}/_checkpoints/tx", spread=spark.sparkContext.defaultParallelism)
-    ingest.awaitTermination()
-    tx_schema = spark.read.parquet(f"{root}/tx").schema
-    tx_stream = read_table_stream(spark, f"{root}/tx", tx_schema)
-    summary = S.start_window_summary(tx_stream, f"{root}/summary", f"{root}/_checkpoints/summary")
-    alerts = S.start_alerts(read_table_stream(spark, f"{root}/tx", tx_schema), f"{root}/alerts",
-                            f"{root}/_checkpoints/alerts")
-    summary.awaitTermination()
-    S.flush_window_summary(spark, f"{root}/tx", f"{root}/summary")
-    summary_schema = spark.read.parquet(f"{root}/summary").schema
-    tiles = S.start_tiles(read_table_stream(spark, f"{root}/summary", summary_schema), f"{root}/tiles",
-                          f"{root}/_checkpoints/tiles")
-    tiles.awaitTermination()
-    alerts.awaitTermination()
-    counts = [(name, spark.read.parquet(f"{root}/{name_dir}").count())
-              for name, name_dir in (("transactions", "tx"), ("summary", "summary"), ("tiles", "tiles"))]
+    tx = _landed_stream(spark, base, root)
+    for sink in [start(tx, root) for start in (_start_summary, _start_tiles, _start_anomalies)]:
+        sink.awaitTermination()
+    counts = [("transactions", spark.read.parquet(f"{root}/tx").count()),
+              *((name, RS.read_restated(spark, f"{root}/{name}").count()) for name in ("summary", "tiles"))]
     return spark.createDataFrame(counts, "sink string, rows bigint")
 
 
@@ -130,17 +142,10 @@ def sales_window_summary(spark: SparkSession, base: str) -> DataFrame:
 
 
 def sales_window_summary_stream(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
-    """The five-minute summary built by the streaming job (closed windows appended)."""
+    """The five-minute summary kept by the streaming job."""
     root = _root(spark, "summary", out_dir)
-    tx_stream = read_stream(spark, base, "sale_events")
-    ingest = S.start_transactions(tx_stream, table(spark, base, "products"), f"{root}/tx", f"{root}/_checkpoints/tx")
-    ingest.awaitTermination()
-    schema = spark.read.parquet(f"{root}/tx").schema
-    q = S.start_window_summary(read_table_stream(spark, f"{root}/tx", schema), f"{root}/summary",
-                               f"{root}/_checkpoints/summary")
-    q.awaitTermination()
-    S.flush_window_summary(spark, f"{root}/tx", f"{root}/summary")
-    return spark.read.parquet(f"{root}/summary").select(*SUMMARY_COLUMNS)
+    _start_summary(_landed_stream(spark, base, root), root).awaitTermination()
+    return RS.read_restated(spark, f"{root}/summary").select(*SUMMARY_COLUMNS)
 
 
 def realtime_tiles(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
@@ -189,15 +194,11 @@ def sales_anomaly_alerts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def sales_anomaly_alerts_stream(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
-    """Spike-and-dip alerts from the keyed-state streaming detector."""
+    """Spike-and-dip alerts kept by the streaming job."""
     root = _root(spark, "anomaly", out_dir)
-    ingest = S.start_transactions(read_stream(spark, base, "sale_events"), table(spark, base, "products"),
-                                  f"{root}/tx", f"{root}/_checkpoints/tx")
-    ingest.awaitTermination()
-    schema = spark.read.parquet(f"{root}/tx").schema
-    q = S.start_alerts(read_table_stream(spark, f"{root}/tx", schema), f"{root}/alerts", f"{root}/_checkpoints/alerts")
-    q.awaitTermination()
-    return spark.read.parquet(f"{root}/alerts")
+    _start_anomalies(_landed_stream(spark, base, root), root).awaitTermination()
+    return RS.read_restated(spark, f"{root}/alerts", "alert_time timestamp, store_id string, type string, value double, "
+                                                     "score double, seq_no bigint")
 
 
 def weather_feed_clean(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
@@ -257,12 +258,9 @@ def signal_kpi(spark: SparkSession, base: str, as_of: datetime = DEFAULT_AS_OF)
 def request_alerts(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Endpoint alerts from the request log read as a stream."""
     root = _root(spark, "request_alerts", out_dir)
-    q = S.start_request_alerts(read_stream(spark, base, "model_requests"), f"{root}/alerts", f"{root}/_checkpoints")
-    q.awaitTermination()
-    try:
-        return spark.read.parquet(f"{root}/alerts")
-    except AnalysisException:
-        return spark.createDataFrame([], "window_end timestamp, alert_type string, value double, requests bigint")
+    S.start_request_slices(read_stream(spark, base, "model_requests"), f"{root}/slices",
+                           f"{root}/_checkpoints").awaitTermination()
+    return S.read_request_alerts(spark, f"{root}/slices")
 
 
 def hopping_summary(spark: SparkSession, base: str) -> DataFrame:
@@ -271,17 +269,9 @@ def hopping_summary(spark: SparkSession, base: str) -> DataFrame:
 
 
 def sliding_average_alerts_stream(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
-    """Trailing 15-minute mean revenue alerts from the keyed-state streaming job."""
+    """Trailing 15-minute mean revenue alerts kept by the streaming job."""
     root = _root(spark, "sliding_alerts", out_dir)
-    ingest = S.start_transactions(read_stream(spark, base, "sale_events"), table(spark, base, "products"),
-                                  f"{root}/tx", f"{root}/_checkpoints/tx", spread=spark.sparkContext.defaultParallelism)
-    ingest.awaitTermination()
-    schema = spark.read.parquet(f"{root}/tx").schema
-    q = S.start_sliding_alerts(read_table_stream(spark, f"{root}/tx", schema), f"{root}/alerts",
-                               f"{root}/_checkpoints/alerts")
-    q.awaitTermination()
-    try:
-        return spark.read.parquet(f"{root}/alerts")
-    except AnalysisException:
-        return spark.createDataFrame([], "seq_no bigint, store_id string, event_time timestamp, "
-                                         "avg_revenue_15m double, rows_15m bigint")
+    RS.start_alert_table(_landed_stream(spark, base, root), f"{root}/tx", f"{root}/alerts", f"{root}/_checkpoints/alerts",
+                         sliding_average_alerts, "event_time").awaitTermination()
+    return RS.read_restated(spark, f"{root}/alerts", "seq_no bigint, store_id string, event_time timestamp, "
+                                                     "avg_revenue_15m double, rows_15m bigint")

@@ -201,8 +201,8 @@ def data_audit(spark: SparkSession, base: str, as_of: datetime = DEFAULT_AS_OF)
                         date(2026, 2, 1), date(2026, 3, 1))
 
 
-def promotion_attribution(spark: SparkSession, base: str, prime_store: str = "S001") -> DataFrame:
+def promotion_attribution(spark: SparkSession, base: str) -> DataFrame:
     """Promotion rules each sale matches, with the best discount and quantity boost."""
     from storepulse.operators.promotions import attribute_promotions
 
-    return attribute_promotions(transactions(spark, base), prime_store)
+    return attribute_promotions(transactions(spark, base), table(spark, base, "promotion_rules"))

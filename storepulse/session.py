@@ -29,15 +29,17 @@ _LOCAL_DIRS: dict[int, str] = {}
 def shared_dir(spark: SparkSession) -> str:
     """Return the cluster-wide folder for checkpoints and intermediate tables.
 
-    Reads ``spark.checkpoint.dir`` from the session. If it is unset, a local
-    scratch folder is created once per SparkContext and registered as its
-    checkpoint directory, which is only suitable for single-machine runs.
+    Reads ``spark.checkpoint.dir`` from the session. If it is unset, a run on
+    a single machine gets a scratch folder of its own, once per SparkContext;
+    on a cluster, whose machines could not see it, that is an error.
     """
     current = spark.conf.get(_CHECKPOINT_KEY, None)
     if current:
         return current.rstrip("/")
     sc = spark.sparkContext
     if id(sc) not in _LOCAL_DIRS:
+        if not sc.master.startswith("local[") and sc.master != "local":
+            raise RuntimeError(f"set {_CHECKPOINT_KEY} to a folder that all machines share")
         folder = tempfile.mkdtemp(prefix="storepulse-")
         sc.setCheckpointDir(folder)
         _LOCAL_DIRS[id(sc)] = folder

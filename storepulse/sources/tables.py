@@ -30,6 +30,10 @@ SCHEMAS: dict[str, str] = {
         "promo2 int, promo2_since_week int, promo2_since_year int, promo_interval string"
     ),
     "products": "product_id string, product_name string, category string, base_price decimal(10,2)",
+    "promotion_rules": (
+        "rule_id bigint, rule_name string, weekdays array<bigint>, hour_from int, hour_to int, day_from int, "
+        "categories array<string>, weather string, store_id string, holiday int, discount double, qty_boost double"
+    ),
     "pos_orders": (
         "line_id bigint, order_id bigint, order_time timestamp, customer_id string, "
         "customer_segment string, store_id string, product_id string, quantity int, "

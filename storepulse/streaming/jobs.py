@@ -9,14 +9,13 @@ makes a replayed batch idempotent.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from storepulse.operators import summaries as SM
 from storepulse.operators.feeds import clean_stock, normalize_weather
 from storepulse.operators.ingest import TX_COLUMNS, label_categories, parse_sales, transaction_columns
-from storepulse.operators.requests import request_alerts
+from storepulse.operators.requests import alerts_from_slices, request_slices
 from storepulse.functions.times import parse_instant
 
 
@@ -79,133 +78,26 @@ def start_stock_clean(ticks: DataFrame, table_dir: str, checkpoint: str, availab
     return _start(clean_stock(ticks), table_dir, checkpoint, available_now)
 
 
-def start_request_alerts(requests: DataFrame, table_dir: str, checkpoint: str, available_now: bool = True,
-                         lateness: str = "15 minutes") -> StreamingQuery:
-    """Sliding-window endpoint alerts, emitted once each window closes."""
-    return _start(request_alerts(requests.withWatermark("received_at", lateness)), table_dir, checkpoint, available_now)
+def start_request_slices(requests: DataFrame, table_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Keep five-minute sums of the request log, from which :func:`read_request_alerts` makes its windows.
 
-
-def start_window_summary(tx: DataFrame, table_dir: str, checkpoint: str, available_now: bool = True,
-                         lateness: str = "10 minutes") -> StreamingQuery:
-    """Closed five-minute windows enriched with previous-window and trailing 15-minute columns.
-
-    Windows are emitted when the watermark on the adjusted window time
-    passes them. Each batch of newly closed windows is combined with the
-    last hour of already written windows of the same keys to fill the
-    previous-window and rolling columns; a batch writes its own folder
-    (``batch=<id>``), so a replay overwrites rather than duplicates.
-    """
-    spark = tx.sparkSession
-    timed = SM.window_time(tx).withWatermark("w", lateness)
-    closed = (timed.groupBy(F.window("w", "5 minutes").alias("win"), *SM.SUMMARY_KEYS)
-              .agg(F.sum("units_sold").alias("units_sold"), F.sum("revenue").alias("revenue"),
-                   F.avg("unit_price").alias("avg_price"), F.count("*").alias("tx_count"))
-              .select(F.col("win.start").alias("window_start"), F.col("win.end").alias("window_end"),
-                      *SM.SUMMARY_KEYS, "units_sold", "revenue", "avg_price", "tx_count"))
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        lo = batch.agg(F.min("window_end")).first()[0]
-        try:
-            history = (spark.read.parquet(table_dir)
-                       .where((F.col("window_end") >= F.lit(lo) - F.expr("INTERVAL 1 HOUR"))
-                              & (F.col("window_end") < F.lit(lo)))
-                       .select(*batch.columns))
-            both = batch.unionByName(history)
-        except AnalysisException:
-            both = batch
-        enriched = SM.with_previous_and_rolling(both).join(
-            batch.select("window_end", *SM.SUMMARY_KEYS), ["window_end", *SM.SUMMARY_KEYS])
-        enriched.select(*SM.SUMMARY_COLUMNS).write.mode("overwrite").parquet(f"{table_dir}/batch={batch_id}")
-
-    return (closed.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
-            .foreachBatch(write_batch)
-            .trigger(**({"availableNow": True} if available_now else {"processingTime": "30 seconds"})).start())
-
-
-def start_tiles(summary: DataFrame, table_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """One-minute tiles from newly written summary windows (each window arrives whole in one batch)."""
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        tiles = SM.realtime_tiles(batch)
-        tiles.write.mode("overwrite").parquet(f"{table_dir}/batch={batch_id}")
-
-    return (summary.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch)
-            .trigger(**({"availableNow": True} if available_now else {"processingTime": "30 seconds"})).start())
-
-
-ALERT_STATE = "times array<bigint>, values array<double>"
-
-
-def spike_and_dip_stream(tx: DataFrame, confidence: float = 95.0, history: int = 120, span_seconds: int = 1800,
-                         min_history: int = 5) -> DataFrame:
-    """Keyed-state spike-and-dip detection per store for a stream of transactions.
-
-    The state of a store holds at most ``history`` recent (time, revenue)
-    pairs; rows of a micro-batch are scored in event-time order against it.
+    Each micro-batch writes its own sums, so no request is late, the newest windows are complete as of the last
+    batch, and a repeated batch replaces itself.
     """
-    import numpy as np
-    import pandas as pd
-    from statistics import NormalDist
-
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
-    zcrit = NormalDist().inv_cdf(0.5 + confidence / 200.0)
-    span_us = span_seconds * 1_000_000
-
-    def detect(key, pdfs, state):
-        times, values = ([], []) if not state.exists else (list(state.get[0]), list(state.get[1]))
-        out = []
-        for pdf in pdfs:
-            pdf = pdf.sort_values(["_us", "seq_no"])
-            for us, seq, v, et in zip(pdf["_us"], pdf["seq_no"], pdf["v"], pdf["event_time"]):
-                hist = [x for t, x in zip(times[-history:], values[-history:]) if t >= us - span_us]
-                if len(hist) >= min_history:
-                    arr = np.asarray(hist, dtype=float)
-                    sd = arr.std(ddof=1)
-                    if sd > 0 and abs(v - arr.mean()) / sd > zcrit:
-                        out.append((et, key[0], "spike_or_dip", float(v), float(abs(v - arr.mean()) / sd), int(seq)))
-                times.append(int(us))
-                values.append(float(v))
-            times, values = times[-history:], values[-history:]
-        state.update((times, values))
-        yield pd.DataFrame(out, columns=["alert_time", "store_id", "type", "value", "score", "seq_no"])
-
-    prepared = tx.select("seq_no", "store_id", "event_time", F.unix_micros("event_time").alias("_us"),
-                         F.col("revenue").cast("bigint").cast("double").alias("v"))
-    return prepared.groupBy("store_id").applyInPandasWithState(
-        detect, "alert_time timestamp, store_id string, type string, value double, score double, seq_no bigint",
-        ALERT_STATE, "append", GroupStateTimeout.NoTimeout)
-
-
-def start_alerts(tx: DataFrame, table_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Append spike-and-dip alerts to the alerts table."""
-    return _start(spike_and_dip_stream(tx), table_dir, checkpoint, available_now)
-
-
-def column_list(df: DataFrame) -> list[Column]:
-    return [F.col(c) for c in df.columns]
+    def write(batch: DataFrame, batch_id: int) -> None:
+        request_slices(batch).write.mode("overwrite").parquet(f"{table_dir}/batch={batch_id}")
 
+    return (requests.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+            .trigger(**({"availableNow": True} if available_now else {"processingTime": "1 minute"})).start())
 
-def flush_window_summary(spark: SparkSession, tx_dir: str, table_dir: str) -> None:
-    """Write the windows still open when a bounded replay ends.
 
-    Append mode emits a window only after the watermark passes it; when the
-    input is exhausted no later event arrives, so windows ending after the
-    last emitted one are computed here from the landed transactions, with
-    the same previous-window and rolling enrichment.
-    """
+def read_request_alerts(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Alerts of all windows with requests so far; none before the first batch."""
     try:
-        done = spark.read.parquet(table_dir).agg(F.max("window_end")).first()[0]
+        slices = spark.read.parquet(table_dir)
     except AnalysisException:
-        done = None
-    windows = SM.five_minute_windows(spark.read.parquet(tx_dir))
-    if done is not None:
-        windows = windows.where(F.col("window_end") >= F.lit(done) - F.expr("INTERVAL 1 HOUR"))
-    enriched = SM.with_previous_and_rolling(windows)
-    if done is not None:
-        enriched = enriched.where(F.col("window_end") > F.lit(done))
-    enriched.select(*SM.SUMMARY_COLUMNS).write.mode("overwrite").parquet(f"{table_dir}/batch=final")
+        slices = spark.createDataFrame([], "slice timestamp, requests bigint, duration_ms double, timed bigint, failures bigint")
+    return alerts_from_slices(slices)
 
 
 def start_correlation_matches(sales: DataFrame, readings_dir: str, ticks_dir: str, matches_dir: str, checkpoint: str,
@@ -230,46 +122,3 @@ def start_correlation_matches(sales: DataFrame, readings_dir: str, ticks_dir: st
 
     return (parsed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch)
             .trigger(**({"availableNow": True} if available_now else {"processingTime": "1 minute"})).start())
-
-
-def sliding_average_stream(tx: DataFrame, span_seconds: int = 900, threshold: float = 500.0) -> DataFrame:
-    """Keyed-state trailing-mean alerts per store for a stream of transactions.
-
-    A store's state holds its sales of the last ``span_seconds`` (bounded by
-    time); each new sale is scored against the sales in (t - span, t],
-    itself and same-instant sales included, in event-time order.
-    """
-    import pandas as pd
-
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
-    span_us = span_seconds * 1_000_000
-
-    def score(key, pdfs, state):
-        times, values = ([], []) if not state.exists else (list(state.get[0]), list(state.get[1]))
-        fresh = pd.concat(list(pdfs), ignore_index=True)
-        out = []
-        if len(fresh):
-            fresh = fresh.sort_values(["_us", "seq_no"])
-            all_t = times + fresh["_us"].astype("int64").tolist()
-            all_v = values + fresh["revenue"].astype(float).tolist()
-            for us, seq, et in zip(fresh["_us"], fresh["seq_no"], fresh["event_time"]):
-                window = [v for t, v in zip(all_t, all_v) if us - span_us < t <= us]
-                mean = sum(window) / len(window)
-                if mean > threshold:
-                    out.append((int(seq), key[0], et, float(mean), len(window)))
-            latest = max(all_t)
-            keep = [(t, v) for t, v in zip(all_t, all_v) if t > latest - span_us]
-            times, values = [t for t, _ in keep], [v for _, v in keep]
-        state.update((times, values))
-        yield pd.DataFrame(out, columns=["seq_no", "store_id", "event_time", "avg_revenue_15m", "rows_15m"])
-
-    prepared = tx.select("seq_no", "store_id", "event_time", "revenue", F.unix_micros("event_time").alias("_us"))
-    return prepared.groupBy("store_id").applyInPandasWithState(
-        score, "seq_no bigint, store_id string, event_time timestamp, avg_revenue_15m double, rows_15m bigint",
-        ALERT_STATE, "append", GroupStateTimeout.NoTimeout)
-
-
-def start_sliding_alerts(tx: DataFrame, table_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Append trailing-mean alerts to the alerts table."""
-    return _start(sliding_average_stream(tx), table_dir, checkpoint, available_now)

@@ -1,0 +1,92 @@
+"""Result tables that streams restate by whole days.
+
+Late sales change windows and alerts that were written before. Each micro-batch therefore computes the days it
+touches anew and writes their rows under its batch number, followed by the list of these days. Readers take each
+day from the newest batch that covers it. A repeated batch replaces its own files, so a restart neither repeats nor
+loses rows, and readers never see half a day. Table and checkpoint belong together.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from datetime import date, timedelta
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from storepulse.operators import summaries as SM
+
+
+def _days(df: DataFrame, day: Column | str) -> set[date]:
+    return {r[0] for r in df.select(F.col(day) if isinstance(day, str) else day).distinct().collect() if r[0]}
+
+
+def _restate(spark: SparkSession, rows: DataFrame, day: Column, days: set[date], table_dir: str, batch_id: int) -> None:
+    """Write the rows of ``days``, then note that this batch covers them."""
+    rows.withColumn("_day", day).where(F.col("_day").isin(*days)).write.mode("overwrite").parquet(
+        f"{table_dir}/rows/batch={batch_id}")
+    spark.createDataFrame([(d,) for d in sorted(days)], "_day date").write.mode("overwrite").parquet(
+        f"{table_dir}/days/batch={batch_id}")
+
+
+def read_restated(spark: SparkSession, table_dir: str, schema: str | None = None) -> DataFrame:
+    """The current rows of a restated table; ``schema`` describes the table before its first batch."""
+    try:
+        days = spark.read.parquet(f"{table_dir}/days")
+    except AnalysisException:
+        if schema is None:
+            raise
+        return spark.createDataFrame([], schema)
+    newest = days.groupBy("_day").agg(F.max("batch").alias("batch"))
+    return spark.read.parquet(f"{table_dir}/rows").join(newest, ["_day", "batch"]).drop("_day", "batch")
+
+
+def _run(stream: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool) -> StreamingQuery:
+    return (stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+            .trigger(**({"availableNow": True} if available_now else {"processingTime": "30 seconds"})).start())
+
+
+def start_window_table(tx: DataFrame, table_dir: str, checkpoint: str, build: Callable[[DataFrame], DataFrame],
+                       end: str, available_now: bool = True) -> StreamingQuery:
+    """Keep a table made by ``build`` from five-minute windows; ``end`` names its column with the window's end.
+
+    Each micro-batch adds partial sums of its sales. Windows are merged from the parts of all batches, so every
+    sale counts, however late. A changed day also restates the next one, whose first windows look back at it.
+    """
+    spark = tx.sparkSession
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
+        part = f"{table_dir}/parts/batch={batch_id}"
+        SM.window_parts(batch).withColumn("window_date", F.to_date("window_start")).write.mode("overwrite").partitionBy(
+            "window_date").parquet(part)
+        touched = _days(spark.read.parquet(part), "window_date")
+        changed = touched | {d + timedelta(1) for d in touched}
+        needed = changed | {d - timedelta(1) for d in touched}
+        windows = SM.merge_parts(spark.read.parquet(f"{table_dir}/parts").where(F.col("window_date").isin(*needed)))
+        _restate(spark, build(windows), F.to_date(F.col(end) - F.expr("INTERVAL 5 MINUTES")), changed, table_dir, batch_id)
+
+    return _run(tx, write, checkpoint, available_now)
+
+
+def start_alert_table(tx: DataFrame, tx_dir: str, table_dir: str, checkpoint: str,
+                      detect: Callable[[DataFrame], DataFrame], time: str, available_now: bool = True) -> StreamingQuery:
+    """Keep a table of alerts that ``detect`` finds in the landed sales; ``time`` names the alert's time column.
+
+    ``tx`` streams the table at ``tx_dir``, which is partitioned by ``event_date``. For each micro-batch the days of
+    its sales and the days after them are searched again, with the day before as history.
+    """
+    spark = tx.sparkSession
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        touched = _days(batch, "event_date")
+        if touched:
+            changed = touched | {d + timedelta(1) for d in touched}
+            needed = changed | {d - timedelta(1) for d in touched}
+            sales = spark.read.parquet(tx_dir).where(F.col("event_date").isin(*needed))
+            _restate(spark, detect(sales), F.to_date(time), changed, table_dir, batch_id)
+
+    return _run(tx, write, checkpoint, available_now)

@@ -1,0 +1,84 @@
+"""Streams restarted between arrivals of made-up sales and requests, against one batch over everything."""
+
+from __future__ import annotations
+
+import datetime as dt
+import random
+
+import pytest
+from pyspark.sql import functions as F
+
+from storepulse.operators import summaries as SM
+from storepulse.operators.requests import request_alerts
+from storepulse.session import work_path
+from storepulse.sources.streams import read_table_stream
+from storepulse.streaming import jobs, restated
+
+START = dt.datetime(2026, 2, 1, 22, 0)
+
+
+def _rounded(df) -> list[tuple]:
+    return sorted((tuple(round(v, 6) if isinstance(v, float) else v for v in r) for r in df.collect()), key=repr)
+
+
+@pytest.fixture(scope="module")
+def arrivals(spark):
+    """Three deliveries of sales; each has some that are hours late, and store S1 sells most."""
+    rng = random.Random(3)
+    rows = []
+    for i in range(900):
+        arrival = START + dt.timedelta(seconds=40 * i)
+        sold = arrival - dt.timedelta(hours=rng.choice([0] * 12 + [3]), seconds=rng.randrange(120))
+        price = rng.choice([5.0, 6.0, 7.0, 90.0 if i % 50 == 0 else 6.5])
+        rows.append((i, sold, arrival, rng.choice(["S1", "S1", "S2"]), rng.choice(["P1", "P2"]), "C", 1, price, price * 20))
+    df = spark.createDataFrame(rows, "seq_no long, event_time timestamp, enqueued_time timestamp, store_id string, "
+                                     "product_id string, category string, units_sold long, unit_price double, revenue double")
+    return df.withColumn("event_date", F.to_date("event_time"))
+
+
+def _feed(spark, arrivals, start, check):
+    """Append a delivery to the sales table, run the stream, stop it, and compare; three times."""
+    root = work_path(spark, "restated")
+    for step in range(3):
+        arrivals.where(F.col("seq_no").between(300 * step, 300 * step + 299)).write.mode("append").partitionBy(
+            "event_date").parquet(f"{root}/tx")
+        tx = read_table_stream(spark, f"{root}/tx", arrivals.schema)
+        for _ in range(1 + (step == 1)):  # a run without new sales changes nothing
+            start(tx, root).awaitTermination()
+        check(spark.read.parquet(f"{root}/tx"), restated.read_restated(spark, f"{root}/out"))
+
+
+def test_summary_equals_batch_after_each_restart(spark, arrivals):
+    def start(tx, root):
+        return restated.start_window_table(tx, f"{root}/out", f"{root}/cp", SM.with_previous_and_rolling, "window_end")
+
+    _feed(spark, arrivals, start, lambda tx, out: _same(SM.sales_window_summary(tx), out))
+
+
+def test_alerts_equal_batch_after_each_restart(spark, arrivals):
+    def start(tx, root):
+        return restated.start_alert_table(tx, f"{root}/tx", f"{root}/out", f"{root}/cp", SM.spike_and_dip, "alert_time")
+
+    _feed(spark, arrivals, start, lambda tx, out: _same(SM.spike_and_dip(tx), out))
+
+
+def _same(expected, got):
+    rows = _rounded(expected)
+    assert rows and _rounded(got.select(*expected.columns)) == rows
+
+
+def test_request_alerts_of_the_newest_minutes(spark):
+    rows = [(i, START + dt.timedelta(seconds=i), 500 if i < 20 else 200, 10) for i in range(40)]
+    rows += [(100 + i, START - dt.timedelta(hours=2), 200, 200_000) for i in range(2)]
+    log = spark.createDataFrame(rows, "request_id long, received_at timestamp, status_code int, duration_ms long")
+    root = work_path(spark, "requests")
+    assert jobs.read_request_alerts(spark, f"{root}/slices").count() == 0
+    for part in ("request_id % 2 = 0", "request_id % 2 = 1"):
+        log.where(part).write.mode("append").parquet(f"{root}/log")
+        jobs.start_request_slices(read_table_stream(spark, f"{root}/log", log.schema), f"{root}/slices",
+                                  f"{root}/cp").awaitTermination()
+    got = _rounded(jobs.read_request_alerts(spark, f"{root}/slices"))
+    assert got == _rounded(request_alerts(log))
+    ends = [START + dt.timedelta(minutes=m) for m in (5, 10, 15)]
+    assert got == sorted([(e, "failed_requests", 20.0, 40) for e in ends]
+                         + [(e - dt.timedelta(hours=2), "slow_requests", 200_000.0, 2) for e in ends], key=repr)
