@@ -22,11 +22,13 @@ import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 #: The split pattern of the .tiktoken rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
-_PARCEL = "route int, block bigint, bucket int, data binary"
+_PARCEL = "route bigint, block bigint, bucket int, data binary"
 
 
 def read_ranks(path: str | None = None) -> dict[bytes, int]:
@@ -79,7 +81,7 @@ class _Block:
         self.n_words += len(words)
 
     def parcels(self, number: int, buckets: int, id_type: pa.DataType) -> Iterator[tuple[int, int, int, bytes]]:
-        """The words of each bucket, and the documents under bucket -1."""
+        """Route, block, bucket and content: words go to their bucket's route, documents (bucket -1) to their block's."""
         words: list[list[bytes]] = [[] for _ in range(buckets)]
         dealt = np.empty(len(self.numbers), np.int32)
         for i, word in enumerate(self.numbers):
@@ -88,7 +90,7 @@ class _Block:
             words[bucket].append(data)
         for bucket, own in enumerate(words):
             if own:
-                yield bucket, number, bucket, _pack(np.fromiter(map(len, own), np.int32, len(own)).tobytes(), b"".join(own))
+                yield -1 - bucket, number, bucket, _pack(np.fromiter(map(len, own), np.int32, len(own)).tobytes(), b"".join(own))
         ids = pa.table({"doc_id": pa.array([x.as_py() for x in self.ids], id_type)})
         sizes = np.fromiter(map(len, self.places), np.int64, len(self.places))
         yield number, number, -1, _pack(_ipc(ids), sizes.tobytes(), np.concatenate(self.places).tobytes(), dealt.tobytes())
@@ -113,34 +115,36 @@ def _split_texts(buckets: int, block_words: int):
 def _parcels(rows) -> pa.RecordBatch:
     route, block, bucket, data = zip(*rows)
     return pa.RecordBatch.from_arrays(
-        [pa.array([x & 0x7FFFFFFF for x in route], pa.int32()), pa.array(block, pa.int64()),
+        [pa.array(route, pa.int64()), pa.array(block, pa.int64()),
          pa.array(bucket, pa.int32()), pa.array(data, pa.binary())], ["route", "block", "bucket", "data"])
 
 
 def _encode_words(shared):
-    """Replace each bucket's words by their ids; parcels of documents pass through."""
+    """Replace each bucket's words by their ids."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, known = encoding(shared.value), {}
         for batch in batches:
-            for route, block, bucket, data in zip(*(x.to_pylist() for x in batch.columns)):
-                if bucket >= 0:
-                    sizes, text = _unpack(data)
-                    ends = np.cumsum(np.frombuffer(sizes, np.int32)).tolist()
-                    ids = []
-                    for start, end in zip([0, *ends], ends):
-                        word = text[start:end]
-                        if word not in known:
-                            known[word] = np.array(encoder.encode_ordinary(word.decode()), np.uint32).tobytes()
-                        ids.append(known[word])
-                    data = _pack(np.fromiter(map(len, ids), np.int32, len(ids)).tobytes(), b"".join(ids))
-                yield _parcels([(route, block, bucket, data)])
+            for i in np.flatnonzero(batch.column("bucket").to_numpy() >= 0).tolist():
+                route, block, bucket, data = (x[i].as_py() for x in batch.columns)
+                sizes, text = _unpack(data)
+                ends = np.cumsum(np.frombuffer(sizes, np.int32)).tolist()
+                ids = []
+                for start, end in zip([0, *ends], ends):
+                    word = text[start:end]
+                    if word not in known:
+                        known[word] = np.array(encoder.encode_ordinary(word.decode()), np.uint32).tobytes()
+                    ids.append(known[word])
+                yield _parcels([(route, block, bucket, _pack(
+                    np.fromiter(map(len, ids), np.int32, len(ids)).tobytes(), b"".join(ids)))])
     return encode
 
 
-def _join_ids(parcels: pa.Table) -> pa.Table:
-    """Put the documents of one block together from the ids of its words."""
-    by_bucket = dict(zip(parcels.column("bucket").to_pylist(), parcels.column("data").to_pylist()))
-    table, n_words, places, dealt = _unpack(by_bucket.pop(-1))
+def _join_ids(key: tuple[pa.Scalar, ...], sent: pa.Table, encoded: pa.Table, schema: pa.Schema) -> pa.Table:
+    """Put the documents of one block together from the ids of its words; the routes of words give nothing."""
+    if key[0].as_py() < 0:
+        return schema.empty_table()
+    table, n_words, places, dealt = _unpack(sent.column("data")[0].as_py())
+    by_bucket = dict(zip(encoded.column("bucket").to_pylist(), encoded.column("data").to_pylist()))
     n_words, places, dealt = (np.frombuffer(x, t) for x, t in ((n_words, np.int64), (places, np.int32), (dealt, np.int32)))
     found = [_unpack(by_bucket[x]) for x in sorted(by_bucket)]
     ids = np.frombuffer(b"".join(x[1] for x in found), np.uint32)
@@ -167,11 +171,13 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], block_words: int = 2_
     spark = docs.sparkSession
     buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     shared = spark.sparkContext.broadcast(ranks)
-    id_type = docs.schema["doc_id"].dataType.simpleString()
+    result = StructType([docs.schema["doc_id"]]).add("n_tokens", "long").add("token_ids", "binary")
+    schema = to_arrow_schema(result)
     parcels = docs.select("doc_id", "text").mapInArrow(_split_texts(buckets, block_words), _PARCEL)
-    encoded = parcels.repartition("route").mapInArrow(_encode_words(shared), _PARCEL)
-    return encoded.groupBy("block").applyInArrow(
-        _join_ids, f"doc_id {id_type}, n_tokens bigint, token_ids binary")
+    sent = parcels.repartition("route")  # written once and read by both sides below
+    encoded = sent.mapInArrow(_encode_words(shared), _PARCEL)
+    return sent.groupBy("route").cogroup(encoded.groupBy("block")).applyInArrow(
+        lambda key, left, right: _join_ids(key, left, right, schema), result)
 
 
 def decode_tokens(tokens: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
