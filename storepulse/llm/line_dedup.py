@@ -2,7 +2,8 @@
 
 Lines are compared by a 128-bit hash of their normalised text. Hashes found in enough documents are landed as
 a table; joined to the hashes of each document they tell which of its lines go. Counting happens in map tasks
-first, and joins read landed tables, so Spark can split a line that most documents contain.
+first, and joins read landed tables, so Spark can split a line that most documents contain. The lines to drop
+grow with the documents, so both are sorted by document and merged, at any size.
 """
 
 from __future__ import annotations
@@ -56,7 +57,7 @@ def drop_shared_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1) -
         F.collect_set("line").alias("_shared_lines")), "dropped_lines")
     kept_names = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
     joined = docs.select(*kept_names, F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("_doc_key")).join(
-        dropped.withColumnRenamed("doc", "_doc_key"), "_doc_key", "left")
+        dropped.withColumnRenamed("doc", "_doc_key").hint("merge"), "_doc_key", "left")
     lines = _lines(F.col("text"))
     marked = F.arrays_zip(lines.alias("line"), _hashes(lines, min_chars).alias("hash"))
     stays = F.filter(marked, lambda x: x["hash"].isNull() | ~F.array_contains(F.col("_shared_lines"), x["hash"]))
