@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from storepulse.llm import byte_bpe, decontaminate, language_id, line_dedup, simhash
 from storepulse.llm.tables import land, read_text_table
 
-#: Documents whose language is less certain than this are rejected.
-MIN_LANGUAGE_SCORE = 0.5
+#: Documents whose language is less certain than this are rejected; clean texts of a word or two reach about 0.4.
+MIN_LANGUAGE_SCORE = 0.35
 
 
 def _as_documents(docs: DataFrame, columns: list[str]) -> DataFrame:
