@@ -147,3 +147,47 @@ def gold_access_monthly(grants: DataFrame) -> DataFrame:
     return (g.groupBy("month_date", "role", "department", "status")
              .agg(F.countDistinct("user_email").alias("user_count"), F.count("*").alias("new_grants"),
                   F.count_if(F.col("status") == "Revoked").alias("revoked_count")))
+
+
+def active_region_grants(grants: DataFrame) -> DataFrame:
+    """Active grants that name a region: the rows that row-level security works from."""
+    return grants.where((F.lower(F.trim("status")) == "active") & F.col("region").isNotNull())
+
+
+#: Relationships of the BI model, from the side that holds each key to the side that refers to it.
+RELATIONSHIPS = (
+    ("calendar.date", "hourly.event_date"),
+    ("calendar.date", "customers.last_purchase_date"),
+    ("calendar.date", "access_rights.granted_date"),
+    ("calendar.date", "access_monthly.month_date"),
+    ("hourly.category", "products.category"),
+    ("hourly.category", "similarity.category"),
+    ("security.region", "hourly.region"),
+    ("security.region", "customers.region"),
+    ("security.region", "access_rights.region"),
+)
+
+
+def check_relationships(model: dict[str, DataFrame], relationships=RELATIONSHIPS) -> DataFrame:
+    """Rows, rows without a key and rows whose key finds no partner, per relationship.
+
+    The referring side is counted per key before the join, so a frequent key
+    is one row there.
+    """
+    checks = []
+    for source, target in relationships:
+        (one, key), (many, ref) = source.split("."), target.split(".")
+        known = model[one].select(F.col(key).alias("_key")).distinct().withColumn("_known", F.lit(True))
+        used = model[many].groupBy(F.col(ref).alias("_key")).agg(F.count("*").alias("n"))
+
+        def rows(condition):
+            return F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0)).cast("bigint")
+
+        checks.append(used.join(known, "_key", "left").agg(
+            rows(F.lit(True)).alias("to_rows"), rows(F.col("_key").isNull()).alias("null_rows"),
+            rows(F.col("_key").isNotNull() & F.col("_known").isNull()).alias("unmatched_rows"))
+            .select(F.lit(source).alias("from_column"), F.lit(target).alias("to_column"), "*"))
+    out = checks[0]
+    for c in checks[1:]:
+        out = out.unionByName(c)
+    return out

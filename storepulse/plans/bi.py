@@ -6,14 +6,16 @@ Jobs that the BI model persists (gold tables) also write their table under
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from storepulse.operators import alerts as A
 from storepulse.operators import gold as G
 from storepulse.operators import measures as M
 from storepulse.operators import reports as R
+from storepulse.operators import shopping as S
 from storepulse.plans.common import DEFAULT_AS_OF, table, transactions
 from storepulse.session import work_path
 
@@ -70,6 +72,44 @@ def gold_access_monthly(spark: SparkSession, base: str) -> DataFrame:
     return G.gold_access_monthly(table(spark, base, "access_grants"))
 
 
+def star_model_refresh(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Write all tables of the BI model and report keys without a partner in its relationships."""
+    root = out_dir or work_path(spark, "star_model")
+    lines, grants = _lines(spark, base), table(spark, base, "access_grants")
+    hourly = _written(G.gold_hourly(lines), f"{root}/hourly", "event_date")
+    others = {
+        "products": G.gold_products(lines),
+        "customers": G.gold_customers(lines),
+        "similarity": G.gold_similarity(lines),
+        "access_monthly": G.gold_access_monthly(grants),
+        "calendar": M.calendar_dimension(table(spark, base, "pos_orders")),
+        "access_rights": grants,
+        "security": G.active_region_grants(grants),
+    }
+    model = {"hourly": hourly} | {name: _written(df, f"{root}/{name}") for name, df in others.items()}
+    return G.check_relationships(model)
+
+
+def sales_overview_page(spark: SparkSession, base: str, start_date: date = date(2026, 2, 22),
+                        end_date: date = date(2026, 2, 28)) -> DataFrame:
+    """Figures of the overview page for every choice of region and category; only the needed days are read."""
+    first, after = S.overview_span(start_date, end_date)
+    orders = table(spark, base, "pos_orders").where(
+        (F.col("order_time") >= F.lit(first).cast("timestamp")) & (F.col("order_time") < F.lit(after).cast("timestamp")))
+    lines = G.order_lines(orders, table(spark, base, "stores"), table(spark, base, "products"))
+    return S.sales_overview(lines, start_date, end_date)
+
+
+def basket_affinity(spark: SparkSession, base: str) -> DataFrame:
+    """Product pairs bought together."""
+    return S.basket_affinity(table(spark, base, "pos_orders"))
+
+
+def customer_retention(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly customer cohorts."""
+    return S.customer_retention(table(spark, base, "pos_orders"))
+
+
 def core_kpis(spark: SparkSession, base: str) -> DataFrame:
     """Core KPIs by region and category."""
     lines = _lines(spark, base)

@@ -292,3 +292,68 @@ MONITORING_SUMMARY_SQL = f"""
 SELECT event_type, count(*) AS event_count, avg(mae_value) AS avg_mae, max(mae_value) AS max_mae,
   max(event_time) AS last_event_time, count(*) FILTER (WHERE retrain_triggered) AS total_retrains
 FROM monitor_log WHERE event_time >= {AS_OF} - INTERVAL 7 DAY GROUP BY event_type"""
+
+BASKET_AFFINITY_SQL = """
+WITH items AS (SELECT DISTINCT order_id, product_id FROM pos_orders),
+sold AS (SELECT product_id, count(*) AS n FROM items GROUP BY product_id),
+pairs AS (
+  SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS baskets
+  FROM items a JOIN items b ON a.order_id = b.order_id AND a.product_id < b.product_id GROUP BY 1, 2
+), total AS (SELECT count(DISTINCT order_id) AS n FROM items)
+SELECT product_a, product_b, baskets, baskets / t.n AS support, baskets / a.n AS confidence_a_b,
+  baskets / b.n AS confidence_b_a, (baskets / t.n) / ((a.n / t.n) * (b.n / t.n)) AS lift
+FROM pairs JOIN sold a ON a.product_id = product_a JOIN sold b ON b.product_id = product_b, total t"""
+
+CUSTOMER_RETENTION_SQL = "WITH " + ORDER_LINES_SQL + """,
+bought AS (
+  SELECT customer_id, CAST(date_trunc('month', event_date) AS DATE) AS month, revenue FROM lines
+  WHERE customer_id IS NOT NULL
+), joined AS (SELECT customer_id, min(month) AS cohort_month FROM bought GROUP BY customer_id),
+sizes AS (SELECT cohort_month, count(*) AS cohort_size FROM joined GROUP BY cohort_month)
+SELECT cohort_month, date_diff('month', cohort_month, month)::INT AS month_offset, any_value(cohort_size) AS cohort_size,
+  count(DISTINCT customer_id) AS active_customers, count(DISTINCT customer_id) / any_value(cohort_size) AS retention,
+  sum(revenue) AS revenue
+FROM bought JOIN joined USING (customer_id) JOIN sizes USING (cohort_month) GROUP BY cohort_month, month"""
+
+# Each line and each hourly row stands once under every choice that covers it.
+SALES_OVERVIEW_PAGE_SQL = "WITH " + GOLD_HOURLY_CTE + """,
+choices AS (
+  SELECT r.region, c.category FROM
+    (SELECT DISTINCT region FROM lines WHERE region IS NOT NULL UNION ALL SELECT 'ALL') r,
+    (SELECT DISTINCT category FROM lines UNION ALL SELECT 'ALL') c
+), line_figures AS (
+  SELECT c.region, c.category,
+    sum(revenue) FILTER (event_date >= DATE '2026-02-22') AS revenue_total,
+    count(DISTINCT order_id) FILTER (event_date >= DATE '2026-02-22') AS distinct_orders,
+    count(DISTINCT customer_id) FILTER (event_date >= DATE '2026-02-22') AS distinct_customers,
+    coalesce(sum(revenue) FILTER (event_date >= DATE '2026-02-01'), 0) AS revenue_mtd, sum(revenue) AS revenue_ytd
+  FROM choices c JOIN lines l ON c.region IN ('ALL', l.region) AND c.category IN ('ALL', l.category)
+  WHERE event_date BETWEEN DATE '2026-01-01' AND DATE '2026-02-28' GROUP BY 1, 2
+), hour_figures AS (
+  SELECT c.region, c.category, sum(order_count)::BIGINT AS order_total, sum(unique_customers)::BIGINT AS active_customers
+  FROM choices c JOIN hourly h ON c.region IN ('ALL', h.region) AND c.category IN ('ALL', h.category)
+  WHERE event_date BETWEEN DATE '2026-02-22' AND DATE '2026-02-28' GROUP BY 1, 2
+)
+SELECT region, category, revenue_total, order_total, revenue_total / order_total AS average_order_value,
+  active_customers, distinct_orders, distinct_customers, revenue_mtd, revenue_ytd
+FROM line_figures JOIN hour_figures USING (region, category)"""
+
+
+def _relationship_sql(source: str, target: str) -> str:
+    (one, key), (many, ref) = source.split("."), target.split(".")
+    return (f"SELECT '{source}' AS from_column, '{target}' AS to_column, count(*) AS to_rows, "
+            f"count(*) FILTER ({ref} IS NULL) AS null_rows, "
+            f"count(*) FILTER ({ref} IS NOT NULL AND {ref} NOT IN (SELECT {key} FROM {one})) AS unmatched_rows FROM {many}")
+
+
+STAR_MODEL_REFRESH_SQL = f"""
+WITH hourly AS ({GOLD_HOURLY_SQL}), products_gold AS ({GOLD_PRODUCTS_SQL}), customers AS ({GOLD_CUSTOMERS_SQL}),
+similarity AS ({GOLD_SIMILARITY_SQL}), access_monthly AS ({GOLD_ACCESS_MONTHLY_SQL}),
+calendar AS ({CALENDAR_DIMENSION_SQL}), access_rights AS (SELECT * FROM access_grants),
+security AS (SELECT * FROM access_grants WHERE lower(trim(status)) = 'active' AND region IS NOT NULL)
+""" + "\nUNION ALL ".join(_relationship_sql(*r) for r in (
+    ("calendar.date", "hourly.event_date"), ("calendar.date", "customers.last_purchase_date"),
+    ("calendar.date", "access_rights.granted_date"), ("calendar.date", "access_monthly.month_date"),
+    ("hourly.category", "products.category"), ("hourly.category", "similarity.category"),
+    ("security.region", "hourly.region"), ("security.region", "customers.region"),
+    ("security.region", "access_rights.region"))).replace("FROM products", "FROM products_gold")

@@ -39,6 +39,10 @@ CASES = [
     ("latest_ops_events", P.latest_ops_events, S.LATEST_OPS_EVENTS_SQL, ["kind", "id"]),
     ("denied_access", P.denied_access, S.DENIED_ACCESS_SQL, ["user_email"]),
     ("monitoring_summary", P.monitoring_summary, S.MONITORING_SUMMARY_SQL, ["event_type"]),
+    ("basket_affinity", P.basket_affinity, S.BASKET_AFFINITY_SQL, ["product_a", "product_b"]),
+    ("customer_retention", P.customer_retention, S.CUSTOMER_RETENTION_SQL, ["cohort_month", "month_offset"]),
+    ("sales_overview_page", P.sales_overview_page, S.SALES_OVERVIEW_PAGE_SQL, ["region", "category"]),
+    ("star_model_refresh", P.star_model_refresh, S.STAR_MODEL_REFRESH_SQL, ["from_column", "to_column"]),
 ]
 
 
