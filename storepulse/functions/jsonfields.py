@@ -77,11 +77,23 @@ def with_fields(df: DataFrame, body: str, names: Iterable[str], prefix: str = "_
     )
 
 
-def text_of(raw: Column, kind: Column) -> Column:
-    """Value as text: strings unchanged, numbers as written, booleans as ``True`` / ``False``."""
+def number_as_written(body: Column, name: str) -> Column:
+    """Text of a numeric top-level field as it stands in the JSON text (``12.0`` stays ``12.0``).
+
+    A VARIANT keeps a number's value but not its spelling. If the key is
+    repeated the last one counts, as when parsing.
+    """
+    return F.regexp_extract(body, rf'(?s).*"{name}"\s*:\s*(-?\d[\d.eE+-]*)', 1)
+
+
+def text_of(raw: Column, kind: Column, written: Column | None = None) -> Column:
+    """Value as text: strings unchanged, booleans as ``True`` / ``False``, numbers as ``written`` or in short form."""
+    number = F.try_variant_get(raw, "$", "string")
+    if written is not None:
+        number = F.coalesce(F.nullif(written, F.lit("")), number)
     return (
         F.when(kind == STRING, F.try_variant_get(raw, "$", "string"))
-        .when(kind.isin(INTEGER, NUMBER), F.try_variant_get(raw, "$", "string"))
+        .when(kind.isin(INTEGER, NUMBER), number)
         .when(kind == BOOLEAN, F.when(F.try_variant_get(raw, "$", "boolean"), "True").otherwise("False"))
     )
 
@@ -109,13 +121,19 @@ def whole_number_of(raw: Column, kind: Column, allow_boolean: bool = False) -> C
     return out
 
 
-def real_number_of(raw: Column, kind: Column) -> Column:
-    """Double of a JSON number or numeric text; anything else gives NULL."""
+def real_number_of(raw: Column, kind: Column, allow_boolean: bool = False) -> Column:
+    """Double of a JSON number or numeric text; anything else gives NULL.
+
+    Booleans count as 1 / 0 only when ``allow_boolean`` is set.
+    """
     text = F.trim(F.try_variant_get(raw, "$", "string"))
-    return (
+    out = (
         F.when(kind.isin(INTEGER, NUMBER), F.try_variant_get(raw, "$", "double"))
         .when((kind == STRING) & text.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"), text.try_cast("double"))
     )
+    if allow_boolean:
+        out = out.when(kind == BOOLEAN, F.try_variant_get(raw, "$", "boolean").cast("double"))
+    return out
 
 
 def raw_is_integer_text(raw_text: Column) -> Column:

@@ -44,8 +44,8 @@ def parse_sales(events: DataFrame) -> DataFrame:
         *events.columns,
         F.col("_j_obj").alias("is_object"),
         parse_instant(J.string_of(_raw("timestamp"), _kind("timestamp"))).alias("event_time"),
-        J.text_of(_raw("store_id"), _kind("store_id")).alias("store_id"),
-        J.text_of(_raw("product_id"), _kind("product_id")).alias("product_id"),
+        J.text_of(_raw("store_id"), _kind("store_id"), J.number_as_written(F.col("body"), "store_id")).alias("store_id"),
+        J.text_of(_raw("product_id"), _kind("product_id"), J.number_as_written(F.col("body"), "product_id")).alias("product_id"),
         J.whole_number_of(_raw("quantity"), _kind("quantity")).alias("units_sold"),
         J.real_number_of(_raw("price"), _kind("price")).alias("unit_price"),
         J.real_number_of(_raw("temperature"), _kind("temperature")).alias("temperature"),

@@ -40,10 +40,12 @@ def _typed_sales(events: DataFrame) -> DataFrame:
         "seq_no", "enqueued_time", "body", F.col("_j_obj").alias("is_object"),
         *[_kind(n).alias(f"k_{n}") for n in SALE_FIELDS],
         J.string_of(_raw("timestamp"), _kind("timestamp")).alias("timestamp_text"),
-        F.coalesce(J.text_of(_raw("store_id"), _kind("store_id")), F.lit("None")).alias("store_text"),
-        F.coalesce(J.text_of(_raw("product_id"), _kind("product_id")), F.lit("None")).alias("product_text"),
+        F.coalesce(J.text_of(_raw("store_id"), _kind("store_id"), J.number_as_written(F.col("body"), "store_id")),
+                   F.lit("None")).alias("store_text"),
+        F.coalesce(J.text_of(_raw("product_id"), _kind("product_id"), J.number_as_written(F.col("body"), "product_id")),
+                   F.lit("None")).alias("product_text"),
         J.whole_number_of(_raw("quantity"), _kind("quantity"), allow_boolean=True).alias("quantity"),
-        J.real_number_of(_raw("price"), _kind("price")).alias("price"),
+        J.real_number_of(_raw("price"), _kind("price"), allow_boolean=True).alias("price"),
         J.real_number_of(_raw("temperature"), _kind("temperature")).alias("temperature_value"),
         J.text_of(_raw("weather"), _kind("weather")).alias("weather_text"),
         J.whole_number_of(_raw("holiday"), _kind("holiday"), allow_boolean=True).alias("holiday_value"),
@@ -56,7 +58,7 @@ def validate_sales(events: DataFrame, stores: DataFrame, products: DataFrame,
 
     Rules in order: malformed body; missing timestamp, store, product,
     quantity or price (an explicit null counts as present); quantity or price
-    of the wrong type; quantity outside 1-100; price outside 0.01-10000;
+    of the wrong type (a boolean counts as 1 or 0); quantity outside 1-100; price outside 0.01-10000;
     unknown store or product (exact text, null as ``None``); timestamp not
     ISO text; more than ``max_skew_hours`` from arrival; a duplicate of an
     earlier message that passed every other rule. ``detail`` keeps the typed
@@ -85,9 +87,11 @@ def validate_sales(events: DataFrame, stores: DataFrame, products: DataFrame,
               > F.lit(max_skew_hours * 3600 * 1_000_000), "stale_timestamp")
     )
     t = t.withColumn("_pre", pre).withColumn("event_time", event_time)
-    key = ["timestamp_text", "store_text", "product_text", "quantity", "price"]
-    first_seq = F.min(F.when(F.col("_pre").isNull(), F.col("seq_no"))).over(Window.partitionBy(*key))
-    reason = F.coalesce(F.col("_pre"), F.when(F.col("seq_no") > first_seq, F.lit("duplicate")), F.lit("ok"))
+    # Rejected messages would share few keys (all NULL when malformed), so each is a group of its own.
+    rejected = F.when(F.col("_pre").isNotNull(), F.col("seq_no"))
+    same_sale = Window.partitionBy("timestamp_text", "store_text", "product_text", "quantity", "price", rejected)
+    copy_no = F.row_number().over(same_sale.orderBy("seq_no"))
+    reason = F.coalesce(F.col("_pre"), F.when(copy_no > 1, F.lit("duplicate")), F.lit("ok"))
     out = t.withColumn("reason", reason).withColumn("is_valid", F.col("reason") == "ok")
     if detail:
         return out

@@ -27,6 +27,11 @@ from storepulse.session import shared_dir, work_path
 
 TARGETS = ("revenue", "quantity")
 
+#: Bundles of another loss or with other metrics are kept apart.
+BUNDLE_FORMAT = "squared-error-2"
+METRICS = ("target string, n_train bigint, n_test bigint, mae double, rmse double, r2 double, train_r2 double, "
+           "baseline_mae double")
+
 
 def _features(spark: SparkSession, base: str, vocab=None):
     return FE.training_features(transactions(spark, base), vocab)
@@ -35,7 +40,7 @@ def _features(spark: SparkSession, base: str, vocab=None):
 def bundle_dir(spark: SparkSession, base: str) -> str:
     """Where the demand bundle trained on the sales in ``base`` is kept; changed sales get another place."""
     key = input_fingerprint(spark, base, ("sale_events", "products"))
-    return f"{shared_dir(spark)}/storepulse/model_registry/{key}"
+    return f"{shared_dir(spark)}/storepulse/model_registry/{BUNDLE_FORMAT}/{key}"
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -88,14 +93,20 @@ def _train(spark: SparkSession, base: str, trees: int = 200) -> tuple[dict, dict
     data = FE.holdout(feats).checkpoint(eager=True)
     train, test = data.where(~F.col("is_test")), data.where(F.col("is_test"))
     fitted = MD.run_parallel([lambda t=t: MD.fit(train, MD.boosted_trees(t, trees=trees)) for t in TARGETS], 2)
-    models, rows = dict(zip(TARGETS, fitted)), []
+    models = dict(zip(TARGETS, fitted))
+    return models, vocab, _bundle_metrics(models, train, test), data
+
+
+def _bundle_metrics(models: dict, train: DataFrame, test: DataFrame) -> DataFrame:
+    """Row counts and fit on the training and the test rows, one row per target."""
+    rows = []
     for t in TARGETS:
-        m = models[t]
-        met = MD.regression_metrics(m.transform(test), t).crossJoin(MD.mean_baseline_mae(train, test, t))
-        rows.append(met.select(F.lit(t).alias("target"), F.lit(train.count()).alias("n_train"),
-                               F.col("n").alias("n_test"), "mae", "rmse", "r2", "baseline_mae"))
-    metrics = rows[0].unionByName(rows[1])
-    return models, vocab, metrics, data
+        fitted = MD.regression_metrics(models[t].transform(train), t).first()
+        held_out = MD.regression_metrics(models[t].transform(test), t).first()
+        baseline = MD.mean_baseline_mae(train, test, t).first()["baseline_mae"]
+        rows.append((t, fitted["n"], held_out["n"], held_out["mae"], held_out["rmse"], held_out["r2"], fitted["r2"],
+                     baseline))
+    return train.sparkSession.createDataFrame(rows, METRICS)
 
 
 def forecaster_bundle(spark: SparkSession, base: str, retrain: bool = False) -> dict:
@@ -255,15 +266,16 @@ def cross_validation(spark: SparkSession, base: str, k: int = 5, trees: int = 20
     def task(t: str, f: int):
         def run():
             m = MD.fit(data.where(F.col("fold") != f), MD.boosted_trees(t, trees=trees))
-            met = MD.regression_metrics(m.transform(data.where(F.col("fold") == f)), t).first()
-            return (t, f, met["r2"], met["mae"])
+            parts = MD.regression_metrics(m.transform(data).withColumn("held_out", F.col("fold") == f), t, ["held_out"])
+            met = {r["held_out"]: r for r in parts.collect()}
+            return (t, f, met[True]["r2"], met[True]["mae"], met[False]["r2"])
         return run
 
     rows = MD.run_parallel([task(t, f) for t in TARGETS for f in range(k)], parallelism)
-    df = spark.createDataFrame(rows, "target string, fold int, r2 double, mae double")
+    df = spark.createDataFrame(rows, "target string, fold int, r2 double, mae double, train_r2 double")
     return df.groupBy("target").agg(F.count("*").cast("int").alias("folds"), F.avg("r2").alias("r2_mean"),
                                     F.stddev_pop("r2").alias("r2_std"), F.avg("mae").alias("mae_mean"),
-                                    F.stddev_pop("mae").alias("mae_std"))
+                                    F.stddev_pop("mae").alias("mae_std"), F.avg("train_r2").alias("train_r2_mean"))
 
 
 LEARNING_SIZES = (0.1, 0.229, 0.357, 0.486, 0.614, 0.743, 0.871, 1.0)
@@ -311,7 +323,7 @@ def retrain_and_gate(spark: SparkSession, base: str, challenger_trees: int = 300
     fitted = MD.run_parallel([lambda t=t: MD.fit(train, MD.boosted_trees(t, trees=challenger_trees))
                               for t in TARGETS], 2)
     challengers = dict(zip(TARGETS, fitted))
-    rows, measured = [], []
+    rows = []
     for t in TARGETS:
         champ = champion["models"][t] if champion else MD.fit(
             train, LinearRegression(featuresCol="features", labelCol=t, regParam=1.0, elasticNetParam=0.0))
@@ -319,8 +331,6 @@ def retrain_and_gate(spark: SparkSession, base: str, challenger_trees: int = 300
         a = MD.regression_metrics(champ.transform(test), t).first()
         b = MD.regression_metrics(chall.transform(test), t).first()
         rows.append((t, a["r2"], b["r2"], a["mae"], b["mae"]))
-        measured.append((t, train.count(), b["n"], b["mae"], b["rmse"], b["r2"],
-                         MD.mean_baseline_mae(train, test, t).first()["baseline_mae"]))
     promote = all(r[2] is not None and r[1] is not None and r[2] >= r[1] for r in rows)
     decision = "PROMOTE" if promote else "REJECT"
     out = spark.createDataFrame(
@@ -334,10 +344,7 @@ def retrain_and_gate(spark: SparkSession, base: str, challenger_trees: int = 300
                                   "model_version string, retrain_triggered boolean, details string")
     event.write.mode("append").parquet(log_dir or f"{shared_dir(spark)}/storepulse/monitor_log")
     if promote:
-        metrics = spark.createDataFrame(measured,
-                                        "target string, n_train long, n_test long, mae double, rmse double, r2 double, "
-                                        "baseline_mae double")
-        save_bundle(spark, path, challengers, vocab, metrics, _new_version())
+        save_bundle(spark, path, challengers, vocab, _bundle_metrics(challengers, train, test), _new_version())
     return out
 
 

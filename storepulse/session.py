@@ -18,8 +18,13 @@ _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
 def use_utc(spark: SparkSession) -> SparkSession:
-    """Pin the session time zone to UTC; dates and hours in reports are UTC."""
+    """Pin the session time zone to UTC; dates and hours in reports are UTC.
+
+    A repeated key in a JSON object takes its last value, as most parsers do,
+    instead of making the whole message unreadable.
+    """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark
 
 

@@ -12,6 +12,7 @@ from storepulse.operators import features as FE
 from storepulse.operators import models as MD
 from storepulse.operators.neighbors import knn_regress
 from storepulse.operators.promotions import attribute_promotions
+from storepulse.plans import ml
 
 
 def test_knn_matches_brute_force_with_ties(spark):
@@ -20,7 +21,7 @@ def test_knn_matches_brute_force_with_ties(spark):
     test = [(1000 + i, float(rnd.randint(0, 3)), float(rnd.randint(0, 3))) for i in range(40)]
     tr = spark.createDataFrame(train, "seq_no long, a double, b double, y double")
     te = spark.createDataFrame(test, "seq_no long, a double, b double")
-    got = {r.seq_no: r.prediction for r in knn_regress(tr, te, ["a", "b"], "y", k=5, chunk_rows=70).collect()}
+    got = {r.seq_no: r.prediction for r in knn_regress(tr, te, ["a", "b"], "y", k=5, chunk_rows=70, test_rows=15).collect()}
     for key, a, b in test:
         best = sorted(((a - x) ** 2 + (b - z) ** 2, s, y) for s, x, z, y in train)[:5]
         assert math.isclose(got[key], sum(y for _, _, y in best) / 5)
@@ -82,3 +83,15 @@ def test_bundle_versions_do_not_disturb_readers(spark):
     ml.save_bundle(spark, root, models, first["vocab"], metrics, "v2")
     second = ml.load_bundle(spark, root)
     assert second["version"] == "v2" and first["vocab"]["store_id"].count() == 1
+
+
+def test_cross_validation_and_learning_curve_keep_their_laws(spark, data_root):
+    base = f"{data_root}/sf0.001"
+    rows = {r.target: r for r in ml.cross_validation(spark, base, k=2, trees=3).collect()}
+    assert rows.keys() == {"revenue", "quantity"}
+    assert all(r.folds == 2 and r.train_r2_mean > 0 and r.r2_mean <= 1 and r.r2_std >= 0 and r.mae_std >= 0
+               for r in rows.values())
+    curve = sorted(ml.learning_curve(spark, base, folds=2, trees=2, sizes=(0.3, 1.0)).collect())
+    assert [r.size_fraction for r in curve] == [0.3, 1.0]
+    assert curve[0].train_rows < curve[1].train_rows
+    assert all(r.train_r2_mean <= 1 and r.val_r2_mean <= 1 for r in curve)

@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from storepulse.operators import feeds as FD
 from storepulse.operators import summaries as SM
+from storepulse.operators.ingest import sales_transactions
 from storepulse.plans import pipeline as P
 from storepulse.plans import sql_pipeline as S
 from storepulse.plans.common import table, transactions
+from storepulse.sources.tables import read_table
 from tests.compare import assert_same, duck
 
 SQL_CASES = [
@@ -59,9 +61,7 @@ def _int(v):
 
 
 def _num(v):
-    if isinstance(v, bool):
-        return None
-    if isinstance(v, (int, float)):
+    if isinstance(v, (bool, int, float)):
         return float(v)
     if isinstance(v, str) and re.fullmatch(r"\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*", v):
         return float(v)
@@ -265,3 +265,14 @@ def test_zscore_rerun_inserts_nothing_more(spark, base):
     key = ["alert_time", "store_id", "type"]
     assert _rows(first, key) == _rows(second, key)
     assert spark.read.parquet(alerts).count() == first.count()
+
+
+def test_ids_stay_as_written_and_repeated_keys_take_the_last_value(spark, data_root):
+    products = read_table(spark, f"{data_root}/sf0.001", "products")
+    # Made-up messages with numeric ids and with a key given twice.
+    body = '{"timestamp": "2026-02-10T10:00:00Z", "store_id": %s, "product_id": %s, "quantity": 1, "price": 2.0%s}'
+    bodies = [body % ("12.0", "7.50", ""), body % ("12", '"P1"', ', "store_id": 1e2'), body % ("true", "-3", "")]
+    events = spark.createDataFrame([(i, 0, dt.datetime(2026, 2, 10, 10, 1), b) for i, b in enumerate(bodies)],
+                                   "seq_no bigint, partition_id int, enqueued_time timestamp, body string")
+    got = {r.seq_no: (r.store_id, r.product_id) for r in sales_transactions(events, products).collect()}
+    assert got == {0: ("12.0", "7.50"), 1: ("1e2", "P1"), 2: ("True", "-3")}
