@@ -117,6 +117,28 @@ def _bucketed(df: DataFrame, ts: str, bucket_us: int, copies: int) -> DataFrame:
     return df.withColumn("_bk", F.explode(F.sequence(b, b + (copies - 1))))
 
 
+def _ticks_after(instants: DataFrame, ticks: DataFrame, span_us: int) -> DataFrame:
+    """Price sum, number and greatest symbol of the ticks from each instant (``_at``) to ``span_us`` after it.
+
+    Time is cut into buckets as long as the span, so a span is the end of one
+    bucket and the start of the next. Running totals from either side of a
+    bucket give both parts; instants and ticks are never paired. Instants
+    without a tick are left out.
+    """
+    totals = {"price_sum": F.sum, "price_n": F.sum, "symbol": F.max}
+    per_time = (ticks.groupBy(F.unix_micros("tick_time").alias("_x"))
+                     .agg(F.sum("stock_price").alias("price_sum"), F.count("*").alias("price_n"),
+                          F.max("stock_symbol").alias("symbol")))
+    parts = []
+    for ask, order in ((F.col("_at"), F.col("_x").desc()), (F.col("_at") + span_us, F.col("_x").asc())):
+        line = per_time.unionByName(instants.select("_at", ask.alias("_x")), allowMissingColumns=True)
+        reach = (Window.partitionBy(F.floor(F.col("_x") / span_us)).orderBy(order)
+                 .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+        parts.append(line.select("_at", *[total(c).over(reach).alias(c) for c, total in totals.items()])
+                         .where(F.col("_at").isNotNull() & F.col("price_n").isNotNull()))
+    return parts[0].unionByName(parts[1]).groupBy("_at").agg(*[total(c).alias(c) for c, total in totals.items()])
+
+
 def sale_feed_matches(sales: DataFrame, readings: DataFrame, ticks: DataFrame, horizon_seconds: int = 900) -> DataFrame:
     """One row per (sale, matched weather label) with the sale's measures and its reading and tick sums.
 
@@ -132,12 +154,8 @@ def sale_feed_matches(sales: DataFrame, readings: DataFrame, ticks: DataFrame, h
             .where((dt >= 0) & (dt <= h_us))
             .groupBy("seq_no", "label").agg(F.sum("r_temp").alias("temp_sum"), F.count("r_temp").alias("temp_n")))
     labelled = sales.join(sr, "seq_no", "left")
-    tb = ticks.withColumn("_bk", F.floor(F.unix_micros("tick_time") / h_us))
-    dts = F.unix_micros("tick_time") - F.unix_micros("sale_time")
-    st = (s2.select("seq_no", "sale_time", "_bk").join(tb, "_bk").where((dts >= 0) & (dts <= h_us))
-            .groupBy("seq_no").agg(F.sum("stock_price").alias("price_sum"), F.count("*").alias("price_n"),
-                                   F.max("stock_symbol").alias("symbol")))
-    return labelled.join(st, "seq_no", "left")
+    later = _ticks_after(sales.select(F.unix_micros("sale_time").alias("_at")).distinct(), ticks, h_us)
+    return labelled.withColumn("_at", F.unix_micros("sale_time")).join(later, "_at", "left").drop("_at")
 
 
 def correlation_windows(matches: DataFrame, window: str = "15 minutes") -> DataFrame:

@@ -250,16 +250,15 @@ def model_comparison(spark: SparkSession, base: str) -> DataFrame:
     train, test = train.checkpoint(eager=True), test.checkpoint(eager=True)
     rows = []
     for name in MD.FAMILIES:
-        m = MD.fit(train, MD.family(name, "revenue"))
-        rows.append(MD.regression_metrics(m.transform(test), "revenue").select(F.lit(name).alias("model"), "mae", "rmse",
-                                                                              "r2", "mape"))
+        pred = MD.fit_family(name, train, test, "revenue")
+        rows.append(MD.regression_metrics(pred, "revenue").select(F.lit(name).alias("model"), "mae", "rmse", "r2", "mape"))
     metrics = rows[0]
     for r in rows[1:]:
         metrics = metrics.unionByName(r)
     return MD.leaderboard(metrics.checkpoint(eager=True))
 
 
-def cross_validation(spark: SparkSession, base: str, k: int = 5, trees: int = 200, parallelism: int = 8) -> DataFrame:
+def cross_validation(spark: SparkSession, base: str, k: int = 5, trees: int = 200, parallelism: int = 10) -> DataFrame:
     """K-fold R² and MAE of the boosted model per target, with mean and population spread."""
     feats, _ = _features(spark, base)
     data = FE.folds(feats, k).checkpoint(eager=True)
@@ -304,11 +303,15 @@ def learning_curve(spark: SparkSession, base: str, folds: int = 3, trees: int =
 
 
 def adaboost_regression(spark: SparkSession, base: str, rounds: int = 100) -> DataFrame:
-    """AdaBoost.R2 on the holdout split, scored on the test rows."""
+    """AdaBoost.R2 on the holdout split, scored on the test rows.
+
+    The trees learn asinh(revenue): the loss of a round is relative to its
+    largest error, which a few mistyped prices would dominate.
+    """
     feats, _ = _features(spark, base)
-    data = FE.holdout(feats).checkpoint(eager=True)
-    used, pred = MD.adaboost_r2(data.where(~F.col("is_test")), data.where("is_test"), "revenue", rounds)
-    met = MD.regression_metrics(pred, "revenue")
+    data = FE.holdout(feats).withColumn("damped", F.asinh("revenue")).checkpoint(eager=True)
+    used, pred = MD.adaboost_r2(data.where(~F.col("is_test")), data.where("is_test"), "damped", rounds)
+    met = MD.regression_metrics(pred.withColumn("prediction", F.sinh("prediction")), "revenue")
     return met.select(F.lit(used).cast("int").alias("rounds"), "mae", "rmse", "r2")
 
 

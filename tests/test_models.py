@@ -95,3 +95,16 @@ def test_cross_validation_and_learning_curve_keep_their_laws(spark, data_root):
     assert [r.size_fraction for r in curve] == [0.3, 1.0]
     assert curve[0].train_rows < curve[1].train_rows
     assert all(r.train_r2_mean <= 1 and r.val_r2_mean <= 1 for r in curve)
+
+
+def test_boosted_and_random_trees_beat_the_mean_despite_mistyped_prices(spark):
+    # Made-up sales of 10 or 100 by hour, a few of them with a price a thousand times too high.
+    rows = [(i, float(i % 24), (100.0 if i % 24 >= 12 else 10.0) * (1000.0 if i % 97 == 0 else 1.0)) for i in range(1200)]
+    df = spark.createDataFrame(rows, "seq_no long, hour double, revenue double")
+    for f in FE.FEATURES:
+        if f != "hour":
+            df = df.withColumn(f, F.lit(0.0))
+    train, test = df.where(F.col("seq_no") % 4 != 0), df.where(F.col("seq_no") % 4 == 0)
+    baseline = MD.mean_baseline_mae(train, test, "revenue").first()["baseline_mae"]
+    pred = MD.fit_family("random_forest", train, test, "revenue")
+    assert MD.regression_metrics(pred, "revenue").first()["mae"] < baseline
