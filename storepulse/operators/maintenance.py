@@ -9,7 +9,7 @@ than stale.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -83,6 +83,28 @@ def replace_partitions(spark: SparkSession, path: str, column: str, rows: DataFr
         part.write.mode("overwrite").parquet(f"{path}/{column}={v}")
 
 
+def drop_partitions_before(spark: SparkSession, name: str, column: str, day: date) -> None:
+    """Drop the partitions of a catalog table whose date ``column`` lies before ``day``; no other file is touched."""
+    specs = [dict(x.split("=", 1) for x in row[0].split("/")) for row in spark.sql(f"SHOW PARTITIONS {name}").collect()]
+    expired = [", ".join(f"{k}='{v}'" for k, v in x.items()) for x in specs if x[column] < day.isoformat()]
+    if expired:
+        spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {', '.join(f'PARTITION ({x})' for x in expired)}")
+
+
+def purge_expired(spark: SparkSession, name: str, column: str, cutoff: datetime, time: str | None = None) -> None:
+    """Remove rows older than ``cutoff`` from a catalog table partitioned by the date ``column``.
+
+    Whole partitions are dropped. With a ``time`` column, the partition of the cutoff's own day is rewritten
+    without its earlier rows.
+    """
+    drop_partitions_before(spark, name, column, cutoff.date())
+    if time and cutoff.time() != datetime.min.time():
+        day = spark.table(name).where(F.col(column) == F.lit(cutoff.date()))
+        rest = day.where(F.coalesce(F.col(time) >= F.lit(cutoff).cast("timestamp"), F.lit(True))).checkpoint()
+        spark.sql(f"INSERT OVERWRITE {name} PARTITION ({column}='{cutoff.date()}') SELECT * FROM {{rest}}",
+                  rest=rest.drop(column))
+
+
 def expired_split(df: DataFrame, expired: Column) -> DataFrame:
     """Counts of expired and kept rows."""
     return df.agg(F.count_if(expired).alias("deleted_rows"), F.count_if(~expired).alias("kept_rows"))

@@ -207,3 +207,20 @@ def ingest_web_orders(orders: DataFrame, max_quantity: int = 100_000, max_revenu
                     F.when(ok, price).alias("unit_price"),
                     F.when(ok, F.coalesce("category", F.lit("Unknown"))).otherwise(F.col("category")).alias("category"),
                     "event_time")
+
+
+def web_order_sales(checked: DataFrame) -> DataFrame:
+    """Valid web orders as rows of the transactions table; they come from no message, so ``seq_no`` is null."""
+    known = {"units_sold": F.col("quantity").cast("bigint"), "event_date": F.to_date("event_time")}
+    given = ("event_time", "store_id", "product_id", "unit_price", "revenue", "category")
+    return checked.where("reason = 'ok'").select(*given, *(c.alias(n) for n, c in known.items()))
+
+
+def append_web_orders(checked: DataFrame, table: str, rejected_dir: str) -> None:
+    """Append valid orders to the catalog table of transactions and write the others with their reason."""
+    spark = checked.sparkSession
+    found = web_order_sales(checked)
+    target = spark.table(table).schema
+    found.select(*(F.col(f.name) if f.name in found.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                   for f in target)).write.insertInto(table)
+    checked.where("reason != 'ok'").write.mode("append").parquet(rejected_dir)

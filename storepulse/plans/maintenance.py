@@ -7,7 +7,8 @@ and returns what the job reports.
 
 from __future__ import annotations
 
-from datetime import date, datetime, timedelta
+from datetime import date, datetime, time, timedelta
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,23 +77,18 @@ def retention_purge(spark: SparkSession, base: str, as_of: datetime = DEFAULT_AS
                     monitor_days: int = 90) -> DataFrame:
     """Drop expired forecast and monitoring partitions; report deleted and kept rows per table."""
     root = work_path(spark, "retention")
-    fc = table(spark, base, "forecasts")
-    mon = table(spark, base, "monitor_log").withColumn("event_date", F.to_date("event_time"))
-    MT.write_partitioned(fc, f"{root}/forecasts", "forecast_date")
-    MT.write_partitioned(mon, f"{root}/monitor_log", "event_date")
-    fc_cut = as_of.date() - timedelta(days=forecast_days)
-    mon_cut = as_of - timedelta(days=monitor_days)
-    fc_expired = F.col("forecast_date") < F.lit(fc_cut)
-    mon_expired = F.col("event_time") < F.lit(mon_cut).cast("timestamp")
-    counts = (MT.expired_split(fc, fc_expired).select(F.lit("forecasts").alias("table_name"), "*")
-              .unionByName(MT.expired_split(mon, mon_expired).select(F.lit("monitor_log").alias("table_name"), "*")))
-    counts = counts.checkpoint(eager=True)
-    fc_days = [r[0] for r in fc.where(fc_expired).select("forecast_date").distinct().collect()]
-    mon_days = [r[0] for r in mon.where(F.col("event_date") < F.lit(mon_cut.date())).select("event_date").distinct().collect()]
-    MT.replace_partitions(spark, f"{root}/forecasts", "forecast_date", fc.limit(0), fc_days)
-    cut_day = mon.where(F.col("event_date") == F.lit(mon_cut.date()))
-    MT.replace_partitions(spark, f"{root}/monitor_log", "event_date", cut_day.where(~mon_expired), [mon_cut.date()])
-    MT.replace_partitions(spark, f"{root}/monitor_log", "event_date", mon.limit(0), mon_days)
+    tables = (("forecasts", "forecast_date", None, datetime.combine(as_of.date(), time()) - timedelta(days=forecast_days)),
+              ("monitor_log", "event_date", "event_time", as_of - timedelta(days=monitor_days)))
+    counts = None
+    for name, day, instant, cutoff in tables:
+        live = f"{name}_{uuid4().hex[:12]}"
+        rows = table(spark, base, name)
+        rows = rows.withColumn(day, F.to_date(instant)) if instant else rows
+        rows.write.partitionBy(day).format("parquet").saveAsTable(live)
+        expired = F.coalesce(F.col(instant or day) < F.lit(cutoff).cast("timestamp"), F.lit(False))
+        split = MT.expired_split(spark.table(live), expired).select(F.lit(name).alias("table_name"), "*").checkpoint()
+        MT.purge_expired(spark, live, day, cutoff, instant)
+        counts = split if counts is None else counts.union(split)
     counts.write.mode("overwrite").json(f"{root}/purge_log")
     return counts
 

@@ -82,7 +82,7 @@ def load_bundle(spark: SparkSession, path: str) -> dict:
     }
 
 
-def _new_version() -> str:
+def new_version() -> str:
     import uuid
 
     return "gbt-" + datetime.now(timezone.utc).strftime("%Y%m%d%H%M%S") + "-" + uuid.uuid4().hex[:6]
@@ -114,10 +114,28 @@ def forecaster_bundle(spark: SparkSession, base: str, retrain: bool = False) ->
     path = bundle_dir(spark, base)
     if retrain or not _exists(spark, f"{path}/current"):
         models, vocab, metrics, _ = _train(spark, base)
-        save_bundle(spark, path, models, vocab, metrics, _new_version())
+        save_bundle(spark, path, models, vocab, metrics, new_version())
     return load_bundle(spark, path)
 
 
+def challenger_bundle(spark: SparkSession, base: str, trees: int = 300) -> dict:
+    """Load the latest challenger for ``base``, training and saving it first when absent; it serves no requests."""
+    path = f"{bundle_dir(spark, base)}/challenger"
+    if not _exists(spark, f"{path}/current"):
+        models, vocab, metrics, _ = _train(spark, base, trees)
+        save_bundle(spark, path, models, vocab, metrics, new_version())
+    return load_bundle(spark, path)
+
+
+def log_decision(spark: SparkSession, event_type: str, details: dict, log_dir: str | None = None) -> None:
+    """Append one event about a decision on models to the monitoring log."""
+    event = spark.createDataFrame(
+        [(datetime.now(timezone.utc), event_type, None, None, None, False, json.dumps(details))],
+        "event_time timestamp, event_type string, mae_value double, threshold double, model_version string, "
+        "retrain_triggered boolean, details string")
+    event.write.mode("append").parquet(log_dir or f"{shared_dir(spark)}/storepulse/monitor_log")
+
+
 def training_features(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Per-sale feature matrix; the vocabularies and feature order are saved beside it."""
     feats, vocab = _features(spark, base)
@@ -172,7 +190,7 @@ def residual_profile(spark: SparkSession, base: str, bins: int = 30) -> DataFram
     return hist.unionByName(quart).unionByName(hour)
 
 
-def _score(bundle: dict, inputs: DataFrame) -> DataFrame:
+def score(bundle: dict, inputs: DataFrame) -> DataFrame:
     """Encode ids with the bundle's vocabularies and predict both targets."""
     df = FE.calendar_features(inputs)
     for c in FE.ENCODED:
@@ -187,13 +205,16 @@ def _rmse(bundle: dict) -> dict[str, float]:
     return {"revenue": rows.get("revenue") or 10.0, "quantity": rows.get("quantity") or 2.0}
 
 
+def valid_request_inputs(spark: SparkSession, base: str, requests: DataFrame) -> DataFrame:
+    """Model inputs of the requests that pass validation."""
+    valid = validate_requests(requests).where("valid").select("request_id")
+    return request_features(requests.join(valid, "request_id"), table(spark, base, "products"))
+
+
 def score_requests(spark: SparkSession, base: str) -> DataFrame:
     """Score every valid logged request with the saved bundle."""
     b = forecaster_bundle(spark, base)
-    requests = table(spark, base, "model_requests")
-    valid = validate_requests(requests).where("valid").select("request_id")
-    inputs = request_features(requests.join(valid, "request_id"), table(spark, base, "products"))
-    s = _score(b, inputs)
+    s = score(b, valid_request_inputs(spark, base, table(spark, base, "model_requests")))
     rmse = _rmse(b)
     q = F.col("_qty")
     return s.select(
@@ -206,34 +227,36 @@ def score_requests(spark: SparkSession, base: str) -> DataFrame:
         F.lit(b["version"]).alias("model_version"))
 
 
-def forecast_horizon(spark: SparkSession, base: str, as_of: datetime = DEFAULT_AS_OF, hours: int = 24,
-                     out_dir: str | None = None) -> DataFrame:
-    """Forecast each of the next ``hours`` hours for every store and product; append to the forecasts table.
-
-    Rows of one ``as_of`` form one partition of the output table, so a rerun
-    replaces its earlier rows.
-    """
-    b = forecaster_bundle(spark, base)
-    stores = table(spark, base, "stores").select("store_id")
-    products = table(spark, base, "products").select("product_id", F.coalesce("category", F.lit("Unknown")).alias("category"))
+def forecast_next_hours(bundle: dict, stores: DataFrame, products: DataFrame, as_of: datetime, hours: int) -> DataFrame:
+    """A forecast for each store, product and one of the ``hours`` whole hours after ``as_of``."""
+    products = products.select("product_id", F.coalesce("category", F.lit("Unknown")).alias("category"))
     start = as_of + timedelta(hours=1)
-    hrs = spark.range(hours).select(
+    hrs = stores.sparkSession.range(hours).select(
         (F.lit(start).cast("timestamp") + F.make_dt_interval(hours=F.col("id").cast("int"))).alias("h"))
-    grid = stores.crossJoin(F.broadcast(hrs)).crossJoin(products)
+    grid = stores.select("store_id").crossJoin(F.broadcast(hrs)).crossJoin(products)
     inputs = grid.select("store_id", "product_id", "category", "h", F.hour("h").alias("hour"),
                          F.dayofmonth("h").alias("day_of_month"), F.month("h").alias("month"),
                          F.when(F.dayofweek("h").isin(1, 7), 1).otherwise(0).alias("is_weekend"),
                          F.lit(22.0).alias("temperature"), F.lit(0).alias("is_rainy"), F.lit(0).alias("holiday"))
-    s = _score(b, inputs)
-    rmse = _rmse(b)
-    rev = F.bround("_rev", 2)
-    out = s.select(
+    rmse = _rmse(bundle)
+    return score(bundle, inputs).select(
         F.to_date("h").alias("forecast_date"), F.hour("h").alias("forecast_hour"), "store_id", "product_id", "category",
         F.greatest(F.lit(1), F.round("_qty")).cast("int").alias("predicted_quantity"),
-        rev.cast("decimal(15,2)").alias("predicted_revenue"),
+        F.bround("_rev", 2).cast("decimal(15,2)").alias("predicted_revenue"),
         F.bround(F.col("_rev") - 1.96 * rmse["revenue"], 2).cast("decimal(15,2)").alias("confidence_lower"),
         F.bround(F.col("_rev") + 1.96 * rmse["revenue"], 2).cast("decimal(15,2)").alias("confidence_upper"),
-        F.lit(b["version"]).alias("model_version"))
+        F.lit(bundle["version"]).alias("model_version"))
+
+
+def forecast_horizon(spark: SparkSession, base: str, as_of: datetime = DEFAULT_AS_OF, hours: int = 24,
+                     out_dir: str | None = None) -> DataFrame:
+    """Forecast each of the next ``hours`` hours for every store and product; append to the forecasts table.
+
+    Rows of one ``as_of`` form one partition of the output table, so a rerun
+    replaces its earlier rows.
+    """
+    out = forecast_next_hours(forecaster_bundle(spark, base), table(spark, base, "stores"),
+                              table(spark, base, "products"), as_of, hours)
     inputs_key = input_fingerprint(spark, base, ("sale_events", "products", "stores"))
     path = out_dir or work_path(spark, f"forecasts-{inputs_key}", unique=False)
     run = as_of.strftime("%Y%m%dT%H%M%S")
@@ -340,14 +363,12 @@ def retrain_and_gate(spark: SparkSession, base: str, challenger_trees: int = 300
         [(t, c, h, h - c, cm, hm, hm - cm, decision) for t, c, h, cm, hm in rows],
         "target string, champion_r2 double, challenger_r2 double, r2_delta double, champion_mae double, "
         "challenger_mae double, mae_delta double, decision string")
-    details = json.dumps({"decision": decision, "revenue_r2": rows[0][2], "quantity_r2": rows[1][2],
-                          "run_id": hashlib.md5(str(datetime.now()).encode()).hexdigest()[:8]})
-    event = spark.createDataFrame([(datetime.now(timezone.utc), "retrain_completed", None, None, None, False, details)],
-                                  "event_time timestamp, event_type string, mae_value double, threshold double, "
-                                  "model_version string, retrain_triggered boolean, details string")
-    event.write.mode("append").parquet(log_dir or f"{shared_dir(spark)}/storepulse/monitor_log")
-    if promote:
-        save_bundle(spark, path, challengers, vocab, _bundle_metrics(challengers, train, test), _new_version())
+    log_decision(spark, "retrain_completed", {
+        "decision": decision, "revenue_r2": rows[0][2], "quantity_r2": rows[1][2],
+        "run_id": hashlib.md5(str(datetime.now()).encode()).hexdigest()[:8]}, log_dir)
+    metrics, version = _bundle_metrics(challengers, train, test), new_version()
+    for place in (f"{path}/challenger", path) if promote else (f"{path}/challenger",):
+        save_bundle(spark, place, challengers, vocab, metrics, version)
     return out
 
 

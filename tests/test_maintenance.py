@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
+from storepulse.operators import maintenance as MT
 from storepulse.plans import exports as X
 from storepulse.plans import maintenance as P
 from storepulse.plans import sql_maintenance as S
@@ -57,3 +60,13 @@ def test_message_payloads_round_trip(spark, base):
         assert body["revenue"] == row.revenue and body["weather"] == row.weather
         assert body["event_time"].endswith("Z")
         assert ("temperature" in body) and (body["temperature"] is None) == (row.temperature is None)
+
+
+def test_purge_keeps_what_is_not_older_than_the_cutoff(spark):
+    rows = [(i, dt.datetime(2026, 1, 1) + dt.timedelta(hours=6 * i)) for i in range(12)] + [(99, None)]
+    events = spark.createDataFrame(rows, "id int, event_time timestamp").withColumn("day", F.to_date("event_time"))
+    events.write.partitionBy("day").format("parquet").saveAsTable("purge_test")
+    MT.purge_expired(spark, "purge_test", "day", dt.datetime(2026, 1, 2, 12), "event_time")
+    assert sorted(r.id for r in spark.table("purge_test").collect()) == [6, 7, 8, 9, 10, 11, 99]
+    days = {r[0] for r in spark.sql("SHOW PARTITIONS purge_test").collect()}
+    assert "day=2026-01-01" not in days and "day=2026-01-02" in days
