@@ -2,13 +2,15 @@
 
 Every element of the page gets a density: characters per tag, adjusted for the share of linked text. The
 element whose children have the greatest sum of densities holds the article. Elements that by their name, role
-or class are menus, notices, adverts, forms or comments are left out beforehand.
+or class are menus, notices, adverts, forms or comments are left out, unless the page's text lies in them: a form
+or a wrapper named after its sidebar may hold the whole article.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -18,25 +20,37 @@ from pyspark.sql import DataFrame
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("""a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr q rp rt
     ruby s samp small span strike strong sub sup time tt u var wbr""".split())
-LEFT_OUT = frozenset("""aside audio button canvas datalist dialog footer form head iframe input math menu nav noscript
-    object script select style svg template textarea title video""".split())
+#: Elements whose content is never part of the running text.
+NO_TEXT = frozenset("""audio button canvas datalist head iframe math noscript object script select style svg template
+    textarea title video""".split())
+LEFT_OUT = frozenset("aside dialog footer form menu nav".split())
+_IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 _ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split())
 _HINTS = re.compile(r"""(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|
     login|menu|modal|nav\w*|newsletter|notices?|popup|promo\w*|related|respond|share|sharing|sidebar|social|sponsor\w*|
     subscribe|toolbar|widget)(?:$|[\s_-])""", re.X | re.I)
+_MINOR = frozenset("aside dialog footer header menu nav".split())
+_COMMENTS = re.compile(r"(?:^|\s)(?:comments?|disqus_thread|respond)(?:$|\s)", re.I)
 _HOLDS_TEXT = frozenset(("html", "body", "main", "article"))
 #: An element that is closed by the start of others, and where the search for it ends.
-_CLOSED_BY = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
+_ROWS = {"tbody", "thead", "tfoot", "tr", "td", "th"}
+_CLOSED_BY = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
               "tr": ({"tr", "td", "th"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}),
-              "th": ({"td", "th"}, {"tr", "table"}), "option": ({"option"}, {"select"})}
+              "th": ({"td", "th"}, {"tr", "table"}), "option": ({"option"}, {"select", "datalist"}),
+              "optgroup": ({"option", "optgroup"}, {"select"}), "tbody": (_ROWS, {"table"}), "thead": (_ROWS, {"table"}),
+              "tfoot": (_ROWS, {"table"})}
 _UNFINISHED = re.compile(r"<[a-zA-Z/!][^<>]*\Z")
 
 
 class _Element:
-    __slots__ = ("tag", "parent", "first", "end", "chars", "tags", "link_chars", "link_tags", "density", "sum")
+    __slots__ = ("tag", "parent", "first", "end", "chars", "tags", "link_chars", "link_tags", "density", "sum",
+                 "aside", "minor", "out", "plain", "titled")
 
     def __init__(self, tag: str, parent: "_Element | None", first: int):
         self.tag, self.parent, self.first, self.end = tag, parent, first, first
+        self.aside = self.minor = self.titled = False
+        self.out = tag in NO_TEXT or parent is not None and parent.out
+        self.plain = 0
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.sum = 0.0
 
@@ -49,63 +63,108 @@ class PageText(HTMLParser):
         self.pieces: list[str] = []
         self.open = [_Element("", None, 0)]
         self.elements = list(self.open)
-        self.skipped: list[str] = []
-        self.links = 0
+        self.links = self.drawings = 0
         self.feed(_UNFINISHED.sub("", html))
         self.close()
         while self.open:
             self._end()
+        self._leave_out()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if self.skipped:
-            if tag == self.skipped[0] and tag not in VOID:
-                self.skipped.append(tag)
-            return
+        if tag == "body" and any(x.tag == "head" for x in self.open):
+            self._end_through("head")
+        elif self.open[-1].tag == "head" and tag not in _IN_HEAD:
+            self._end()
         if tag not in INLINE:
             self._close_implied(tag)
             self.pieces.append(" ")
         if tag in VOID:
             return
-        if self._left_out(tag, dict(attrs) if attrs else {}):
-            self.skipped = [tag]
-            return
-        self.open.append(_Element(tag, self.open[-1], len(self.pieces)))
-        self.elements.append(self.open[-1])
+        element = _Element(tag, self.open[-1], len(self.pieces))
+        if not element.out:
+            self._judge(element, dict(attrs) if attrs else {})
+        self.open.append(element)
+        self.elements.append(element)
         self.links += tag == "a"
+        self.drawings += tag in ("svg", "math")
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
-        if tag in ("svg", "math"):
-            self.handle_endtag(tag)
+        if self.drawings and tag not in VOID:
+            self._end()
 
     def handle_endtag(self, tag: str) -> None:
-        if self.skipped:
-            if tag == self.skipped[0]:
-                self.skipped.pop()
-            return
         if tag not in INLINE:
             self.pieces.append(" ")
-        if any(x.tag == tag for x in self.open):
-            while self.open[-1].tag != tag:
-                self._end()
-            self._end()
+        for x in reversed(self.open):
+            if x.tag == tag:
+                self._end_through(tag)
+                return
+            if tag in INLINE and (x.aside or x.out) and x.tag not in INLINE:
+                return
 
     def handle_data(self, data: str) -> None:
-        if not self.skipped:
-            self.pieces.append(data)
-            size = len(data.strip())
-            self.open[-1].chars += size
-            if self.links:
-                self.open[-1].link_chars += size
-
-    def _left_out(self, tag: str, attrs: dict[str, str | None]) -> bool:
+        size = len(data.strip())
+        if size and self.open[-1].tag == "head":
+            self._end()
+        self.pieces.append(data)
+        self.open[-1].chars += size
+        if self.links:
+            self.open[-1].link_chars += size
+
+    def _judge(self, element: _Element, attrs: dict[str, str | None]) -> None:
+        """Note whether the element's name or attributes say that it stands beside the article."""
+        tag, names = element.tag, f"{attrs.get('class') or ''} {attrs.get('id') or ''}"
         if tag in LEFT_OUT or tag == "header" and not any(x.tag in ("article", "main") for x in self.open):
-            return True
-        if tag in _HOLDS_TEXT or not attrs:
-            return False
-        return ("hidden" in attrs or attrs.get("aria-hidden") == "true" or (attrs.get("role") or "").lower() in _ROLES
-                or bool(_HINTS.search(f"{attrs.get('class') or ''} {attrs.get('id') or ''}"))
-                or "display:none" in (attrs.get("style") or "").replace(" ", "").lower())
+            element.aside = True
+        elif tag not in _HOLDS_TEXT and attrs:
+            element.aside = (
+                "hidden" in attrs or attrs.get("aria-hidden") == "true" or (attrs.get("role") or "").lower() in _ROLES
+                or bool(_HINTS.search(names)) or "display:none" in (attrs.get("style") or "").replace(" ", "").lower())
+        element.minor = element.aside and (tag in _MINOR or bool(_COMMENTS.search(names)))
+
+    def _leave_out(self) -> None:
+        """Leave out what stands beside the article, then add up the counts of the elements that remain.
+
+        An element stays if it has more unlinked text than all that remains without it and also holds the page's
+        heading or main element. A form or wrapper without these needs most of the page's text and three times as
+        much as remains, or ten times if an article remains. Comments and footers can be longer than a short
+        article, so they need the heading.
+        """
+        for x in reversed(self.elements):
+            x.plain += 0 if x.out else x.chars - x.link_chars
+            x.titled |= x.tag in ("h1", "main")
+            if x.parent and not x.out:
+                x.parent.plain += x.plain
+                x.parent.titled |= x.titled and x.tag != "header"
+        inside: dict[_Element, list[_Element]] = defaultdict(list)
+        around = {self.elements[0]: self.elements[0]}
+        for x in self.elements[1:]:
+            around[x] = x if x.aside else around[x.parent]
+            if x.aside:
+                inside[around[x.parent]].append(x)
+        whole = self.elements[0].plain
+        beside = inside[self.elements[0]]
+        rest = whole - sum(x.plain for x in beside)
+        least = 10 if any(x.tag in ("article", "main") and x.plain and around[x] is self.elements[0]
+                          for x in self.elements) else 3
+        while held := [x for x in beside if x.plain > rest and (
+                x.titled and x.tag != "header" or not x.minor and x.plain > least * rest and 2 * x.plain > whole)]:
+            best = max(held, key=lambda x: x.plain)
+            best.aside = False
+            beside = [x for x in beside if x is not best] + inside[best]
+            rest = whole - sum(x.plain for x in beside)
+        for x in self.elements[1:]:
+            x.out = x.out or x.aside or x.parent.out
+        for x in self.elements:
+            if x.out and not x.parent.out:
+                self.pieces[x.first:x.end] = [""] * (x.end - x.first)
+        self.elements = [x for x in self.elements if not x.out]
+        for x in reversed(self.elements[1:]):
+            x.parent.chars += x.chars
+            x.parent.link_chars += x.link_chars
+            x.parent.tags += x.tags + 1
+            x.parent.link_tags += x.link_tags + (x.tag == "a")
 
     def _close_implied(self, tag: str) -> None:
         """End the paragraph, list item or cell that this block element ends by starting."""
@@ -118,15 +177,17 @@ class PageText(HTMLParser):
                 return
 
     def _end(self) -> None:
-        """Close the innermost element and add its counts to the one around it."""
+        """Close the innermost element."""
         element = self.open.pop()
         element.end = len(self.pieces)
         self.links -= element.tag == "a"
-        if above := element.parent:
-            above.chars += element.chars
-            above.link_chars += element.link_chars
-            above.tags += element.tags + 1
-            above.link_tags += element.link_tags + (element.tag == "a")
+        self.drawings -= element.tag in ("svg", "math")
+
+    def _end_through(self, tag: str) -> None:
+        """Close the innermost element of this name and all within it."""
+        while self.open[-1].tag != tag:
+            self._end()
+        self._end()
 
     def text(self, element: _Element | None = None) -> str:
         """The text of an element, or of the page, with every run of white space as one space."""

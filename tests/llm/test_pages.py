@@ -39,6 +39,7 @@ def test_url_verdicts(spark):
 BEFORE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style><script>var t="</p>";</script></head><body>
 <header><h2>Site</h2></header><nav><ul><li><a href=/a>Home</a></li></ul></nav><div class="ad">Buy &amp; win</div>"""
 AFTER = """<aside>More</aside><div id="comments"><p>First!</p></div><footer>&copy; me</footer></body></html>"""
+LONG = " ".join(["A long text with words, and more."] * 9)
 PAGES = [
     (f"{BEFORE}<article><h1>Head &amp; tail</h1><p><b>One<br><p>T<i>w</i>o \n\t three.</p><p>x</p></article>{AFTER}",
      "Head & tail One Two three. x"),
@@ -48,6 +49,15 @@ PAGES = [
     ("<p>only a paragraph &lt;tag&gt;", "only a paragraph <tag>"),
     ("plain words", "plain words"), ("", ""), (None, ""), ("<html></html>", ""), ("<!-- none -->", ""),
     (f"{BEFORE}<article><form><input><p>Name</p></form><p>Body of it</p><div class='notice'>Cookies</div></article>{AFTER}", "Body of it"),
+    (f"<html><head><title>T</title><meta name=a><body><nav>Menu</nav><p>{LONG}", LONG),
+    (f"<html><head><title>T</title><div>{LONG}</div>", LONG),
+    (f"<body><div><p class='notice'>Cookies<p>{LONG}<ul><li class='ad'>Buy<li>{LONG}</ul></div>", f"{LONG} {LONG}"),
+    (f"<body><table><tr><td class='ad'>Buy<td>{LONG}</table>", LONG),
+    (f"<body><div><section><div class='ad'>Buy</section><p>{LONG}</p></div>", LONG),
+    (f"<body><form id='page'><input><nav>Menu</nav><div><p>{LONG}</p></div><footer>me</footer></form></body>", LONG),
+    (f"<body><div class='site nav-open'><nav>Menu</nav><div class='content has-sidebar'><h1>T</h1><p>{LONG}</p><div class='sidebar'>"
+     f"More</div></div></div><div id='comments'><p>{LONG * 3}</p></div></body>", f"T {LONG}"),
+    (f"<body><article><p>Short one.</p></article><div id='comments'><p>{LONG}</p></div><footer>{LONG}</footer></body>", "Short one."),
     ("<div>" * 3000 + "deep" + "</div>" * 3000, "deep"),
 ]
 
