@@ -230,14 +230,16 @@ def remove_passages(docs: DataFrame, benchmark: DataFrame, width: int = 10, max_
                     max_share: float = 0.5) -> DataFrame:
     """``docs`` with benchmark passages cut out of ``text``.
 
-    A passage goes when it has more than ``max_span`` words, or when passages make up more than ``max_share`` of
-    the document's words. Documents without passages are returned unchanged.
+    A passage goes when it has more than ``max_span`` words, when it is a whole item of two or more words, or when
+    passages make up more than ``max_share`` of the document's words. An item of one word is no evidence of copying,
+    so it goes only by that share. Documents without passages are returned unchanged.
     """
     own = {c: f"_own_{c}" for c in _RESULT.names}
     found = find_passages(docs.withColumnsRenamed(own), benchmark, width)
+    # Only whole items give passages of fewer than ``width`` words.
     covered = F.aggregate("spans", F.lit(0), lambda n, s: n + s["end"] - s["start"])
     gone = F.when(covered > max_share * F.col("n_words"), F.col("spans")).otherwise(
-        F.filter("spans", lambda s: s["end"] - s["start"] > max_span))
+        F.filter("spans", lambda s: (s["end"] - s["start"] > max_span) | (s["end"] - s["start"]).between(2, width - 1)))
     found = found.withColumn("_gone", gone)
     return found.select(*(
         _cut("text", "_gone").alias("text") if c == "text" else F.col(own.get(c, c)).alias(c) for c in docs.columns))

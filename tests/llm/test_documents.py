@@ -151,6 +151,15 @@ def test_passages_are_cut_out(spark):
     assert [out[i]["items"] for i in (1, 2, 3, 4)] == [3, 4, 5, 6]
 
 
+def test_short_items_found_whole_are_cut_out(spark):
+    words = [f"w{i}" for i in range(200)]
+    item = "What is seven times six? Answer"
+    docs = spark.createDataFrame([(1, " ".join([*words[:90], item, *words[90:]])), (2, " ".join([*words, "What is seven"]))], "doc_id long, text string")
+    bench = spark.createDataFrame([(1, item), (2, "w5")], "item_id long, text string")
+    out = {r.doc_id: r.text.split() for r in decontaminate.remove_passages(docs, bench).collect()}
+    assert out == {1: words, 2: [*words, "What", "is", "seven"]}
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     bench = spark.createDataFrame([], "item_id long, text string")
