@@ -283,9 +283,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
-    """One document of each group of near duplicates: the one with the smallest ``doc_id``.
+    """One row of each group of near duplicates: the one with the smallest ``doc_id``.
 
-    Rows that share this ``doc_id`` all stay; rows without a ``doc_id`` stay only if no other text is near.
+    Of rows that share this ``doc_id`` one stays. A row without a ``doc_id`` stays only if its group has no other
+    kind, and then as the only one.
     """
-    firsts = near_duplicates(docs, shingle_words).where("doc_id <=> component_id").select("doc_id").distinct()
-    return docs.join(firsts, docs["doc_id"].eqNullSafe(firsts["doc_id"]), "left_semi")
+    rows = land(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered_documents")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col("_row").alias("row"))
+    groups = near_duplicates(rows.select(place.alias("doc_id"), "text"), shingle_words)
+    firsts = groups.where("doc_id.row = component_id.row").select(F.col("doc_id.row").alias("_row"))
+    return rows.join(firsts, "_row", "left_semi").select(*docs.columns)

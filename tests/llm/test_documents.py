@@ -160,6 +160,14 @@ def test_short_items_found_whole_are_cut_out(spark):
     assert out == {1: words, 2: [*words, "What", "is", "seven"]}
 
 
+def test_one_row_of_each_group_stays(spark):
+    rng = random.Random(3)
+    a, b, c, d = (_text(rng, 80) for _ in range(4))
+    rows = [(1, a), (1, a), (2, a), (3, b), (None, b), (None, c), (None, c), (None, d), (1, d)]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect()), key=repr) == sorted([(1, a), (3, b), (None, c), (1, d)], key=repr)
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     bench = spark.createDataFrame([], "item_id long, text string")
