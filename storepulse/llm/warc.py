@@ -11,6 +11,7 @@ import hashlib
 import html
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -18,7 +19,9 @@ from pyspark.sql import DataFrame
 
 from storepulse.llm.html_text import INLINE
 
-_HIDDEN = re.compile(r"(?is)<(script|style|template|noscript|head)\b[^>]*>.*?(?:</\1\s*>|\Z)|<!--.*?(?:-->|\Z)")
+#: What a head holds besides its title are scripts, styles and tags without text, so the head's end isn't needed.
+_HIDDEN = re.compile(r"""(?isx)<(script|style|template|noscript)\b[^>]*>.*?(?:</\1\s*>|\Z)|<!--.*?(?:-->|\Z)
+    |<title\b[^>]*>.*?(?:</title\s*>|(?=</head\b|<body\b)|\Z)""")
 _INLINE_TAG = re.compile(rf"(?i)</?(?:{'|'.join(sorted(INLINE))})(?=[\s/>])[^<>]*>")
 _TAG = re.compile(r"<[a-zA-Z/!?][^<>]*(?:>|\Z)")
 _FIELDS = ("record_id", "refers_to", "warc_type", "target_uri", "date", "content_type", "block_digest",
@@ -31,7 +34,7 @@ def digest(data: bytes) -> str:
 
 
 def visible_text(page: str) -> str:
-    """All text of a page outside its head, scripts and styles; each run of white space becomes one space."""
+    """All text of a page outside its titles, scripts and styles; each run of white space becomes one space."""
     bare = _TAG.sub(" ", _INLINE_TAG.sub("", _HIDDEN.sub(" ", page)))
     return " ".join(html.unescape(bare).split())
 
@@ -45,6 +48,60 @@ def parse_response(block: bytes) -> tuple[str, list[tuple[str, str]], bytes]:
     return status, [(a.strip(), b.strip()) for a, colon, b in (x.partition(":") for x in lines) if colon], body
 
 
+def _unchunked(data: bytes) -> bytes:
+    """The content of a chunked body, as far as it goes; a body that doesn't start with a chunk is returned as it is."""
+    parts, at = [], 0
+    while size := re.compile(rb"[ \t]*([0-9a-fA-F]+)[ \t]*(?:;[^\r\n]*)?\r?\n").match(data, at):
+        length = int(size[1], 16)
+        if not length:
+            return b"".join(parts)
+        parts.append(data[size.end():size.end() + length])
+        at = size.end() + length
+        at += 2 if data[at:at + 2] == b"\r\n" else data[at:at + 1] == b"\n"
+    return b"".join(parts) if parts else data
+
+
+def _inflated(data: bytes, bits: int) -> bytes:
+    """All members of compressed data, up to where it is cut off."""
+    parts = []
+    while data:
+        member = zlib.decompressobj(bits)
+        try:
+            parts.append(member.decompress(data))
+        except zlib.error:
+            if not parts:
+                raise
+            break
+        data = member.unused_data
+    return b"".join(parts)
+
+
+def _decompressed(data: bytes, coding: str) -> bytes:
+    """The body before ``coding`` was applied; a body that isn't in this coding is returned as it is."""
+    try:
+        if coding in ("gzip", "x-gzip"):
+            return _inflated(data, 31)
+        if coding == "deflate":
+            try:
+                return _inflated(data, 15)
+            except zlib.error:
+                return _inflated(data, -15)
+        if coding in ("br", "zstd") and data:
+            return pa.CompressedInputStream(pa.BufferReader(data), {"br": "brotli"}.get(coding, coding)).read()
+    except (zlib.error, OSError):
+        pass
+    return data
+
+
+def decoded_body(headers: list[tuple[str, str]], body: bytes) -> bytes:
+    """The body without the transfer and content codings that its headers name, last applied first undone."""
+    for name in ("transfer-encoding", "content-encoding"):
+        codings = [x.strip().lower() for k, v in headers if k.lower() == name for x in v.split(",")]
+        for coding in reversed(codings):
+            body = _unchunked(body) if coding == "chunked" else _decompressed(body, coding)
+    return body
+
+
 def _record(kind: str, response: dict, content_type: str, block: bytes, payload_digest: str) -> dict:
     source = response["record_id"] or ""
     record_id = f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{source} {kind}')}>"
@@ -62,10 +119,11 @@ def derive(response: dict) -> list[dict]:
     status, headers, body = parse_response(response["block"] or b"")
     payload = digest(body)
     charset = re.search(r"(?i)charset=[\"']?([\w-]+)", dict((k.lower(), v) for k, v in headers).get("content-type", ""))
+    content = decoded_body(headers, body)
     try:
-        page = body.decode(charset[1] if charset else "utf-8", "replace")
+        page = content.decode(charset[1] if charset else "utf-8", "replace")
     except LookupError:
-        page = body.decode("utf-8", "replace")
+        page = content.decode("utf-8", "replace")
     text = visible_text(page).encode("utf-8", "replace")
     about = [("http-status", status), *((f"http-header-{k.lower()}", v) for k, v in headers),
              ("payload-digest", payload), ("payload-length", len(body)), ("text-length", len(text))]
@@ -79,7 +137,8 @@ def derive_records(responses: DataFrame) -> DataFrame:
 
     ``responses`` has the strings ``record_id``, ``target_uri`` and ``date`` and the binary ``block`` with the HTTP
     headers and body. ``record`` holds the whole record as bytes: written one after another, they are a WARC file. A
-    null block counts as empty, and null headers are left out. Repeated responses give repeated records.
+    null block counts as empty, and null headers are left out. Chunked and compressed bodies are decoded for the text;
+    the payload digest is that of the body as archived. Repeated responses give repeated records.
     """
     kinds = {"block": pa.binary(), "record": pa.binary()}
     schema = pa.schema([(x, kinds.get(x, pa.string())) for x in _FIELDS])

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
+import zlib
 
+import pyarrow as pa
 import pytest
 
 from storepulse.llm import html_text, url_filter, warc
@@ -89,6 +92,30 @@ def test_derived_records_keep_links_and_digests(records):
     assert len({r.record_id for r in rows}) == 6 and rows[5].block == b"just a body" and rows[3].block == b""
 
 
+def test_text_of_a_page_without_head_end():
+    assert warc.visible_text("<html><head><title>no</title><meta a=b><body><p>Words") == "Words"
+    assert warc.visible_text("<head><title>no</title><style>p{}</style><p>Words</p>") == "Words"
+    assert warc.visible_text("<head><title>no</head><body>Words") == "Words"
+
+
+@pytest.mark.parametrize("codings", ["gzip", "deflate", "br", "zstd", "chunked", "gzip chunked"])
+def test_coded_bodies_become_text(codings):
+    page = b"<p>Some words</p>" * 50
+    body = page
+    if "gzip" in codings:
+        body = gzip.compress(page[:300]) + gzip.compress(page[300:])
+    elif codings == "deflate":
+        body = zlib.compress(page)
+    elif codings in ("br", "zstd"):
+        body = pa.compress(page, {"br": "brotli"}.get(codings, codings), asbytes=True)
+    head = b"" if codings == "chunked" else f"Content-Encoding: {codings.split()[0]}\r\n".encode()
+    if "chunked" in codings:
+        head += b"Transfer-Encoding: chunked\r\n"
+        body = b"".join(b"%x\r\n%b\r\n" % (len(x), x) for x in (body[:40], body[40:])) + b"0\r\n\r\n"
+    _, text = warc.derive({"record_id": "a", "target_uri": None, "date": None, "block": b"HTTP/1.1 200 OK\r\n" + head + b"\r\n" + body})
+    assert text["block"].decode() == " ".join(["Some words"] * 50) and text["payload_digest"] == warc.digest(body)
+
+
 def test_records_are_valid_warc(records):
     for r in records[0]:
         head, _, rest = r.record.partition(b"\r\n\r\n")
