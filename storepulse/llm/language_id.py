@@ -104,13 +104,17 @@ def _document_frequencies(texts: DataFrame) -> tuple[np.ndarray, int]:
     return totals[:-1], int(totals[-1])
 
 
+def drawn(place: Column, wanted: int, n: int) -> Column:
+    """Whether a row is among about ``wanted`` of ``n``, by its 64-bit hash ``place``."""
+    return F.lit(True) if wanted >= n else place < F.lit((wanted << 64) // n - (1 << 63))
+
+
 def _sample(texts: DataFrame, languages: dict[str, int], max_texts: int) -> list[tuple[str, np.ndarray, np.ndarray]]:
     """Gram counts of about ``max_texts`` texts at most, chosen by hash, in equal numbers from each language."""
     each = max(max_texts // max(len(languages), 1), 1)
     chosen = F.lit(False)
     for language, n in languages.items():
-        chance = int(min(each / n, 1) * 1_000_000)
-        chosen |= (F.col("lang") == language) & (F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_000)) < chance)
+        chosen |= (F.col("lang") == language) & drawn(F.xxhash64("doc_id", "text"), each, n)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

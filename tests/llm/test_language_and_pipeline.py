@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from storepulse.llm import byte_bpe, language_id
@@ -42,6 +43,12 @@ def test_without_labels_or_with_one(spark, docs):
     assert language_id.fit_languages(docs.where("lang = 'de'")).predict("words") == ("de", 1.0)
 
 
+def test_sample_reaches_very_frequent_languages(spark):
+    rows = spark.range(20_000_000).select(F.xxhash64("id").alias("place"))
+    assert 5 < rows.where(language_id.drawn(F.col("place"), 1000, 1_000_000_001)).count() < 50
+    assert rows.limit(100).where(language_id.drawn(F.col("place"), 7, 7)).count() == 100
+
+
 def test_temperature_makes_scores_honest():
     rng = np.random.default_rng(0)
     targets = rng.integers(0, 2, 4000)
