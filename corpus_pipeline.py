@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from storepulse.llm import byte_bpe, decontaminate, language_id, line_dedup, simhash
 from storepulse.llm.tables import land, read_text_table
 
-#: Documents whose language is less certain than this are rejected; clean texts of a word or two reach about 0.4.
-MIN_LANGUAGE_SCORE = 0.35
+#: How far a language's score must lie above that of a blind guess, as a share of the way to certainty. With four
+#: languages the limit is 0.35; clean texts of a word or two reach about 0.4.
+MIN_LANGUAGE_GAIN = 2 / 15
 
 
 def _as_documents(docs: DataFrame, columns: list[str]) -> DataFrame:
@@ -22,11 +23,23 @@ def _as_documents(docs: DataFrame, columns: list[str]) -> DataFrame:
                          if c == "n_chars" else F.col(c) for c in columns))
 
 
+def min_language_score(n_languages: int) -> float:
+    """The score under which a document is rejected, when its language is one of ``n_languages``."""
+    return (1 + (n_languages - 1) * MIN_LANGUAGE_GAIN) / n_languages
+
+
 def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep documents written in one of the languages learned from the labelled ones."""
-    found = language_id.predict_languages(docs.withColumnsRenamed({"lang_pred": "_lang_pred", "score": "_score"}),
-                                          language_id.fit_languages(docs))
-    kept = found.where((F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= MIN_LANGUAGE_SCORE))
+    """Keep documents written in one of the languages learned from the labelled ones.
+
+    Without any label there is nothing to judge by, and all documents stay. With labels of a single language, every
+    text that has a letter stays.
+    """
+    model = language_id.fit_languages(docs)
+    if not model.languages:
+        return docs
+    found = language_id.predict_languages(docs.withColumnsRenamed({"lang_pred": "_lang_pred", "score": "_score"}), model)
+    kept = found.where((F.col("lang_pred") != language_id.UNKNOWN)
+                       & (F.col("score") >= min_language_score(len(model.languages))))
     return kept.drop("lang_pred", "score").withColumnsRenamed({"_lang_pred": "lang_pred", "_score": "score"})
 
 

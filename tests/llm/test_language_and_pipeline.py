@@ -49,6 +49,16 @@ def test_sample_reaches_very_frequent_languages(spark):
     assert rows.limit(100).where(language_id.drawn(F.col("place"), 7, 7)).count() == 100
 
 
+def test_documents_without_any_label_stay(spark, docs):
+    fresh = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert corpus_pipeline.identify_language(spark, fresh, "").count() == docs.count()
+
+
+def test_score_limit_follows_the_number_of_languages():
+    limits = [corpus_pipeline.min_language_score(n) for n in (1, 2, 4, 100)]
+    assert limits[0] == 1 and 0.5 < limits[1] < 0.6 and abs(limits[2] - 0.35) < 1e-9 and 0.01 < limits[3] < 0.2
+
+
 def test_temperature_makes_scores_honest():
     rng = np.random.default_rng(0)
     targets = rng.integers(0, 2, 4000)
