@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.column import Column
 
-from storepulse.llm import byte_bpe, decontaminate, host_quality, html_text, language_id, line_dedup, simhash, url_filter
+from storepulse.llm import (byte_bpe, compression_quality, decontaminate, host_quality, html_text, language_id, line_dedup, simhash,
+                            token_alignment, url_filter)
 from storepulse.llm.tables import read_text_table
 
 #: Host, path and verdict of the URL rules in production.
@@ -13,6 +15,11 @@ URL_RULES = (("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.
              ("org", "/fr/", "allow"))
 
 
+def _id_hash() -> Column:
+    """The CRC of the doc_id's text, which deals documents into training and held-out rows."""
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary"))
+
+
 def host_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Text signals, base verdict and final verdict of every document, with its host's failure rate."""
     return host_quality.quality_rules(read_text_table(spark, tables_dir, "documents"))
@@ -21,7 +28,7 @@ def host_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The predicted language of every document; a quarter of them is held out from training."""
     docs = read_text_table(spark, tables_dir, "documents")
-    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 4 == 2
+    held_out = _id_hash() % 4 == 2
     model = language_id.fit_languages(docs, usable=~held_out)
     found = language_id.predict_languages(docs.select("doc_id", "text"), model)
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
@@ -67,3 +74,18 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fingerprint of every document and the group of near duplicates it belongs to."""
     found = simhash.near_duplicates(read_text_table(spark, tables_dir, "documents"))
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def tokenizer_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of the byte-level and the piece tokenizer overlap in every document."""
+    found = token_alignment.align_tokens(read_text_table(spark, tables_dir, "documents"), token_alignment.read_tokenizers())
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    return found.withColumn("groups_sha256", digest).drop("groups")
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quality score of every document; a third of them is held out from training."""
+    docs, held_out = read_text_table(spark, tables_dir, "documents").select("doc_id", "text"), _id_hash() % 3 == 1
+    model = compression_quality.fit_quality(docs, read_text_table(spark, tables_dir, "labels"), usable=~held_out)
+    return compression_quality.score_quality(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
