@@ -35,7 +35,7 @@ from storepulse.llm.tables import land
 BYTE_LEVEL_FILE = "byte_bpe_50k.json"
 PIECE_FILE = "piece_bpe_32k.model"
 #: Texts are encoded and merged in batches of about so many characters.
-_BATCH_CHARS = 1_000_000
+_BATCH_CHARS = 500_000
 #: A longer document takes part in the merge as several stretches of so many tokens.
 _STRETCH = 512
 _COUNTS = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
@@ -138,7 +138,7 @@ class Tokens(NamedTuple):
 
     def pack(self) -> bytes:
         sizes = np.array([len(self.n_a), len(self.a), len(self.b)], np.int64).tobytes()
-        return zstandard.compress(sizes + b"".join(x.astype(np.uint32).tobytes() for x in (self.n_a, self.n_b, self.a, self.b)), 1)
+        return zstandard.compress(sizes + b"".join(x.astype(np.uint32).tobytes() for x in (self.n_a, self.n_b, self.a, self.b)), 3)
 
     @classmethod
     def unpack(cls, data: bytes) -> "Tokens":
@@ -303,7 +303,7 @@ def read_tokenizers(byte_level: str | None = None, pieces: str | None = None) ->
         return TokenizerPair(byte_level_ranks(byte_level or os.path.join(os.environ["TOKENIZER_DIR"], BYTE_LEVEL_FILE)), model.read())
 
 
-def align_tokens(docs: DataFrame, tokenizers: TokenizerPair, block_tokens: int = 4_000_000) -> DataFrame:
+def align_tokens(docs: DataFrame, tokenizers: TokenizerPair, block_tokens: int = 1_000_000) -> DataFrame:
     """How the tokens of both tokenizers lie over each other in every document.
 
     The byte-level tokenizer A reads a space and the text, as the piece model B puts a space before it. Returns for

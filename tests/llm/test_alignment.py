@@ -65,7 +65,7 @@ def test_alignment_equals_byte_ranges(spark):
     docs = spark.createDataFrame([(i, x, "own", 5) for i, x in texts.items()], "doc_id long, text string, groups string, block int")
     expected = _expected(texts)
     assert expected[6][0] == 0 and expected[5][0] > 0
-    for block_tokens in (4_000_000, 10):
+    for block_tokens in (1_000_000, 10):
         found = TA.align_tokens(docs, TA.read_tokenizers(), block_tokens=block_tokens).collect()
         assert {r[0]: tuple(r[1:]) for r in found} == expected
 
