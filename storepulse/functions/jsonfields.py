@@ -77,13 +77,23 @@ def with_fields(df: DataFrame, body: str, names: Iterable[str], prefix: str = "_
     )
 
 
+def top_level(body: Column) -> Column:
+    """The inside of a JSON object with text values left out and a zero for every nested object or array."""
+    plain = F.regexp_replace(body, r"(?s)\\.", "")
+    plain = F.regexp_replace(plain, r'("[^"]*"\s*:)|"[^"]*"', "$1")
+    inside = F.regexp_replace(plain, r"(?s)^\s*\{|\}\s*$", "")
+    depth = F.length(inside) - F.length(F.translate(inside, "{[", ""))
+    # Each pass replaces the innermost objects and arrays.
+    return F.aggregate(F.sequence(F.lit(0), depth), inside, lambda text, _: F.regexp_replace(text, r"[{\[][^{}\[\]]*[}\]]", "0"))
+
+
 def number_as_written(body: Column, name: str) -> Column:
     """Text of a numeric top-level field as it stands in the JSON text (``12.0`` stays ``12.0``).
 
     A VARIANT keeps a number's value but not its spelling. If the key is
     repeated the last one counts, as when parsing.
     """
-    return F.regexp_extract(body, rf'(?s).*"{name}"\s*:\s*(-?\d[\d.eE+-]*)', 1)
+    return F.regexp_extract(top_level(body), rf'(?s).*"{name}"\s*:\s*(-?\d[\d.eE+-]*)', 1)
 
 
 def text_of(raw: Column, kind: Column, written: Column | None = None) -> Column:

@@ -29,12 +29,17 @@ def normalize_weather(raw) -> "F.Column":
     return F.coalesce(F.try_element_at(mapping, F.lower(F.trim(raw))), F.lit("unknown"))
 
 
-def clean_weather(readings: DataFrame) -> DataFrame:
-    """Readings once per reading id with a parseable time and the house weather label."""
-    r = readings.dropDuplicates(["reading_id"]).withColumn("reading_time", parse_instant(F.col("event_ts")))
-    return r.where(F.col("reading_time").isNotNull()).select(
+def clean_weather(readings: DataFrame, keep_all: bool = False) -> DataFrame:
+    """Readings once per reading id with a parseable time and the house weather label.
+
+    With ``keep_all`` no row is left out, and ``_keep`` tells which have a time.
+    """
+    r = readings if keep_all else readings.dropDuplicates(["reading_id"])
+    r = r.withColumn("reading_time", parse_instant(F.col("event_ts"))).select(
         "reading_id", "reading_time", "store_id", "temperature", "humidity_pct", F.col("weather").alias("weather_raw"),
         normalize_weather(F.col("weather")).alias("weather_norm"))
+    timed = F.col("reading_time").isNotNull()
+    return r.withColumn("_keep", timed) if keep_all else r.where(timed)
 
 
 def clean_stock(ticks: DataFrame) -> DataFrame:

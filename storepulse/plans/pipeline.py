@@ -13,6 +13,7 @@ from datetime import datetime
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from storepulse.operators import feeds as FD
 from storepulse.operators import summaries as SM
@@ -23,7 +24,9 @@ from storepulse.plans.common import DEFAULT_AS_OF, table, transactions
 from storepulse.session import work_path
 from storepulse.sources.streams import read_stream, read_table_stream
 from storepulse.streaming import jobs as S
+from storepulse.streaming import live as L
 from storepulse.streaming import restated as RS
+from storepulse.streaming.landing import landing_report
 
 
 def _root(spark: SparkSession, name: str, out_dir: str | None) -> str:
@@ -73,20 +76,18 @@ def event_log_replay(spark: SparkSession, base: str, out_dir: str | None = None)
     return status.select("seq_no", "status", "field_count")
 
 
+def _ingest(spark: SparkSession, base: str, root: str) -> None:
+    """Stream the sales messages into the transactions table under ``root``."""
+    S.start_transactions(read_stream(spark, base, "sale_events"), table(spark, base, "products"), f"{root}/tx",
+                         f"{root}/_checkpoints/tx", spread=spark.sparkContext.defaultParallelism).awaitTermination()
+
+
 def sales_stream_ingest(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Stream the raw messages into the transactions table and return its rows."""
     root = _root(spark, "ingest", out_dir)
-    q = S.start_transactions(read_stream(spark, base, "sale_events"), table(spark, base, "products"),
-                             f"{root}/tx", f"{root}/_checkpoints/tx", spread=spark.sparkContext.defaultParallelism)
-    q.awaitTermination()
-    seen = dropped = 0
-    for progress in q.recentProgress:
-        m = progress.observedMetrics.get("ingest") if progress.observedMetrics else None
-        if m is not None:
-            seen, dropped = seen + (m["messages"] or 0), dropped + (m["dropped"] or 0)
-    spark.createDataFrame([(seen, dropped)], "distinct_messages bigint, dropped bigint").write.mode("overwrite").json(
-        f"{root}/ingest_report")
-    return spark.read.parquet(f"{root}/tx").select(*TX_COLUMNS)
+    _ingest(spark, base, root)
+    landing_report(spark, f"{root}/tx", S.TRANSACTIONS).write.mode("overwrite").json(f"{root}/ingest_report")
+    return spark.read.schema(S.TRANSACTIONS).parquet(f"{root}/tx").select(*TX_COLUMNS)
 
 
 def raw_event_archive(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
@@ -100,20 +101,21 @@ def raw_event_archive(spark: SparkSession, base: str, out_dir: str | None = None
 
 def _landed_stream(spark: SparkSession, base: str, root: str) -> DataFrame:
     """Stream the sales messages into the transactions table under ``root``, and stream that table."""
-    ingest = S.start_transactions(read_stream(spark, base, "sale_events"), table(spark, base, "products"),
-                                  f"{root}/tx", f"{root}/_checkpoints/tx", spread=spark.sparkContext.defaultParallelism)
-    ingest.awaitTermination()
-    return read_table_stream(spark, f"{root}/tx", spark.read.parquet(f"{root}/tx").schema)
+    _ingest(spark, base, root)
+    return read_table_stream(spark, f"{root}/tx", StructType.fromDDL(S.TRANSACTIONS))
+
+
+#: Live tiles are kept in units of a store's category.
+TILE_KEYS = ("store_id", "category")
 
 
 def _start_summary(tx: DataFrame, root: str):
-    return RS.start_window_table(tx, f"{root}/summary", f"{root}/_checkpoints/summary", SM.with_previous_and_rolling,
-                                 "window_end")
+    return L.start_window_table(tx, f"{root}/summary", f"{root}/_checkpoints/summary", SM.with_previous_and_rolling, "window_end")
 
 
 def _start_tiles(tx: DataFrame, root: str):
-    return RS.start_window_table(tx, f"{root}/tiles", f"{root}/_checkpoints/tiles",
-                                 lambda windows: SM.realtime_tiles(SM.with_previous_and_rolling(windows)), "tile_time")
+    return L.start_window_table(tx, f"{root}/tiles", f"{root}/_checkpoints/tiles",
+                                lambda windows: SM.realtime_tiles(SM.with_previous_and_rolling(windows)), "tile_time", TILE_KEYS)
 
 
 def _start_anomalies(tx: DataFrame, root: str):
@@ -132,7 +134,8 @@ def sales_stream_fanout(spark: SparkSession, base: str, out_dir: str | None = No
     for sink in [start(tx, root) for start in (_start_summary, _start_tiles, _start_anomalies)]:
         sink.awaitTermination()
     counts = [("transactions", spark.read.parquet(f"{root}/tx").count()),
-              *((name, RS.read_restated(spark, f"{root}/{name}").count()) for name in ("summary", "tiles"))]
+              *((name, L.read_live(spark, f"{root}/{name}", keys).count())
+                for name, keys in (("summary", SM.SUMMARY_KEYS), ("tiles", TILE_KEYS)))]
     return spark.createDataFrame(counts, "sink string, rows bigint")
 
 
@@ -145,7 +148,7 @@ def sales_window_summary_stream(spark: SparkSession, base: str, out_dir: str | N
     """The five-minute summary kept by the streaming job."""
     root = _root(spark, "summary", out_dir)
     _start_summary(_landed_stream(spark, base, root), root).awaitTermination()
-    return RS.read_restated(spark, f"{root}/summary").select(*SUMMARY_COLUMNS)
+    return L.read_live(spark, f"{root}/summary", SM.SUMMARY_KEYS).select(*SUMMARY_COLUMNS)
 
 
 def realtime_tiles(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
@@ -206,7 +209,7 @@ def weather_feed_clean(spark: SparkSession, base: str, out_dir: str | None = Non
     root = _root(spark, "weather", out_dir)
     q = S.start_weather_clean(read_stream(spark, base, "weather_events"), f"{root}/readings", f"{root}/_checkpoints")
     q.awaitTermination()
-    return spark.read.parquet(f"{root}/readings")
+    return spark.read.schema(S.READINGS).parquet(f"{root}/readings").drop("reading_date")
 
 
 def stock_feed_clean(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
@@ -214,7 +217,7 @@ def stock_feed_clean(spark: SparkSession, base: str, out_dir: str | None = None)
     root = _root(spark, "stock", out_dir)
     q = S.start_stock_clean(read_stream(spark, base, "stock_ticks"), f"{root}/ticks", f"{root}/_checkpoints")
     q.awaitTermination()
-    return spark.read.parquet(f"{root}/ticks")
+    return spark.read.schema(S.TICKS).parquet(f"{root}/ticks").drop("tick_date")
 
 
 def weather_as_of_join(spark: SparkSession, base: str) -> DataFrame:
@@ -223,22 +226,15 @@ def weather_as_of_join(spark: SparkSession, base: str) -> DataFrame:
 
 
 def weather_sales_correlation(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
-    """Correlation windows built from the three feeds read as streams; written as the correlation table.
-
-    The weather and stock streams land their cleaned tables first; the sales
-    stream then matches each micro-batch against them, and the windows are
-    aggregated from all matches into the correlation table.
-    """
+    """Correlation windows kept by a stream over the landed sales, weather readings and stock ticks."""
     root = _root(spark, "correlation", out_dir)
-    w = S.start_weather_clean(read_stream(spark, base, "weather_events"), f"{root}/readings", f"{root}/_cp/readings")
-    t = S.start_stock_clean(read_stream(spark, base, "stock_ticks"), f"{root}/ticks", f"{root}/_cp/ticks")
-    w.awaitTermination()
-    t.awaitTermination()
-    m = S.start_correlation_matches(read_stream(spark, base, "sale_events"), f"{root}/readings", f"{root}/ticks",
-                                    f"{root}/matches", f"{root}/_cp/matches")
-    m.awaitTermination()
-    FD.correlation_windows(spark.read.parquet(f"{root}/matches")).write.mode("overwrite").parquet(f"{root}/table")
-    return spark.read.parquet(f"{root}/table")
+    feeds = [S.start_correlation_sales(read_stream(spark, base, "sale_events"), f"{root}/sales", f"{root}/_cp/sales"),
+             S.start_weather_clean(read_stream(spark, base, "weather_events"), f"{root}/readings", f"{root}/_cp/readings"),
+             S.start_stock_clean(read_stream(spark, base, "stock_ticks"), f"{root}/ticks", f"{root}/_cp/ticks")]
+    for feed in feeds:
+        feed.awaitTermination()
+    L.start_correlation(spark, f"{root}/sales", f"{root}/readings", f"{root}/ticks", f"{root}/table", f"{root}/_cp/table").awaitTermination()
+    return L.read_live(spark, f"{root}/table", ("store_id",))
 
 
 def weather_sales_correlation_batch(spark: SparkSession, base: str) -> DataFrame:

@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from storepulse.operators.feeds import clean_stock, normalize_weather
+from storepulse.operators.feeds import clean_stock, clean_weather, correlation_sales
 from storepulse.operators.ingest import TX_COLUMNS, label_categories, parse_sales, transaction_columns
 from storepulse.operators.requests import alerts_from_slices, request_slices
-from storepulse.functions.times import parse_instant
+from storepulse.streaming.landing import start_landing
 
 
 def _start(df: DataFrame, path: str, checkpoint: str, available_now: bool, partition_by=None,
@@ -28,31 +28,40 @@ def _start(df: DataFrame, path: str, checkpoint: str, available_now: bool, parti
     return w.start(path)
 
 
-def transactions_stream(raw: DataFrame, products: DataFrame, dedup_delay: str = "1 day",
-                        spread: int | None = None) -> DataFrame:
-    """Streaming transactions from raw sales messages, deduplicated by sequence number.
-
-    Copies of a message share its arrival time, so deduplication state is
-    bounded by a watermark on arrival. Messages are parsed, deduplicated and
-    then filtered, so the filter is not pushed into the parse. Observed
-    metrics ``ingest`` report messages seen and kept per micro-batch.
-    ``spread`` hash-partitions each micro-batch by sequence number before
-    parsing (the deduplication needs that clustering anyway).
-    """
-    if spread:
-        raw = raw.repartition(spread, "seq_no")
-    typed = transaction_columns(parse_sales(raw)).withWatermark("enqueued_time", dedup_delay)
-    deduped = typed.dropDuplicatesWithinWatermark(["seq_no"])
-    observed = deduped.observe("ingest", F.count(F.lit(1)).alias("messages"), F.count_if(~F.col("_keep")).alias("dropped"))
-    tx = observed.where(F.col("_keep")).drop("_keep")
-    return label_categories(tx, products).select(*TX_COLUMNS).withColumn("event_date", F.to_date("event_time"))
+#: The landed transactions table, whose folders name the micro-batch and the event date.
+TRANSACTIONS = ("seq_no bigint, event_time timestamp, store_id string, product_id string, units_sold bigint, unit_price double, "
+                "revenue double, temperature double, weather string, holiday bigint, category string, enqueued_time timestamp, "
+                "ingest_lag_seconds bigint, event_date date")
+#: Sales as the weather and stock correlation uses them; unlike a transaction they need no product.
+SALES = ("seq_no bigint, store_id string, sale_time timestamp, units_sold bigint, unit_price double, revenue double, "
+         "sale_date date")
+READINGS = ("reading_id bigint, reading_time timestamp, store_id string, temperature double, humidity_pct double, "
+            "weather_raw string, weather_norm string, reading_date date")
+TICKS = "tick_id bigint, tick_time timestamp, stock_symbol string, stock_price double, tick_date date"
 
 
 def start_transactions(raw: DataFrame, products: DataFrame, table_dir: str, checkpoint: str,
                        available_now: bool = True, spread: int | None = None) -> StreamingQuery:
-    """Append transactions to ``table_dir`` partitioned by event date."""
-    return _start(transactions_stream(raw, products, spread=spread), table_dir, checkpoint, available_now,
-                  ["event_date"])
+    """Append transactions to ``table_dir`` partitioned by event date, each sequence number once.
+
+    ``spread`` hash-partitions each micro-batch by sequence number before parsing (the deduplication needs that
+    clustering anyway).
+    """
+    def parse(messages: DataFrame) -> DataFrame:
+        return transaction_columns(parse_sales(messages.repartition(spread, "seq_no") if spread else messages))
+
+    def finish(tx: DataFrame) -> DataFrame:
+        return label_categories(tx, products).select(*TX_COLUMNS).withColumn("event_date", F.to_date("event_time"))
+
+    return start_landing(raw, "seq_no", parse, table_dir, checkpoint, "event_date", finish, available_now)
+
+
+def start_correlation_sales(raw: DataFrame, table_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Append the sales that the weather and stock correlation uses, each sequence number once."""
+    def parse(messages: DataFrame) -> DataFrame:
+        return correlation_sales(messages).drop("enqueued_time").withColumn("sale_date", F.to_date("sale_time"))
+
+    return start_landing(raw, "seq_no", parse, table_dir, checkpoint, "sale_date", available_now=available_now)
 
 
 def start_archive(raw: DataFrame, archive_dir: str, checkpoint: str, available_now: bool = True,
@@ -62,20 +71,18 @@ def start_archive(raw: DataFrame, archive_dir: str, checkpoint: str, available_n
     return _start(out, archive_dir, checkpoint, available_now, ["archive_date", "archive_hour"], processing_time=flush)
 
 
-def start_weather_clean(readings: DataFrame, table_dir: str, checkpoint: str, available_now: bool = True,
-                        dedup_delay: str = "1 day") -> StreamingQuery:
+def start_weather_clean(readings: DataFrame, table_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Cleaned weather readings: parseable time, one row per reading id, house labels."""
-    r = (readings.withWatermark("enqueued_time", dedup_delay).dropDuplicatesWithinWatermark(["reading_id"])
-                 .withColumn("reading_time", parse_instant(F.col("event_ts")))
-                 .where(F.col("reading_time").isNotNull())
-                 .select("reading_id", "reading_time", "store_id", "temperature", "humidity_pct",
-                         F.col("weather").alias("weather_raw"), normalize_weather(F.col("weather")).alias("weather_norm")))
-    return _start(r, table_dir, checkpoint, available_now)
+    def parse(rows: DataFrame) -> DataFrame:
+        return clean_weather(rows, keep_all=True).withColumn("reading_date", F.to_date("reading_time"))
+
+    return start_landing(readings, "reading_id", parse, table_dir, checkpoint, "reading_date", available_now=available_now)
 
 
 def start_stock_clean(ticks: DataFrame, table_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Cleaned stock ticks with a time and a price."""
-    return _start(clean_stock(ticks), table_dir, checkpoint, available_now)
+    return _start(clean_stock(ticks).withColumn("tick_date", F.to_date("tick_time")), table_dir, checkpoint, available_now,
+                  ["tick_date"])
 
 
 def start_request_slices(requests: DataFrame, table_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -98,27 +105,3 @@ def read_request_alerts(spark: SparkSession, table_dir: str) -> DataFrame:
     except AnalysisException:
         slices = spark.createDataFrame([], "slice timestamp, requests bigint, duration_ms double, timed bigint, failures bigint")
     return alerts_from_slices(slices)
-
-
-def start_correlation_matches(sales: DataFrame, readings_dir: str, ticks_dir: str, matches_dir: str, checkpoint: str,
-                              available_now: bool = True, dedup_delay: str = "1 day") -> StreamingQuery:
-    """Match each micro-batch of sales to the landed weather readings and stock ticks.
-
-    Each batch's (sale, label) rows go to a folder named by the batch id, so
-    a replayed batch overwrites instead of duplicating. Readings and ticks
-    must have landed through the sales' 15-minute horizon, which holds when
-    the feed streams run ahead of this one (as in a bounded replay).
-    """
-    from storepulse.operators.feeds import correlation_readings, correlation_sales, sale_feed_matches
-
-    spark = sales.sparkSession
-    parsed = (correlation_sales(sales).withWatermark("enqueued_time", dedup_delay)
-              .dropDuplicatesWithinWatermark(["seq_no"]).where(F.col("_keep")).drop("_keep", "enqueued_time"))
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        readings = correlation_readings(spark.read.parquet(readings_dir))
-        ticks = spark.read.parquet(ticks_dir)
-        sale_feed_matches(batch, readings, ticks).write.mode("overwrite").parquet(f"{matches_dir}/batch={batch_id}")
-
-    return (parsed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch)
-            .trigger(**({"availableNow": True} if available_now else {"processingTime": "1 minute"})).start())

@@ -16,8 +16,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from storepulse.operators import summaries as SM
-
 
 def _days(df: DataFrame, day: Column | str) -> set[date]:
     return {r[0] for r in df.select(F.col(day) if isinstance(day, str) else day).distinct().collect() if r[0]}
@@ -48,30 +46,6 @@ def _run(stream: DataFrame, write: Callable[[DataFrame, int], None], checkpoint:
             .trigger(**({"availableNow": True} if available_now else {"processingTime": "30 seconds"})).start())
 
 
-def start_window_table(tx: DataFrame, table_dir: str, checkpoint: str, build: Callable[[DataFrame], DataFrame],
-                       end: str, available_now: bool = True) -> StreamingQuery:
-    """Keep a table made by ``build`` from five-minute windows; ``end`` names its column with the window's end.
-
-    Each micro-batch adds partial sums of its sales. Windows are merged from the parts of all batches, so every
-    sale counts, however late. A changed day also restates the next one, whose first windows look back at it.
-    """
-    spark = tx.sparkSession
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        part = f"{table_dir}/parts/batch={batch_id}"
-        SM.window_parts(batch).withColumn("window_date", F.to_date("window_start")).write.mode("overwrite").partitionBy(
-            "window_date").parquet(part)
-        touched = _days(spark.read.parquet(part), "window_date")
-        changed = touched | {d + timedelta(1) for d in touched}
-        needed = changed | {d - timedelta(1) for d in touched}
-        windows = SM.merge_parts(spark.read.parquet(f"{table_dir}/parts").where(F.col("window_date").isin(*needed)))
-        _restate(spark, build(windows), F.to_date(F.col(end) - F.expr("INTERVAL 5 MINUTES")), changed, table_dir, batch_id)
-
-    return _run(tx, write, checkpoint, available_now)
-
-
 def start_alert_table(tx: DataFrame, tx_dir: str, table_dir: str, checkpoint: str,
                       detect: Callable[[DataFrame], DataFrame], time: str, available_now: bool = True) -> StreamingQuery:
     """Keep a table of alerts that ``detect`` finds in the landed sales; ``time`` names the alert's time column.

@@ -19,8 +19,8 @@ def test_knn_matches_brute_force_with_ties(spark):
     rnd = random.Random(7)
     train = [(i, float(rnd.randint(0, 3)), float(rnd.randint(0, 3)), float(i % 11)) for i in range(300)]
     test = [(1000 + i, float(rnd.randint(0, 3)), float(rnd.randint(0, 3))) for i in range(40)]
-    tr = spark.createDataFrame(train, "seq_no long, a double, b double, y double")
-    te = spark.createDataFrame(test, "seq_no long, a double, b double")
+    rows = spark.createDataFrame(train + [(*t, None) for t in test], "seq_no long, a double, b double, y double")
+    tr, te = rows.where("seq_no < 1000"), rows.where("seq_no >= 1000")  # both sides come from one table
     got = {r.seq_no: r.prediction for r in knn_regress(tr, te, ["a", "b"], "y", k=5, chunk_rows=70, test_rows=15).collect()}
     for key, a, b in test:
         best = sorted(((a - x) ** 2 + (b - z) ** 2, s, y) for s, x, z, y in train)[:5]

@@ -271,8 +271,9 @@ def test_ids_stay_as_written_and_repeated_keys_take_the_last_value(spark, data_r
     products = read_table(spark, f"{data_root}/sf0.001", "products")
     # Made-up messages with numeric ids and with a key given twice.
     body = '{"timestamp": "2026-02-10T10:00:00Z", "store_id": %s, "product_id": %s, "quantity": 1, "price": 2.0%s}'
-    bodies = [body % ("12.0", "7.50", ""), body % ("12", '"P1"', ', "store_id": 1e2'), body % ("true", "-3", "")]
+    bodies = [body % ("12.0", "7.50", ""), body % ("12", '"P1"', ', "store_id": 1e2'), body % ("true", "-3", ""),
+              body % ("12.0", "3", ', "more": {"store_id": 7, "list": [{"store_id": 1}]}, "note": "{ \\"store_id\\": 8"')]
     events = spark.createDataFrame([(i, 0, dt.datetime(2026, 2, 10, 10, 1), b) for i, b in enumerate(bodies)],
                                    "seq_no bigint, partition_id int, enqueued_time timestamp, body string")
     got = {r.seq_no: (r.store_id, r.product_id) for r in sales_transactions(events, products).collect()}
-    assert got == {0: ("12.0", "7.50"), 1: ("1e2", "P1"), 2: ("True", "-3")}
+    assert got == {0: ("12.0", "7.50"), 1: ("1e2", "P1"), 2: ("True", "-3"), 3: ("12.0", "3")}

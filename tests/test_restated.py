@@ -12,7 +12,7 @@ from storepulse.operators import summaries as SM
 from storepulse.operators.requests import request_alerts
 from storepulse.session import work_path
 from storepulse.sources.streams import read_table_stream
-from storepulse.streaming import jobs, restated
+from storepulse.streaming import jobs, live, restated
 
 START = dt.datetime(2026, 2, 1, 22, 0)
 
@@ -36,7 +36,7 @@ def arrivals(spark):
     return df.withColumn("event_date", F.to_date("event_time"))
 
 
-def _feed(spark, arrivals, start, check):
+def _feed(spark, arrivals, start, check, read=restated.read_restated):
     """Append a delivery to the sales table, run the stream, stop it, and compare; three times."""
     root = work_path(spark, "restated")
     for step in range(3):
@@ -45,14 +45,18 @@ def _feed(spark, arrivals, start, check):
         tx = read_table_stream(spark, f"{root}/tx", arrivals.schema)
         for _ in range(1 + (step == 1)):  # a run without new sales changes nothing
             start(tx, root).awaitTermination()
-        check(spark.read.parquet(f"{root}/tx"), restated.read_restated(spark, f"{root}/out"))
+        check(spark.read.parquet(f"{root}/tx"), read(spark, f"{root}/out"))
 
 
-def test_summary_equals_batch_after_each_restart(spark, arrivals):
+@pytest.mark.parametrize("keys, build, end", [
+    (SM.SUMMARY_KEYS, SM.with_previous_and_rolling, "window_end"),
+    (("store_id", "category"), lambda w: SM.realtime_tiles(SM.with_previous_and_rolling(w)), "tile_time")])
+def test_window_tables_equal_batch_after_each_restart(spark, arrivals, keys, build, end):
     def start(tx, root):
-        return restated.start_window_table(tx, f"{root}/out", f"{root}/cp", SM.with_previous_and_rolling, "window_end")
+        return live.start_window_table(tx, f"{root}/out", f"{root}/cp", build, end, keys)
 
-    _feed(spark, arrivals, start, lambda tx, out: _same(SM.sales_window_summary(tx), out))
+    _feed(spark, arrivals, start, lambda tx, out: _same(build(SM.five_minute_windows(tx)), out),
+          lambda spark, path: live.read_live(spark, path, keys))
 
 
 def test_alerts_equal_batch_after_each_restart(spark, arrivals):
