@@ -1,20 +1,23 @@
-"""Table maintenance on date-partitioned Parquet tables.
+"""Table maintenance on date-partitioned catalog tables.
 
-Row-level changes are expressed as DataFrame rewrites; partition-level
-changes replace whole date partitions with Spark's overwrite of that
-partition's folder, so a partition left without rows ends up empty rather
-than stale.
+Row-level changes are expressed as DataFrame rewrites of the partitions they
+touch. New rows go to a fresh folder; then the catalog moves each partition
+there, so readers see a day's old or new rows, never a mix, and a day left
+without rows is dropped.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date, datetime
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storepulse.operators.ranking import with_row_index
+from storepulse.sources.folders import names_in
 
 
 def rewrite_lags(tx: DataFrame, low: int = 0, high: int = 10, modulus: int = 5) -> DataFrame:
@@ -67,20 +70,34 @@ def downsample_report(tagged: DataFrame) -> DataFrame:
                    F.coalesce(F.sum(F.when(F.col("_keep"), F.col("revenue"))), F.lit(0.0)).alias("revenue_kept")))
 
 
-def write_partitioned(df: DataFrame, path: str, column: str) -> None:
-    """Write a table partitioned by ``column`` (replacing what is there)."""
-    df.write.mode("overwrite").partitionBy(column).parquet(path)
+@contextmanager
+def maintained_table(rows: DataFrame, column: str, folder: str) -> Iterator[str]:
+    """The name of a catalog table of ``rows`` partitioned by ``column``, which leaves the catalog at the end."""
+    name = f"maintained_{uuid4().hex[:12]}"
+    rows.write.partitionBy(column).format("parquet").option("path", folder).saveAsTable(name)
+    try:
+        yield name
+    finally:
+        rows.sparkSession.sql(f"DROP TABLE IF EXISTS {name}")
 
 
-def replace_partitions(spark: SparkSession, path: str, column: str, rows: DataFrame, values: Sequence) -> None:
-    """Replace the partitions ``column = v`` for each v in ``values`` with ``rows`` of that value.
+def swap_partitions(name: str, column: str, rows: DataFrame, values: Sequence, folder: str) -> None:
+    """Make ``rows`` the new content of the partitions ``column = v`` of a catalog table, for each v in ``values``.
 
-    Each chosen partition folder is overwritten by Spark, so a value without
-    rows ends up with an empty partition; other partitions are untouched.
+    The rows are written to ``folder``, which must be new, and may come from the table itself. Values without rows
+    lose their partition; other partitions are untouched.
     """
+    spark = rows.sparkSession
+    rows.where(F.col(column).isin(*values)).write.partitionBy(column).parquet(folder)
+    written = set(names_in(spark, folder))
     for v in values:
-        part = rows.where(F.col(column) == F.lit(v)).drop(column)
-        part.write.mode("overwrite").parquet(f"{path}/{column}={v}")
+        spec = f"PARTITION ({column}='{v}')"
+        if f"{column}={v}" in written:
+            spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {spec}")
+            spark.sql(f"ALTER TABLE {name} {spec} SET LOCATION '{folder}/{column}={v}'")
+        else:
+            spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {spec}")
+    spark.catalog.refreshTable(name)
 
 
 def drop_partitions_before(spark: SparkSession, name: str, column: str, day: date) -> None:

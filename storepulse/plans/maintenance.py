@@ -20,57 +20,70 @@ from storepulse.plans.common import DEFAULT_AS_OF, table, transactions
 from storepulse.session import work_path
 
 
-def _landed_tx(spark: SparkSession, base: str, root: str) -> str:
-    path = f"{root}/tx"
-    MT.write_partitioned(transactions(spark, base).withColumn("event_date", F.to_date("event_time")), path, "event_date")
-    return path
+def _maintained_transactions(spark: SparkSession, base: str, root: str):
+    """The transactions as a catalog table of their own, for the length of a job."""
+    return MT.maintained_table(transactions(spark, base).withColumn("event_date", F.to_date("event_time")), "event_date", f"{root}/tx")
+
+
+def _days_where(rows: DataFrame, changed) -> list[date]:
+    return [r[0] for r in rows.where(changed).select("event_date").distinct().collect()]
 
 
 def conditional_update(spark: SparkSession, base: str) -> DataFrame:
     """Rewrite implausible ingest lags in the transactions table; report old and new lag per sale."""
     root = work_path(spark, "lag_rewrite")
-    src = spark.read.parquet(_landed_tx(spark, base, root))
-    rewritten = MT.rewrite_lags(src)
-    (rewritten.drop("ingest_lag_seconds", "old_lag").withColumnRenamed("new_lag", "ingest_lag_seconds")
-              .write.mode("overwrite").partitionBy("event_date").parquet(f"{root}/tx_rewritten"))
-    return rewritten.select("seq_no", "old_lag", "new_lag")
+    with _maintained_transactions(spark, base, root) as name:
+        rewrite_lags(spark, name, f"{root}/rewritten")
+    return MT.rewrite_lags(spark.read.parquet(f"{root}/tx")).select("seq_no", "old_lag", "new_lag")
+
+
+def rewrite_lags(spark: SparkSession, name: str, folder: str) -> None:
+    """Rewrite the days of a transactions table that have implausible ingest lags."""
+    rows = MT.rewrite_lags(spark.table(name))
+    changed = _days_where(rows, F.col("old_lag") != F.col("new_lag"))
+    MT.swap_partitions(name, "event_date", rows.withColumn("ingest_lag_seconds", F.col("new_lag")).drop("old_lag", "new_lag"),
+                       changed, folder)
 
 
 def delete_where_not_in(spark: SparkSession, base: str, day: date = date(2026, 2, 14), revenue_cap: float = 5.0,
                         price_floor: float = 4.0) -> DataFrame:
     """Delete a day's small single-unit sales unless their product is listed; report the deleted rows."""
     root = work_path(spark, "delete_not_in")
-    src = spark.read.parquet(_landed_tx(spark, base, root))
-    tagged = MT.deletable(src, table(spark, base, "products"), day, revenue_cap, price_floor).checkpoint(eager=True)
-    tagged.where(~F.col("_delete")).drop("_delete").write.mode("overwrite").partitionBy("event_date").parquet(
-        f"{root}/tx_after")
-    deleted = tagged.where("_delete").select("seq_no", "product_id", "revenue")
+    with _maintained_transactions(spark, base, root) as name:
+        deleted = delete_small_sales(spark, name, table(spark, base, "products"), day, revenue_cap, price_floor, f"{root}/rest")
     spark.createDataFrame([(deleted.count(),)], "deleted bigint").write.mode("overwrite").json(f"{root}/report")
     return deleted
 
 
+def delete_small_sales(spark: SparkSession, name: str, products: DataFrame, day: date, revenue_cap: float, price_floor: float,
+                       folder: str) -> DataFrame:
+    """Delete from a transactions table, of which only the partition of ``day`` is read and written."""
+    rows = spark.table(name).where(F.col("event_date") == F.lit(day))
+    tagged = MT.deletable(rows, products, day, revenue_cap, price_floor).checkpoint()
+    MT.swap_partitions(name, "event_date", tagged.where(~F.col("_delete")).drop("_delete"), [day], folder)
+    return tagged.where("_delete").select("seq_no", "product_id", "revenue")
+
+
 def downsample_days(spark: SparkSession, base: str) -> DataFrame:
     """Trim days above the mean daily revenue to their earliest-ingested share; replace those partitions."""
     root = work_path(spark, "downsample")
-    path = _landed_tx(spark, base, root)
-    tagged = MT.downsample_plan(spark.read.parquet(path)).checkpoint(eager=True)
-    report = MT.downsample_report(tagged).checkpoint(eager=True)
-    affected = [r["sale_date"] for r in report.where(F.col("rows_kept") < F.col("rows_before")).select("sale_date").collect()]
-    MT.replace_partitions(spark, path, "event_date", tagged.where("_keep").drop("_keep", "sale_date"), affected)
+    with _maintained_transactions(spark, base, root) as name:
+        tagged = MT.downsample_plan(spark.table(name)).checkpoint()
+        report = MT.downsample_report(tagged).checkpoint()
+        trimmed = [r["sale_date"] for r in report.where("rows_kept < rows_before").select("sale_date").collect()]
+        MT.swap_partitions(name, "event_date", tagged.where("_keep").drop("_keep", "sale_date"), trimmed, f"{root}/trimmed")
     return report
 
 
 def replace_days(spark: SparkSession, base: str,
                  days=(date(2026, 2, 26), date(2026, 2, 27), date(2026, 2, 28))) -> DataFrame:
-    """Restate whole days: overwrite only the chosen date partitions with recomputed rows."""
+    """Restate whole days: replace only the chosen date partitions with recomputed rows."""
     root = work_path(spark, "replace_days")
-    path = _landed_tx(spark, base, root)
-    current = spark.read.parquet(path)
-    reload = (current.where(F.col("event_date").isin(*[F.lit(d) for d in days]))
-                     .withColumn("revenue", F.round(F.col("units_sold") * F.col("unit_price"), 2))).checkpoint(eager=True)
-    MT.replace_partitions(spark, path, "event_date", reload, days)
-    return spark.read.parquet(path).select("seq_no", "event_time", "store_id", "product_id", "units_sold", "unit_price",
-                                           "revenue", "category")
+    with _maintained_transactions(spark, base, root) as name:
+        reload = spark.table(name).withColumn("revenue", F.round(F.col("units_sold") * F.col("unit_price"), 2))
+        MT.swap_partitions(name, "event_date", reload, days, f"{root}/reloaded")
+        return spark.table(name).select("seq_no", "event_time", "store_id", "product_id", "units_sold", "unit_price", "revenue",
+                                        "category").checkpoint()
 
 
 def retention_purge(spark: SparkSession, base: str, as_of: datetime = DEFAULT_AS_OF, forecast_days: int = 7,
@@ -88,6 +101,7 @@ def retention_purge(spark: SparkSession, base: str, as_of: datetime = DEFAULT_AS
         expired = F.coalesce(F.col(instant or day) < F.lit(cutoff).cast("timestamp"), F.lit(False))
         split = MT.expired_split(spark.table(live), expired).select(F.lit(name).alias("table_name"), "*").checkpoint()
         MT.purge_expired(spark, live, day, cutoff, instant)
+        spark.sql(f"DROP TABLE {live}")
         counts = split if counts is None else counts.union(split)
     counts.write.mode("overwrite").json(f"{root}/purge_log")
     return counts

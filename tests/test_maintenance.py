@@ -70,3 +70,21 @@ def test_purge_keeps_what_is_not_older_than_the_cutoff(spark):
     assert sorted(r.id for r in spark.table("purge_test").collect()) == [6, 7, 8, 9, 10, 11, 99]
     days = {r[0] for r in spark.sql("SHOW PARTITIONS purge_test").collect()}
     assert "day=2026-01-01" not in days and "day=2026-01-02" in days
+
+
+def test_changes_reach_the_live_table(spark, tmp_path):
+    """Readers of the catalog table find new rows in changed days, old rows elsewhere, and no emptied day."""
+    start = dt.datetime(2026, 2, 14, 9)
+    # Made-up sales of three days; the first day has only a small sale, the last one an implausible lag.
+    rows = [(1, start, "P1", 1, 2.0, 3), (2, start + dt.timedelta(days=1), "P1", 5, 2.0, 4), (3, start + dt.timedelta(days=2), "P1", 1, 2.0, -7)]
+    tx = spark.createDataFrame(rows, "seq_no long, event_time timestamp, product_id string, units_sold long, revenue double, "
+                                     "ingest_lag_seconds long").withColumn("event_date", F.to_date("event_time"))
+    listed = spark.createDataFrame([("P9", 10.0)], "product_id string, base_price double")
+    with MT.maintained_table(tx, "event_date", f"{tmp_path}/tx") as name:
+        P.rewrite_lags(spark, name, f"{tmp_path}/lags")
+        assert {r.seq_no: r.ingest_lag_seconds for r in spark.table(name).collect()} == {1: 3, 2: 4, 3: 3}
+        gone = P.delete_small_sales(spark, name, listed, start.date(), 5.0, 4.0, f"{tmp_path}/rest")
+        assert [r.seq_no for r in gone.collect()] == [1]
+        assert sorted(r.seq_no for r in spark.table(name).collect()) == [2, 3]
+        assert [r[0] for r in spark.sql(f"SHOW PARTITIONS {name}").collect()] == ["event_date=2026-02-15", "event_date=2026-02-16"]
+    assert not spark.catalog.tableExists(name)
