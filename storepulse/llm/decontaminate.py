@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
-from storepulse.llm.tables import land
+from storepulse.llm.tables import free_name, land
 
 #: Word characters are 0-9, a-z after lower-casing, and everything outside ASCII; the rest parts words.
 _WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if b > 127 or 48 <= b <= 57 or 97 <= b <= 122 else 32
@@ -48,6 +48,8 @@ class PassageAutomaton:
         self.longest, self.link = [0], [-1]
         self.windows: dict[int, dict[int, set[str]]] = defaultdict(lambda: defaultdict(set))
         self.shortest = width
+        #: For each state the nearest one along the suffix links, itself included, at which a window ends.
+        self.near: list[int] = []
         self._items: list[tuple[str | None, list[int], bool]] = []
 
     def add(self, item: str | None, words: list[bytes], whole: bool = True) -> None:
@@ -98,10 +100,14 @@ class PassageAutomaton:
             for i, word in enumerate(ids):
                 state = self.steps[state][word]
                 if i + 1 >= size:
-                    found = self.windows[self._of_length(state, size)][size]
+                    state = self._of_length(state, size)
+                    found = self.windows[state][size]
                     if item is not None:
                         found.add(item)
         self.windows = {s: {n: frozenset(x) for n, x in sizes.items()} for s, sizes in self.windows.items()}
+        self.near = [0] * len(self.longest)
+        for state in sorted(range(1, len(self.longest)), key=self.longest.__getitem__):
+            self.near[state] = state if state in self.windows else self.near[self.link[state]]
         self._items = []
         return self
 
@@ -124,7 +130,7 @@ class PassageAutomaton:
 
     def _run(self, ids: list[int], at: int, spans: list[tuple[int, int]], items: set[str]) -> None:
         """Follow a run of known words, which starts at word ``at`` of the text."""
-        steps, longest, link, windows = self.steps, self.longest, self.link, self.windows
+        steps, longest, link, windows, near = self.steps, self.longest, self.link, self.windows, self.near
         state = length = 0
         for end, word in enumerate(ids, at + 1):
             while state and word not in steps[state]:
@@ -133,16 +139,16 @@ class PassageAutomaton:
             if word in steps[state]:
                 state = steps[state][word]
                 length += 1
-            suffix = state
+            suffix = near[state]
             while suffix > 0 and length >= self.shortest:
-                for size, names in windows.get(suffix, {}).items():
+                for size, names in windows[suffix].items():
                     if size <= length:
                         items |= names
                         start = end - size
                         while spans and spans[-1][1] >= start:
                             start = min(start, spans.pop()[0])
                         spans.append((start, end))
-                suffix = link[suffix]
+                suffix = near[link[suffix]]
 
 
 def _automata(benchmark: DataFrame, width: int, max_words: int) -> Iterator[PassageAutomaton]:
@@ -227,19 +233,20 @@ def _cut(text, spans):
 
 
 def remove_passages(docs: DataFrame, benchmark: DataFrame, width: int = 10, max_span: int = 9,
-                    max_share: float = 0.5) -> DataFrame:
+                    max_share: float = 0.5, min_item: int = 5) -> DataFrame:
     """``docs`` with benchmark passages cut out of ``text``.
 
-    A passage goes when it has more than ``max_span`` words, when it is a whole item of two or more words, or when
-    passages make up more than ``max_share`` of the document's words. An item of one word is no evidence of copying,
-    so it goes only by that share. Documents without passages are returned unchanged.
+    A passage goes when it has more than ``max_span`` words, when it is a whole item of at least ``min_item`` words, or
+    when passages make up more than ``max_share`` of the document's words. Shorter items are phrases that any text may
+    contain, no evidence of copying, so they go only by that share. Documents without passages are returned unchanged.
     """
-    own = {c: f"_own_{c}" for c in _RESULT.names}
+    own = {c: free_name(docs, f"_own_{c}") for c in _RESULT.names}
     found = find_passages(docs.withColumnsRenamed(own), benchmark, width)
     # Only whole items give passages of fewer than ``width`` words.
     covered = F.aggregate("spans", F.lit(0), lambda n, s: n + s["end"] - s["start"])
     gone = F.when(covered > max_share * F.col("n_words"), F.col("spans")).otherwise(
-        F.filter("spans", lambda s: (s["end"] - s["start"] > max_span) | (s["end"] - s["start"]).between(2, width - 1)))
-    found = found.withColumn("_gone", gone)
+        F.filter("spans", lambda s: (s["end"] - s["start"] > max_span) | (s["end"] - s["start"]).between(min_item, width - 1)))
+    cut = free_name(found, "_gone")
+    found = found.withColumn(cut, gone)
     return found.select(*(
-        _cut("text", "_gone").alias("text") if c == "text" else F.col(own.get(c, c)).alias(c) for c in docs.columns))
+        _cut("text", cut).alias("text") if c == "text" else F.col(own.get(c, c)).alias(c) for c in docs.columns))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -19,16 +19,21 @@ from pyspark.sql import DataFrame
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("""a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr q rp rt
-    ruby s samp small span strike strong sub sup time tt u var wbr""".split())
+    ruby s samp small span strike strong sub sup time tt u var wbr
+    math menclose mfrac mi mn mo mover mpadded mphantom mroot mrow ms mspace msqrt mstyle msub msubsup msup mtext munder
+    munderover semantics""".split())
 #: Elements whose content is never part of the running text.
-NO_TEXT = frozenset("""audio button canvas datalist head iframe math noscript object script select style svg template
+NO_TEXT = frozenset("""annotation annotation-xml audio button canvas datalist head iframe noscript object script select style svg template
     textarea title video""".split())
 LEFT_OUT = frozenset("aside dialog footer form menu nav".split())
 _IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 _ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split())
-_HINTS = re.compile(r"""(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|
-    login|menu|modal|nav\w*|newsletter|notices?|popup|promo\w*|related|respond|share|sharing|sidebar|social|sponsor\w*|
-    subscribe|toolbar|widget)(?:$|[\s_-])""", re.X | re.I)
+_BESIDE = r"""(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|login|menu|modal|nav\w*|newsletter|
+    notices?|popup|promo\w*|related|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)"""
+_HINTS = re.compile(rf"(?:^|[\s_-]){_BESIDE}(?:$|[\s_-])", re.X | re.I)
+#: Inside an article only whole names count: its sections may be called "market-share" or "related-work".
+_NAMES = re.compile(rf"(?:^|\s){_BESIDE}(?:$|\s)", re.X | re.I)
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _MINOR = frozenset("aside dialog footer header menu nav".split())
 _COMMENTS = re.compile(r"(?:^|\s)(?:comments?|disqus_thread|respond)(?:$|\s)", re.I)
 _HOLDS_TEXT = frozenset(("html", "body", "main", "article"))
@@ -62,6 +67,7 @@ class PageText(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.pieces: list[str] = []
         self.open = [_Element("", None, 0)]
+        self.n_open: Counter[str] = Counter()
         self.elements = list(self.open)
         self.links = self.drawings = 0
         self.feed(_UNFINISHED.sub("", html))
@@ -71,7 +77,7 @@ class PageText(HTMLParser):
         self._leave_out()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag == "body" and any(x.tag == "head" for x in self.open):
+        if tag == "body" and self.n_open["head"]:
             self._end_through("head")
         elif self.open[-1].tag == "head" and tag not in _IN_HEAD:
             self._end()
@@ -84,6 +90,7 @@ class PageText(HTMLParser):
         if not element.out:
             self._judge(element, dict(attrs) if attrs else {})
         self.open.append(element)
+        self.n_open[tag] += 1
         self.elements.append(element)
         self.links += tag == "a"
         self.drawings += tag in ("svg", "math")
@@ -96,6 +103,8 @@ class PageText(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self.pieces.append(" ")
+        if not self.n_open[tag]:
+            return
         for x in reversed(self.open):
             if x.tag == tag:
                 self._end_through(tag)
@@ -115,12 +124,13 @@ class PageText(HTMLParser):
     def _judge(self, element: _Element, attrs: dict[str, str | None]) -> None:
         """Note whether the element's name or attributes say that it stands beside the article."""
         tag, names = element.tag, f"{attrs.get('class') or ''} {attrs.get('id') or ''}"
-        if tag in LEFT_OUT or tag == "header" and not any(x.tag in ("article", "main") for x in self.open):
+        if tag in LEFT_OUT or tag == "header" and not (self.n_open["article"] or self.n_open["main"]):
             element.aside = True
         elif tag not in _HOLDS_TEXT and attrs:
+            hints = _NAMES if self.n_open["article"] else _HINTS
             element.aside = (
                 "hidden" in attrs or attrs.get("aria-hidden") == "true" or (attrs.get("role") or "").lower() in _ROLES
-                or bool(_HINTS.search(names)) or "display:none" in (attrs.get("style") or "").replace(" ", "").lower())
+                or tag not in _HEADINGS and bool(hints.search(names)) or "display:none" in (attrs.get("style") or "").replace(" ", "").lower())
         element.minor = element.aside and (tag in _MINOR or bool(_COMMENTS.search(names)))
 
     def _leave_out(self) -> None:
@@ -169,6 +179,8 @@ class PageText(HTMLParser):
     def _close_implied(self, tag: str) -> None:
         """End the paragraph, list item or cell that this block element ends by starting."""
         ended, limits = _CLOSED_BY.get(tag, (set(), set()))
+        if not self.n_open["p"] and not any(map(self.n_open.__getitem__, ended)):
+            return
         for i in range(len(self.open) - 1, 0, -1):
             if (name := self.open[i].tag) in ended or name == "p":
                 while len(self.open) > i:
@@ -179,6 +191,7 @@ class PageText(HTMLParser):
     def _end(self) -> None:
         """Close the innermost element."""
         element = self.open.pop()
+        self.n_open[element.tag] -= 1
         element.end = len(self.pieces)
         self.links -= element.tag == "a"
         self.drawings -= element.tag in ("svg", "math")

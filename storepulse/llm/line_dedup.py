@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.column import Column
 
-from storepulse.llm.tables import ascii_lower, land
+from storepulse.llm.tables import ascii_lower, free_name, land
 
 SPACES = " \t\n\v\f\r"
 
@@ -53,16 +53,17 @@ def drop_shared_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1) -
     returned as they are; columns named ``n_lines`` or ``n_dropped`` are replaced.
     """
     per_doc, frequent = shared_lines(docs, min_docs, min_chars)
+    key, shared, kept = (free_name(docs, c) for c in ("_doc_key", "_shared_lines", "_kept"))
     dropped = land(per_doc.join(frequent.select("line"), "line").groupBy("doc").agg(
-        F.collect_set("line").alias("_shared_lines")), "dropped_lines")
+        F.collect_set("line").alias(shared)), "dropped_lines")
     kept_names = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
-    joined = docs.select(*kept_names, F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("_doc_key")).join(
-        dropped.withColumnRenamed("doc", "_doc_key").hint("merge"), "_doc_key", "left")
+    joined = docs.select(*kept_names, F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias(key)).join(
+        dropped.withColumnRenamed("doc", key).hint("merge"), key, "left")
     lines = _lines(F.col("text"))
     marked = F.arrays_zip(lines.alias("line"), _hashes(lines, min_chars).alias("hash"))
-    stays = F.filter(marked, lambda x: x["hash"].isNull() | ~F.array_contains(F.col("_shared_lines"), x["hash"]))
-    kept = F.when(F.col("_shared_lines").isNull(), lines).otherwise(F.transform(stays, lambda x: x["line"]))
-    return joined.withColumn("_kept", kept).select(
-        *(F.array_join("_kept", "\n").alias("text") if c == "text" else F.col(c) for c in kept_names),
+    stays = F.filter(marked, lambda x: x["hash"].isNull() | ~F.array_contains(F.col(shared), x["hash"]))
+    rest = F.when(F.col(shared).isNull(), lines).otherwise(F.transform(stays, lambda x: x["line"]))
+    return joined.withColumn(kept, rest).select(
+        *(F.array_join(kept, "\n").alias("text") if c == "text" else F.col(c) for c in kept_names),
         F.size(lines).cast("long").alias("n_lines"),
-        (F.size(lines) - F.size("_kept")).cast("long").alias("n_dropped"))
+        (F.size(lines) - F.size(kept)).cast("long").alias("n_dropped"))

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storepulse.llm.components import connected_components
-from storepulse.llm.tables import land
+from storepulse.llm.tables import free_name, land
 
 SEED = 42
 #: First bit and number of bits of each segment.
@@ -288,8 +288,9 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
     Of rows that share this ``doc_id`` one stays. A row without a ``doc_id`` stays only if its group has no other
     kind, and then as the only one.
     """
-    rows = land(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered_documents")
-    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col("_row").alias("row"))
+    row = free_name(docs, "_row")
+    rows = land(docs.withColumn(row, F.monotonically_increasing_id()), "numbered_documents")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col(row).alias("row"))
     groups = near_duplicates(rows.select(place.alias("doc_id"), "text"), shingle_words)
-    firsts = groups.where("doc_id.row = component_id.row").select(F.col("doc_id.row").alias("_row"))
-    return rows.join(firsts, "_row", "left_semi").select(*docs.columns)
+    firsts = groups.where("doc_id.row = component_id.row").select(F.col("doc_id.row").alias(row))
+    return rows.join(firsts, row, "left_semi").select(*docs.columns)

@@ -6,6 +6,7 @@ The texts are made up for these tests.
 from __future__ import annotations
 
 import random
+import time
 
 import numpy as np
 import pytest
@@ -160,6 +161,31 @@ def test_short_items_found_whole_are_cut_out(spark):
     assert out == {1: words, 2: [*words, "What", "is", "seven"]}
 
 
+def test_common_phrases_stay(spark):
+    """A benchmark item of two common words takes nothing out of an ordinary text."""
+    docs = spark.createDataFrame([(1, "Yesterday the cat sat on a wall, and the cat slept there all day long.")], "doc_id long, text string")
+    bench = spark.createDataFrame([(1, "the cat"), (2, "all day long")], "item_id long, text string")
+    assert decontaminate.remove_passages(docs, bench).collect() == docs.collect()
+
+
+def test_an_item_of_one_repeated_word_is_matched_fast():
+    automaton = decontaminate.PassageAutomaton(10)
+    automaton.add("long", [b"so"] * 20_000)
+    automaton.add("short", [b"so"] * 4)
+    start = time.perf_counter()
+    spans, items = automaton.finish().match([b"so"] * 20_000 + [b"no"] + [b"so"] * 5)
+    assert spans == [(0, 20_000), (20_001, 20_006)] and items == {"long", "short"}
+    assert time.perf_counter() - start < 5
+
+
+def test_inner_column_names_may_occur_in_the_input(spark):
+    names = ["_kept", "_doc_key", "_shared_lines", "_row", "_gone", "_own_spans", "spans"]
+    docs = spark.createDataFrame([(i, f"line {i}\nshared", *names) for i in range(12)], ["doc_id", "text", *names])
+    bench = spark.createDataFrame([(1, "line 3 shared")], "item_id long, text string")
+    for out in (line_dedup.drop_shared_lines(docs), simhash.drop_near_duplicates(docs), decontaminate.remove_passages(docs, bench)):
+        assert out.select(names).distinct().collect() == [tuple(names)]
+
+
 def test_one_row_of_each_group_stays(spark):
     rng = random.Random(3)
     a, b, c, d = (_text(rng, 80) for _ in range(4))

@@ -73,6 +73,12 @@ def test_main_text(spark):
     assert html_text.extract_text(pages.limit(0)).count() == 0
 
 
+def test_headings_and_formulas_of_an_article_stay():
+    page = (f"<body><article><h1>T</h1><p>{LONG}</p><h2 id=market-share>Share</h2><section class=related-work><h2 id=notice>Work</h2>"
+            "<p>So <math><mi>x</mi><mo>=</mo><mn>1</mn></math> holds.</p></section><div class=comments>First!</div></article></body>")
+    assert html_text.main_text(page) == f"T {LONG} Share Work So x=1 holds."
+
+
 @pytest.fixture(scope="module")
 def records(spark):
     page = "<html><head><title>no</title></head><p>Café <b>no</b>ir &amp; more</p><script>x<y</script></html>".encode("latin-1")
