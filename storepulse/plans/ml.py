@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from storepulse.operators import features as FE
 from storepulse.operators import models as MD
+from storepulse.operators.boosting import BoostedModel, boost_many
 from storepulse.operators.measures import store_day_features
 from storepulse.operators.ranking import exact_quantiles, range_partitions, with_row_index
 from storepulse.operators.requests import request_features, validate_requests
@@ -281,20 +282,14 @@ def model_comparison(spark: SparkSession, base: str) -> DataFrame:
     return MD.leaderboard(metrics.checkpoint(eager=True))
 
 
-def cross_validation(spark: SparkSession, base: str, k: int = 5, trees: int = 200, parallelism: int = 10) -> DataFrame:
+def cross_validation(spark: SparkSession, base: str, k: int = 5, trees: int = 200) -> DataFrame:
     """K-fold R² and MAE of the boosted model per target, with mean and population spread."""
     feats, _ = _features(spark, base)
     data = FE.folds(feats, k).checkpoint(eager=True)
-    def task(t: str, f: int):
-        def run():
-            m = MD.fit(data.where(F.col("fold") != f), MD.boosted_trees(t, trees=trees))
-            parts = MD.regression_metrics(m.transform(data).withColumn("held_out", F.col("fold") == f), t, ["held_out"])
-            met = {r["held_out"]: r for r in parts.collect()}
-            return (t, f, met[True]["r2"], met[True]["mae"], met[False]["r2"])
-        return run
-
-    rows = MD.run_parallel([task(t, f) for t in TARGETS for f in range(k)], parallelism)
-    df = spark.createDataFrame(rows, "target string, fold int, r2 double, mae double, train_r2 double")
+    models = [BoostedModel(t, F.col("fold") != f, F.col("fold") == f) for t in TARGETS for f in range(k)]
+    rows = [(m.target, r["test_r2"], r["test_mae"], r["train_r2"])
+            for m, r in zip(models, boost_many(data, FE.FEATURES, models, trees))]
+    df = spark.createDataFrame(rows, "target string, r2 double, mae double, train_r2 double")
     return df.groupBy("target").agg(F.count("*").cast("int").alias("folds"), F.avg("r2").alias("r2_mean"),
                                     F.stddev_pop("r2").alias("r2_std"), F.avg("mae").alias("mae_mean"),
                                     F.stddev_pop("mae").alias("mae_std"), F.avg("train_r2").alias("train_r2_mean"))
@@ -303,23 +298,15 @@ def cross_validation(spark: SparkSession, base: str, k: int = 5, trees: int = 20
 LEARNING_SIZES = (0.1, 0.229, 0.357, 0.486, 0.614, 0.743, 0.871, 1.0)
 
 
-def learning_curve(spark: SparkSession, base: str, folds: int = 3, trees: int = 200,
-                   sizes=LEARNING_SIZES, parallelism: int = 8) -> DataFrame:
+def learning_curve(spark: SparkSession, base: str, folds: int = 3, trees: int = 200, sizes=LEARNING_SIZES) -> DataFrame:
     """Training and validation R² of the boosted revenue model at nested training sizes over folds."""
     feats, _ = _features(spark, base)
     data = FE.folds(feats, folds).withColumn("_u", F.pmod(F.xxhash64("seq_no"), F.lit(1_000_000)) / 1_000_000.0)
     data = data.checkpoint(eager=True)
-    def task(f: int, s: float):
-        def run():
-            val = data.where(F.col("fold") == f)
-            tr = data.where((F.col("fold") != f) & (F.col("_u") < s))
-            m = MD.fit(tr, MD.boosted_trees("revenue", trees=trees))
-            r_tr = MD.regression_metrics(m.transform(tr), "revenue").first()["r2"]
-            r_va = MD.regression_metrics(m.transform(val), "revenue").first()["r2"]
-            return (float(s), tr.count(), r_tr, r_va)
-        return run
-
-    rows = MD.run_parallel([task(f, s) for f in range(folds) for s in sizes], parallelism)
+    runs = [(f, float(s)) for f in range(folds) for s in sizes]
+    models = [BoostedModel("revenue", (F.col("fold") != f) & (F.col("_u") < s), F.col("fold") == f) for f, s in runs]
+    rows = [(s, r["n_train"], r["train_r2"], r["test_r2"])
+            for (_, s), r in zip(runs, boost_many(data, FE.FEATURES, models, trees))]
     df = spark.createDataFrame(rows, "size_fraction double, n long, tr double, va double")
     return df.groupBy("size_fraction").agg(F.avg("n").alias("train_rows"), F.avg("tr").alias("train_r2_mean"),
                                            F.avg("va").alias("val_r2_mean"))
