@@ -110,21 +110,39 @@ def _bundle_metrics(models: dict, train: DataFrame, test: DataFrame) -> DataFram
     return train.sparkSession.createDataFrame(rows, METRICS)
 
 
-def forecaster_bundle(spark: SparkSession, base: str, retrain: bool = False) -> dict:
-    """Load the saved bundle for ``base``, training and saving it first when absent."""
-    path = bundle_dir(spark, base)
-    if retrain or not _exists(spark, f"{path}/current"):
+def trained_bundle(spark: SparkSession, base: str) -> dict:
+    """Load the forecaster trained on ``base``, training and saving it first when absent; promotions leave it alone."""
+    path = f"{bundle_dir(spark, base)}/trained"
+    if not _exists(spark, f"{path}/current"):
         models, vocab, metrics, _ = _train(spark, base)
         save_bundle(spark, path, models, vocab, metrics, new_version())
     return load_bundle(spark, path)
 
 
-def challenger_bundle(spark: SparkSession, base: str, trees: int = 300) -> dict:
-    """Load the latest challenger for ``base``, training and saving it first when absent; it serves no requests."""
-    path = f"{bundle_dir(spark, base)}/challenger"
+def forecaster_bundle(spark: SparkSession, base: str) -> dict:
+    """Load the bundle that serves ``base``: the last one promoted, at first the trained forecaster."""
+    path = bundle_dir(spark, base)
     if not _exists(spark, f"{path}/current"):
-        models, vocab, metrics, _ = _train(spark, base, trees)
-        save_bundle(spark, path, models, vocab, metrics, new_version())
+        first = trained_bundle(spark, base)
+        save_bundle(spark, path, first["models"], first["vocab"], first["metrics"], first["version"])
+    return load_bundle(spark, path)
+
+
+def challenger_bundle(spark: SparkSession, base: str, trees: int = 300) -> dict:
+    """Load the latest challenger for ``base``; it serves no requests.
+
+    One is trained and saved first when there is none, or when the latest has been promoted: the next challenger has
+    100 trees more than the model that serves.
+    """
+    serves = bundle_dir(spark, base)
+    path = f"{serves}/challenger"
+    if _exists(spark, f"{path}/current"):
+        known = load_bundle(spark, path)
+        if not _exists(spark, f"{serves}/current") or known["version"] != load_bundle(spark, serves)["version"]:
+            return known
+        trees = known["models"]["revenue"].stages[-1].getNumTrees + 100
+    models, vocab, metrics, _ = _train(spark, base, trees)
+    save_bundle(spark, path, models, vocab, metrics, new_version())
     return load_bundle(spark, path)
 
 
@@ -150,7 +168,7 @@ def training_features(spark: SparkSession, base: str, out_dir: str | None = None
 
 def train_forecaster(spark: SparkSession, base: str) -> DataFrame:
     """Train (or load) the revenue and quantity models and report their test metrics."""
-    return forecaster_bundle(spark, base)["metrics"]
+    return trained_bundle(spark, base)["metrics"]
 
 
 def _test_predictions(spark: SparkSession, base: str, target: str = "revenue") -> DataFrame:
