@@ -408,7 +408,10 @@ DRIFT_FEATURES = ("temperature", "hour", "quantity", "revenue")
 
 
 def distribution_drift(spark: SparkSession, base: str, as_of: datetime = DEFAULT_AS_OF, days: int = 7) -> DataFrame:
-    """Two-sample KS test and PSI per feature between a baseline week and the latest week."""
+    """Two-sample KS test and PSI per feature between a baseline week and the latest week.
+
+    Both are null, and so is ``drift``, where one of the weeks has no sales.
+    """
     tx = transactions(spark, base)
     feats, _ = _features(spark, base)
     j = feats.join(tx.select("seq_no", "event_time"), "seq_no")
@@ -427,11 +430,12 @@ def distribution_drift(spark: SparkSession, base: str, as_of: datetime = DEFAULT
     cum = _global_cumsum(counts, [F.col("feature"), F.col("x")], ["b", "r"])
     fb = cum.groupBy("feature").agg(F.min(F.col("cum_b") - F.col("b")).alias("_b0"), F.min(F.col("cum_r") - F.col("r")).alias("_r0"))
     cum = cum.join(fb, "feature").join(sizes, "feature")
-    gap = F.abs((F.col("cum_b") - F.col("_b0")) / F.col("baseline_n") - (F.col("cum_r") - F.col("_r0")) / F.col("recent_n"))
+    gap = F.abs(F.try_divide(F.col("cum_b") - F.col("_b0"), F.col("baseline_n"))
+                - F.try_divide(F.col("cum_r") - F.col("_r0"), F.col("recent_n")))
     ks = cum.groupBy("feature").agg(F.max(gap).alias("ks_stat"))
     out = sizes.join(ks, "feature", "left")
     en = F.col("baseline_n") * F.col("recent_n") / (F.col("baseline_n") + F.col("recent_n"))
-    out = out.withColumn("ks_p", _ks_pvalue(F.sqrt(en) * F.col("ks_stat")))
+    out = out.withColumn("ks_p", F.when(F.col("ks_stat").isNotNull(), _ks_pvalue(F.sqrt(en) * F.col("ks_stat"))))
     psis = []
     for f in DRIFT_FEATURES:
         one = long.where(F.col("feature") == f)
@@ -444,8 +448,8 @@ def distribution_drift(spark: SparkSession, base: str, as_of: datetime = DEFAULT
         shares = all_bins.join(shares, "bin", "left").fillna(0)
         tot = shares.agg(F.sum("nb").alias("tb"), F.sum("nr").alias("tr"))
         sh = shares.crossJoin(F.broadcast(tot)).select(
-            F.greatest(F.col("nb") / F.col("tb"), F.lit(0.0001)).alias("b"),
-            F.greatest(F.col("nr") / F.col("tr"), F.lit(0.0001)).alias("r"))
+            *(F.when(F.col(total) > 0, F.greatest(F.try_divide(n, total), F.lit(0.0001))).alias(name)
+              for n, total, name in (("nb", "tb", "b"), ("nr", "tr", "r"))))
         psis.append(sh.agg(F.sum((F.col("r") - F.col("b")) * F.log(F.col("r") / F.col("b"))).alias("psi"))
                       .withColumn("feature", F.lit(f)))
     psi = psis[0]
