@@ -209,7 +209,7 @@ def weather_feed_clean(spark: SparkSession, base: str, out_dir: str | None = Non
     root = _root(spark, "weather", out_dir)
     q = S.start_weather_clean(read_stream(spark, base, "weather_events"), f"{root}/readings", f"{root}/_checkpoints")
     q.awaitTermination()
-    return spark.read.schema(S.READINGS).parquet(f"{root}/readings").drop("reading_date")
+    return spark.read.schema(S.READINGS).parquet(f"{root}/readings").drop("reading_date", "batch")
 
 
 def stock_feed_clean(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
