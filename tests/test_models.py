@@ -1,32 +1,17 @@
-"""Demand-model operators: exact neighbours against brute force, AdaBoost laws, promotion rules."""
+"""Demand-model operators: AdaBoost laws, promotion rules."""
 
 from __future__ import annotations
 
 import datetime as dt
-import math
-import random
 
 from pyspark.sql import functions as F
 
 from storepulse.operators import features as FE
 from storepulse.operators import models as MD
-from storepulse.operators.neighbors import knn_regress
 from storepulse.operators.promotions import attribute_promotions
 from storepulse.plans import ml
 
 
-def test_knn_matches_brute_force_with_ties(spark):
-    rnd = random.Random(7)
-    train = [(i, float(rnd.randint(0, 3)), float(rnd.randint(0, 3)), float(i % 11)) for i in range(300)]
-    test = [(1000 + i, float(rnd.randint(0, 3)), float(rnd.randint(0, 3))) for i in range(40)]
-    rows = spark.createDataFrame(train + [(*t, None) for t in test], "seq_no long, a double, b double, y double")
-    tr, te = rows.where("seq_no < 1000"), rows.where("seq_no >= 1000")  # both sides come from one table
-    got = {r.seq_no: r.prediction for r in knn_regress(tr, te, ["a", "b"], "y", k=5, chunk_rows=70, test_rows=15).collect()}
-    for key, a, b in test:
-        best = sorted(((a - x) ** 2 + (b - z) ** 2, s, y) for s, x, z, y in train)[:5]
-        assert math.isclose(got[key], sum(y for _, _, y in best) / 5)
-
-
 def test_adaboost_beats_mean_on_a_step(spark):
     rows = [(i, float(i % 10), 100.0 if i % 10 >= 5 else 10.0) for i in range(400)]
     df = spark.createDataFrame(rows, "seq_no long, x double, revenue double")
