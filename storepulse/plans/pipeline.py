@@ -25,7 +25,6 @@ from storepulse.session import work_path
 from storepulse.sources.streams import read_stream, read_table_stream
 from storepulse.streaming import jobs as S
 from storepulse.streaming import live as L
-from storepulse.streaming import restated as RS
 from storepulse.streaming.landing import landing_report
 
 
@@ -119,8 +118,8 @@ def _start_tiles(tx: DataFrame, root: str):
 
 
 def _start_anomalies(tx: DataFrame, root: str):
-    return RS.start_alert_table(tx, f"{root}/tx", f"{root}/alerts", f"{root}/_checkpoints/alerts", SM.spike_and_dip,
-                                "alert_time")
+    return L.start_alert_table(tx, f"{root}/tx", f"{root}/alerts", f"{root}/_checkpoints/alerts", SM.spike_and_dip,
+                               "alert_time")
 
 
 def sales_stream_fanout(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
@@ -200,8 +199,8 @@ def sales_anomaly_alerts_stream(spark: SparkSession, base: str, out_dir: str | N
     """Spike-and-dip alerts kept by the streaming job."""
     root = _root(spark, "anomaly", out_dir)
     _start_anomalies(_landed_stream(spark, base, root), root).awaitTermination()
-    return RS.read_restated(spark, f"{root}/alerts", "alert_time timestamp, store_id string, type string, value double, "
-                                                     "score double, seq_no bigint")
+    return L.read_alerts(spark, f"{root}/alerts", "alert_time", "alert_time timestamp, store_id string, type string, "
+                                                                "value double, score double, seq_no bigint")
 
 
 def weather_feed_clean(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
@@ -267,7 +266,7 @@ def hopping_summary(spark: SparkSession, base: str) -> DataFrame:
 def sliding_average_alerts_stream(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Trailing 15-minute mean revenue alerts kept by the streaming job."""
     root = _root(spark, "sliding_alerts", out_dir)
-    RS.start_alert_table(_landed_stream(spark, base, root), f"{root}/tx", f"{root}/alerts", f"{root}/_checkpoints/alerts",
-                         sliding_average_alerts, "event_time").awaitTermination()
-    return RS.read_restated(spark, f"{root}/alerts", "seq_no bigint, store_id string, event_time timestamp, "
-                                                     "avg_revenue_15m double, rows_15m bigint")
+    L.start_alert_table(_landed_stream(spark, base, root), f"{root}/tx", f"{root}/alerts", f"{root}/_checkpoints/alerts",
+                        sliding_average_alerts, "event_time").awaitTermination()
+    return L.read_alerts(spark, f"{root}/alerts", "event_time", "seq_no bigint, store_id string, event_time timestamp, "
+                                                                "avg_revenue_15m double, rows_15m bigint")

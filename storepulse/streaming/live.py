@@ -95,6 +95,41 @@ def start_window_table(tx: DataFrame, table_dir: str, checkpoint: str, build: Ca
     return _run(tx, write, checkpoint, available_now)
 
 
+def start_alert_table(tx: DataFrame, tx_dir: str, table_dir: str, checkpoint: str, detect: Callable[[DataFrame], DataFrame],
+                      time: str, available_now: bool = True) -> StreamingQuery:
+    """Keep the alerts that ``detect`` finds in landed sales, in units of one store's hour.
+
+    ``tx`` streams the table at ``tx_dir``, which is partitioned by ``event_date``; ``time`` names the alert's time.
+    ``detect`` judges a sale by its store's sales of the hour before it, so a late sale can raise or withdraw alerts
+    in its own hour and the next. An hour left without alerts gets one empty row, which replaces those it had.
+    """
+    spark = tx.sparkSession
+    results = _results(spark, table_dir, ("store_id",))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        touched = batch.select("store_id", _slot("event_time", _HOUR).alias("_slot")).distinct().checkpoint()
+
+        def around(*hours: int) -> DataFrame:
+            return touched.select("store_id", F.explode(F.array(*(F.col("_slot") + h for h in hours))).alias("_slot")).distinct()
+
+        days = _days(around(-1, 0, 1).select(F.to_date(F.timestamp_seconds(F.col("_slot") * _HOUR)).alias("day")), "day")
+        if days:
+            sales = spark.read.parquet(tx_dir).where(F.col("event_date").isin(*days)).withColumn("_slot", _slot("event_time", _HOUR))
+            found = detect(sales.join(around(-1, 0, 1), ["store_id", "_slot"], "left_semi").drop("_slot"))
+            rows = around(0, 1).join(found.withColumn("_slot", _slot(time, _HOUR)), ["store_id", "_slot"], "left")
+            rows = rows.withColumns({"_day": F.floor(F.col("_slot") * _HOUR / _DAY), "_batch": F.lit(batch_id)})
+            results.add(rows.hint("rebalance", "_day"), batch_id)
+        results.settle(batch_id)
+
+    return _run(tx, write, checkpoint, available_now)
+
+
+def read_alerts(spark: SparkSession, table_dir: str, time: str, schema: str) -> DataFrame:
+    """The current alerts of a table kept by :func:`start_alert_table`; ``schema`` describes them."""
+    columns = spark.createDataFrame([], schema).columns
+    return read_live(spark, table_dir, ("store_id",), schema).where(F.col(time).isNotNull()).select(*columns)
+
+
 def start_correlation(spark: SparkSession, sales_dir: str, readings_dir: str, ticks_dir: str, table_dir: str, checkpoint: str,
                       available_now: bool = True) -> StreamingQuery:
     """Keep the weather and stock correlation of 15-minute windows, in units of one window of a store.
