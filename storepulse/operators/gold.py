@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storepulse.functions.numeric import ratio
-from storepulse.operators.ranking import dense_rank_desc, exact_quantiles
+from storepulse.operators.ranking import dense_rank_desc
+from storepulse.operators.selection import exact_quantiles
 from storepulse.session import shared_dir
 from storepulse.sources.tables import sized_broadcast
 

@@ -16,7 +16,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storepulse.operators.ranking import with_row_index
+from storepulse.operators.selection import kth_smallest
 from storepulse.sources.folders import names_in
 
 
@@ -45,8 +45,8 @@ def downsample_plan(tx: DataFrame) -> DataFrame:
     """Rows tagged ``_keep`` (and ``sale_date``) for trimming days above the mean daily revenue.
 
     A day above the target keeps floor(rows * target / day_revenue) rows
-    with the smallest sequence numbers. Positions within a day come from a
-    distributed global index, so a large day is not sorted in one task.
+    with the smallest sequence numbers, which are unique. The last number kept
+    is found by counting, so no day is sorted.
     """
     d = tx.withColumn("sale_date", F.to_date("event_time"))
     days = d.groupBy("sale_date").agg(F.count("*").alias("rows_before"), F.sum("revenue").alias("revenue_before"))
@@ -54,12 +54,12 @@ def downsample_plan(tx: DataFrame) -> DataFrame:
     days = days.crossJoin(F.broadcast(target)).withColumn(
         "_keep_count", F.when(F.col("revenue_before") > F.col("_target"),
                               F.floor(F.col("rows_before") * F.col("_target") / F.col("revenue_before"))))
-    idx = with_row_index(d, [F.col("sale_date"), F.col("seq_no")], "_pos")
-    first = idx.groupBy("sale_date").agg(F.min("_pos").alias("_first"))
-    tagged = (idx.join(first, "sale_date").join(days.select("sale_date", "_keep_count"), "sale_date")
-                 .withColumn("_keep", F.col("_keep_count").isNull() | (F.col("_pos") - F.col("_first") < F.col("_keep_count")))
-                 .drop("_pos", "_first", "_keep_count"))
-    return tagged
+    cut = days.where("_keep_count IS NOT NULL").select("sale_date", F.col("_keep_count").alias("k"))
+    last = kth_smallest(d, "sale_date", "seq_no", cut.where("k > 0"))
+    # One row per day; a day that keeps nothing has no last number.
+    limits = cut.join(last, "sale_date", "left").select("sale_date", F.coalesce("threshold", F.lit(-2**63)).alias("_last"))
+    return (d.join(F.broadcast(limits), "sale_date", "left")
+             .withColumn("_keep", F.col("_last").isNull() | (F.col("seq_no") <= F.col("_last"))).drop("_last"))
 
 
 def downsample_report(tagged: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ A window with an ORDER BY but no PARTITION BY sorts every row in a single
 task. :func:`with_row_index` instead range-partitions the rows on the sort
 key, materializes that layout once, counts each partition (one small row
 per partition), and numbers rows inside each partition from its offset.
-Ranks, dense ranks and exact quantiles are built on that index.
+Ranks and dense ranks are built on that index.
 """
 
 from __future__ import annotations
@@ -79,31 +79,6 @@ def dense_rank_desc(df: DataFrame, value: str, name: str, groups: Sequence[str]
               .drop(*gk, "_dr_v", "_dr_rank"))
 
 
-def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float]) -> DataFrame:
-    """One row with the linearly interpolated quantiles ``q_<i>`` of ``value`` (position p * (n - 1)).
-
-    Only the rows at the needed positions are looked up after indexing, so
-    no task holds more than its share of the values.
-    """
-    vals = df.select(F.col(value).alias("_q_v")).where(F.col("_q_v").isNotNull())
-    idx = with_row_index(vals, [F.col("_q_v")], "_q_i")
-    n = idx.agg(F.count("*").alias("_n"))
-    pos = [F.lit(p) * (F.col("_n") - 1) for p in probs]
-    wanted = n.select(*[p.alias(f"_pos{i}") for i, p in enumerate(pos)], "_n")
-    picks = idx.crossJoin(F.broadcast(wanted))
-    aggs = []
-    for i in range(len(probs)):
-        lo = F.floor(F.col(f"_pos{i}")) + 1
-        hi = F.ceil(F.col(f"_pos{i}")) + 1
-        frac = F.col(f"_pos{i}") - F.floor(F.col(f"_pos{i}"))
-        aggs.append(F.max(F.when(F.col("_q_i") == lo, F.col("_q_v"))).alias(f"_lo{i}"))
-        aggs.append(F.max(F.when(F.col("_q_i") == hi, F.col("_q_v"))).alias(f"_hi{i}"))
-        aggs.append(F.max(frac).alias(f"_f{i}"))
-    got = picks.agg(*aggs)
-    return got.select(*[(F.col(f"_lo{i}") + F.col(f"_f{i}") * (F.col(f"_hi{i}") - F.col(f"_lo{i}"))).alias(f"q_{i}")
-                        for i in range(len(probs))])
-
-
 def values_at_positions(df: DataFrame, value: str, positions: DataFrame) -> DataFrame:
     """Values of ``value`` at 1-based ascending positions given in ``positions.pos`` (NULL when out of range)."""
     vals = df.select(F.col(value).alias("_p_v")).where(F.col("_p_v").isNotNull())

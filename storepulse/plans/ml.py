@@ -21,7 +21,8 @@ from storepulse.operators import features as FE
 from storepulse.operators import models as MD
 from storepulse.operators.boosting import BoostedModel, boost_many
 from storepulse.operators.measures import store_day_features
-from storepulse.operators.ranking import exact_quantiles, range_partitions, with_row_index
+from storepulse.operators.ranking import range_partitions, with_row_index
+from storepulse.operators.selection import exact_quantiles
 from storepulse.operators.requests import request_features, validate_requests
 from storepulse.plans.common import DEFAULT_AS_OF, input_fingerprint, table, transactions
 from storepulse.session import shared_dir, work_path

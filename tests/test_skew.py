@@ -13,7 +13,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from storepulse.operators.feeds import weather_as_of
-from storepulse.operators.ranking import dense_rank_desc, exact_quantiles, with_row_index
+from storepulse.operators.ranking import dense_rank_desc, with_row_index
+from storepulse.operators.selection import exact_quantiles
 from storepulse.operators.sessions import sessionize
 from storepulse.operators.windows import trailing_time_window
 
