@@ -1,7 +1,8 @@
 """Derived WARC records: metadata and plain text for each archived response.
 
 Both records name the response they derive from, keep its target, date and payload digest, and carry digests of
-their own blocks. Record ids are made from the response's id, so that a repeated run writes the same records.
+their own blocks. Record ids are made from the response's id, or from its target, date and content where it has none,
+so that a repeated run writes the same records.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ _HIDDEN = re.compile(r"""(?isx)<(script|style|template|noscript)\b[^>]*>.*?(?:</
     |<title\b[^>]*>.*?(?:</title\s*>|(?=</head\b|<body\b)|\Z)""")
 _INLINE_TAG = re.compile(rf"(?i)</?(?:{'|'.join(sorted(INLINE))})(?=[\s/>])[^<>]*>")
 _TAG = re.compile(r"<[a-zA-Z/!?][^<>]*(?:>|\Z)")
+_CHARSET = re.compile(r"(?i)charset\s*=\s*[\"']?\s*([\w-]+)")
+_META_CHARSET = re.compile(rb"(?i)<meta\s[^>]*?charset\s*=\s*[\"']?\s*([\w-]+)")
 _FIELDS = ("record_id", "refers_to", "warc_type", "target_uri", "date", "content_type", "block_digest",
            "payload_digest", "block", "record")
 
@@ -104,9 +107,11 @@ def decoded_body(headers: list[tuple[str, str]], body: bytes) -> bytes:
 
 def _record(kind: str, response: dict, content_type: str, block: bytes, payload_digest: str) -> dict:
     source = response["record_id"] or ""
-    record_id = f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{source} {kind}')}>"
+    name = source or f"{response['target_uri']} {response['date']} {digest(response['block'] or b'')}"
+    record_id = f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{name} {kind}')}>"
     fields = {"WARC-Type": kind, "WARC-Record-ID": record_id, "WARC-Refers-To": source,
               "WARC-Target-URI": response["target_uri"], "WARC-Date": response["date"],
+              "WARC-Refers-To-Payload-Digest": payload_digest,
               "WARC-Block-Digest": digest(block), "Content-Type": content_type, "Content-Length": str(len(block))}
     head = "".join(f"{k}: {v}\r\n" for k, v in fields.items() if v)
     return dict(zip(_FIELDS, (
@@ -114,16 +119,24 @@ def _record(kind: str, response: dict, content_type: str, block: bytes, payload_
         fields["WARC-Block-Digest"], payload_digest, block, b"WARC/1.1\r\n%b\r\n%b\r\n\r\n" % (head.encode(), block))))
 
 
+def _decode(content: bytes, content_type: str) -> str:
+    """A page by the character set of its HTTP header, else that of a meta tag in its first 1024 bytes, else UTF-8."""
+    named, tag = _CHARSET.search(content_type), _META_CHARSET.search(content, 0, 1024)
+    charset = named[1] if named else tag[1].decode("ascii", "replace") if tag else "utf-8"
+    if not named and charset.lower().startswith("utf-16"):
+        charset = "utf-8"  # the tag could not be read if this were true
+    try:
+        return content.decode(charset, "replace")
+    except LookupError:
+        return content.decode("utf-8", "replace")
+
+
 def derive(response: dict) -> list[dict]:
     """The metadata and the conversion record of one response."""
     status, headers, body = parse_response(response["block"] or b"")
     payload = digest(body)
-    charset = re.search(r"(?i)charset=[\"']?([\w-]+)", dict((k.lower(), v) for k, v in headers).get("content-type", ""))
     content = decoded_body(headers, body)
-    try:
-        page = content.decode(charset[1] if charset else "utf-8", "replace")
-    except LookupError:
-        page = content.decode("utf-8", "replace")
+    page = _decode(content, dict((k.lower(), v) for k, v in headers).get("content-type", ""))
     text = visible_text(page).encode("utf-8", "replace")
     about = [("http-status", status), *((f"http-header-{k.lower()}", v) for k, v in headers),
              ("payload-digest", payload), ("payload-length", len(body)), ("text-length", len(text))]
@@ -138,7 +151,7 @@ def derive_records(responses: DataFrame) -> DataFrame:
     ``responses`` has the strings ``record_id``, ``target_uri`` and ``date`` and the binary ``block`` with the HTTP
     headers and body. ``record`` holds the whole record as bytes: written one after another, they are a WARC file. A
     null block counts as empty, and null headers are left out. Chunked and compressed bodies are decoded for the text;
-    the payload digest is that of the body as archived. Repeated responses give repeated records.
+    the payload digest is that of the body as archived, in the records as WARC-Refers-To-Payload-Digest. Repeated responses give repeated records.
     """
     kinds = {"block": pa.binary(), "record": pa.binary()}
     schema = pa.schema([(x, kinds.get(x, pa.string())) for x in _FIELDS])

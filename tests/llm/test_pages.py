@@ -98,6 +98,22 @@ def test_derived_records_keep_links_and_digests(records):
     assert len({r.record_id for r in rows}) == 6 and rows[5].block == b"just a body" and rows[3].block == b""
 
 
+def test_records_carry_the_source_digest_and_ids_of_their_own():
+    response = {"record_id": None, "target_uri": "http://a/", "date": None, "block": b"HTTP/1.1 200 OK\r\n\r\nWords"}
+    made = [x for uri in ("http://a/", "http://b/") for x in warc.derive({**response, "target_uri": uri})]
+    assert len({x["record_id"] for x in made}) == 4 and made[:2] == warc.derive(response)
+    assert all(f"\r\nWARC-Refers-To-Payload-Digest: {warc.digest(b'Words')}\r\n".encode() in x["record"] for x in made)
+
+
+@pytest.mark.parametrize("header, tag, charset", [
+    ("", '<meta charset="iso-8859-1">', "latin-1"), ("", "<META http-equiv=Content-Type content='text/html; charset=cp1251'>", "cp1251"),
+    ("; charset=utf-8", "<meta charset=cp1251>", "utf-8"), ("", "<meta charset=nonsense>", "utf-8"), ("", "<meta charset=utf-16>", "utf-8")])
+def test_character_set_of_header_or_meta_tag(header, tag, charset):
+    word = "Жук" if charset == "cp1251" else "Café"
+    block = f"HTTP/1.1 200 OK\r\nContent-Type: text/html{header}\r\n\r\n".encode() + f"<head>{tag}</head><p>{word}".encode(charset)
+    assert warc.derive({"record_id": "a", "target_uri": None, "date": None, "block": block})[1]["block"].decode() == word
+
+
 def test_text_of_a_page_without_head_end():
     assert warc.visible_text("<html><head><title>no</title><meta a=b><body><p>Words") == "Words"
     assert warc.visible_text("<head><title>no</title><style>p{}</style><p>Words</p>") == "Words"

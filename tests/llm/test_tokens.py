@@ -79,3 +79,27 @@ def test_counts_after_edits(spark, ranks):
     assert got == [(1, size("text with words"), size("Some more with words"), 2), (2, 0, size("Some more"), 2),
                    (3, size("no edits"), size("no edits"), 0), (3, size("no edits"), size("no edits"), 0)]
     assert token_counts.count_after_edits(docs.limit(0), ranks).count() == 0
+
+
+def test_stored_trees_are_not_encoded_again(spark, ranks):
+    library, kind = byte_bpe.encoding(ranks), "array<struct<start:int,length:int,insert:string>>"
+    texts = {i: x for i, x in enumerate([*_texts(), "some words here " * 3000])}
+    docs = spark.createDataFrame([(i, x, None) for i, x in texts.items()], f"doc_id long, text string, edits {kind}")
+    trees = token_counts.update_trees(docs, ranks).checkpoint()
+    for insert in ("new, ", " more words" * 500):
+        edits = spark.createDataFrame([(i, [(2, 3, insert)]) for i in texts] + [(-1, None)], f"doc_id long, edits {kind}")
+        new = trees.select("doc_id", "text", "word_chars", "word_tokens").join(edits, "doc_id", "full")
+        counts = {r.doc_id: r for r in token_counts.count_after_edits(new, ranks).collect()}
+        trees = token_counts.update_trees(new, ranks).checkpoint()
+        texts = {i: (x or "")[:2] + insert + (x or "")[5:] for i, x in texts.items()}
+        for r in trees.where("doc_id >= 0").collect():
+            assert r.text == texts[r.doc_id] and r.n_tokens == len(library.encode_ordinary(r.text)) == sum(r.word_tokens)
+            assert counts[r.doc_id].n_tokens == r.n_tokens
+        assert counts[len(texts) - 1].n_tokens_encoded < 3000 < counts[len(texts) - 1].n_tokens_before
+
+
+def test_much_edited_leaves_are_divided(ranks):
+    tree = token_counts.TokenTree("a start", regex.compile(byte_bpe.PATTERN).findall, len)
+    for _ in range(40):
+        tree.edit(3, 0, " word" * 50)
+    assert max(map(len, tree.leaves)) <= 5 * token_counts.LEAF_WORDS and len(tree.leaves) > 4
