@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from storepulse.operators.reports import SUMMARY_COLUMNS, since
@@ -127,30 +127,40 @@ def spike_and_dip(tx: DataFrame, confidence: float = 95.0, history: int = 120, s
     ``span_seconds``; a sale is flagged when its two-sided z-score exceeds the
     normal quantile of ``confidence`` and at least ``min_history`` earlier
     sales exist. Buckets of ``bucket_seconds`` with context rows keep a busy
-    store spread over tasks and the result exact.
+    store spread over tasks and the result exact. A sale's history is the difference
+    of two running totals, so its cost doesn't depend on ``history``.
     """
     from statistics import NormalDist
 
     zcrit = NormalDist().inv_cdf(0.5 + confidence / 200.0)
     span_us, bucket_us = span_seconds * 1_000_000, bucket_seconds * 1_000_000
-    base = (tx.select("seq_no", "store_id", "event_time", F.col("revenue").cast("bigint").cast("double").alias("v"))
+    base = (tx.select("seq_no", "store_id", "event_time", F.col("revenue").cast("bigint").alias("v"))
               .withColumn("_us", F.unix_micros("event_time"))
               .withColumn("_b", F.floor(F.col("_us") / bucket_us)))
     ctx = (base.where(F.col("_us") >= (F.col("_b") + 1) * bucket_us - span_us)
                .withColumn("_b", F.col("_b") + 1).withColumn("_ctx", F.lit(True)))
     both = base.withColumn("_ctx", F.lit(False)).unionByName(ctx)
-    w = Window.partitionBy("store_id", "_b").orderBy("_us", "seq_no").rowsBetween(-history, -1)
-    hist = F.filter(F.collect_list(F.struct("_us", "v")).over(w), lambda h: h["_us"] >= F.col("_us") - span_us)
-    s = both.withColumn("_h", hist).where(~F.col("_ctx"))
-    vals = F.transform("_h", lambda h: h["v"])
-    n = F.size(vals)
-    mean = F.aggregate(vals, F.lit(0.0), lambda a, x: a + x) / n
-    var = F.aggregate(vals, F.lit(0.0), lambda a, x: a + (x - mean) * (x - mean)) / (n - 1)
-    s = s.withColumn("_n", n).where(F.col("_n") >= min_history).withColumn("_mean", mean).withColumn("_sd", F.sqrt(var))
-    score = F.when(F.col("_sd") > 0, F.abs(F.col("v") - F.col("_mean")) / F.col("_sd"))
+    exact = F.col("v").cast("decimal(19,0)")
+
+    def totals(window: WindowSpec) -> Column:
+        """Number, sum and sum of squares; whole numbers, so that differences of running totals are exact."""
+        return F.struct(F.count("v").over(window).alias("n"), F.coalesce(F.try_sum(exact).over(window), F.lit(0)).alias("sum"),
+                        F.coalesce(F.try_sum(exact * exact).over(window), F.lit(0)).alias("squares"))
+
+    store = Window.partitionBy("store_id", "_b")
+    in_order = store.orderBy("_us", "seq_no")
+    s = both.withColumn("_all", totals(in_order.rowsBetween(Window.unboundedPreceding, -1)))
+    s = s.withColumn("_over", F.lag("_all", history).over(in_order))
+    s = s.withColumn("_old", totals(store.orderBy("_us").rangeBetween(Window.unboundedPreceding, -span_us - 1)))
+    s = s.where(~F.col("_ctx")).withColumn("_gone", F.greatest("_over", "_old"))  # the one with more sales
+    n, total, squares = (F.col(f"_all.{x}") - F.col(f"_gone.{x}") for x in ("n", "sum", "squares"))
+    s = s.select("*", n.alias("_n"), total.alias("_sum"), squares.alias("_squares")).where(F.col("_n") >= min_history)
+    spread = F.try_subtract(F.try_multiply(F.col("_n").cast("decimal(10,0)"), "_squares"), F.try_multiply("_sum", "_sum"))
+    sd = F.sqrt(spread.cast("double") / (F.col("_n") * (F.col("_n") - 1)))
+    score = F.when(spread > 0, F.abs(F.col("v") - F.col("_sum").cast("double") / F.col("_n")) / sd)
     s = s.withColumn("score", score).where(F.col("score") > zcrit)
     return s.select(F.col("event_time").alias("alert_time"), "store_id", F.lit("spike_or_dip").alias("type"),
-                    F.col("v").alias("value"), "score", "seq_no")
+                    F.col("v").cast("double").alias("value"), "score", "seq_no")
 
 
 def hopping_summary(tx: DataFrame, size: str = "15 minutes", slide: str = "5 minutes") -> DataFrame:
