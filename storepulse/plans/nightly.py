@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storepulse.operators import features as FE
-from storepulse.operators import models as MD
+from storepulse.operators.boosting import BoostedModel, BoostedTrees, fit_boosted
 from storepulse.operators.maintenance import drop_partitions_before
 from storepulse.operators.reports import training_aggregate
 from storepulse.plans import ml
@@ -28,12 +28,10 @@ def train_hourly_models(training: DataFrame, models_dir: str, trees: int = 100)
     vocab = {c: FE.fit_vocabulary(rows, c) for c in FE.ENCODED}
     for c in FE.ENCODED:
         rows = FE.encode(rows, c, vocab[c], f"{c}_enc")
-    rows = rows.checkpoint()
-    fitted = MD.run_parallel([lambda t=t: MD.fit(rows, MD.boosted_trees(t, trees=trees)) for t in ml.TARGETS], 2)
-    models, metrics = dict(zip(ml.TARGETS, fitted)), []
-    for t in ml.TARGETS:
-        fit = MD.regression_metrics(models[t].transform(rows), t).first()
-        metrics.append((t, fit["n"], 0, None, fit["rmse"], None, fit["r2"], None))
+    sides, models, metrics = [BoostedModel(t, F.lit(True), F.lit(False)) for t in ml.TARGETS], {}, []
+    for t, (model, fit) in zip(ml.TARGETS, fit_boosted(rows.checkpoint(), FE.FEATURES, sides, BoostedTrees(trees))):
+        models[t] = model
+        metrics.append((t, fit["n_train"], 0, None, fit["train_rmse"], None, fit["train_r2"], None))
     spark = training.sparkSession
     ml.save_bundle(spark, models_dir, models, vocab, spark.createDataFrame(metrics, ml.METRICS), ml.new_version())
     return ml.load_bundle(spark, models_dir)
