@@ -277,3 +277,11 @@ def test_ids_stay_as_written_and_repeated_keys_take_the_last_value(spark, data_r
                                    "seq_no bigint, partition_id int, enqueued_time timestamp, body string")
     got = {r.seq_no: (r.store_id, r.product_id) for r in sales_transactions(events, products).collect()}
     assert got == {0: ("12.0", "7.50"), 1: ("1e2", "P1"), 2: ("True", "-3"), 3: ("12.0", "3")}
+
+
+def test_spread_messages_are_parsed_before_the_last_shuffle(spark):
+    """Whatever reads the transactions more than once takes them from that shuffle, without parsing again."""
+    events = spark.createDataFrame([(1, 0, None, "{}")], "seq_no long, partition_id int, enqueued_time timestamp, body string")
+    products = spark.createDataFrame([("P1", "Toys")], "product_id string, category string")
+    plan = sales_transactions(events, products, 4)._jdf.queryExecution().executedPlan().toString().lower()
+    assert 0 < plan.index("exchange hashpartitioning(seq_no") < plan.index("parsejson")
